@@ -52,35 +52,39 @@ def count_or_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counters.count_or_zero(movies, read_table(spark, tables_dir, "realtime_totals"))
 
 
-def counter_accumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored live totals plus the rating rows counted per movie text id."""
-    merged = counters.counter_accumulate(read_table(spark, tables_dir, "realtime_totals"),
-                                         counters.counts_by_text_id(_ratings(spark, tables_dir)))
-    return merged.select("movie_id", "rating_count")
+def counter_accumulate(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Add rating rows counted per movie text id to the stored live totals.
 
-
-def counter_accumulate_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Publish the merged totals as a new version of a totals table, with ``updated_at``."""
+    The merged totals are published as a new version of a totals table, with
+    ``updated_at`` stamped on the movies that received new counts.
+    """
     table_path = table_path or f"{run_dir(spark, 'realtime_totals')}/table"
     merged = counters.counter_accumulate(read_table(spark, tables_dir, "realtime_totals"),
                                          counters.counts_by_text_id(_ratings(spark, tables_dir)))
     serving.publish(merged, table_path)
-    return serving.read_current(spark, table_path)
+    return serving.read_current(spark, table_path).select("movie_id", "rating_count")
+
 
+def batch_plus_realtime(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Batch rating count plus stored live total, for movies with batch counts.
 
-def batch_plus_realtime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch rating count plus stored live total, for movies with batch counts."""
+    The result goes to a separate combined counts table; the stored totals are
+    only read, so a rerun gives the same counts.
+    """
+    table_path = table_path or f"{run_dir(spark, 'combined_counts')}/table"
     combined = counters.batch_plus_realtime(item_rating_counts(spark, tables_dir),
                                             read_table(spark, tables_dir, "realtime_totals"))
-    return combined.select("movie_id", "batch_count", "rating_count")
+    serving.publish(serving.stamp(combined), table_path)
+    return serving.read_current(spark, table_path).select("movie_id", "batch_count", "rating_count")
 
 
 def counts_text_export(spark: SparkSession, tables_dir: str, export_path: str | None = None) -> DataFrame:
-    """Per-movie counts as '(movie,count)' lines; written as text when ``export_path`` is given."""
+    """Per-movie counts written as '(movie,count)' text lines in a new folder."""
+    export_path = export_path or f"{run_dir(spark, 'counts_text')}/lines"
     counts = item_rating_counts(spark, tables_dir)
     lines = counts.select("movie_id", counts_line(F.col("movie_id"), F.col("rating_count")).alias("line"))
-    if export_path:
-        text.write_lines(lines, export_path)
+    lines = lines.checkpoint(eager=True)
+    text.write_lines(lines, export_path)
     return lines
 
 

@@ -103,20 +103,27 @@ def key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.lookup(user_recommendations(spark, tables_dir), keys, ["user_id"])
 
 
-def recommendations_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines 'user<TAB>[movie:score,...]', one per user, in rank order."""
+def recommendations_export(spark: SparkSession, tables_dir: str, export_path: str | None = None) -> DataFrame:
+    """Lines 'user<TAB>[movie:score,...]', one per user in rank order, written as text files."""
+    export_path = export_path or f"{run_dir(spark, 'recommendations_export')}/lines"
     packed = recommend.pack_ranked(user_recommendations(spark, tables_dir),
                                    "user_id", "recommendations", "movie_id", "score")
-    return packed.select("user_id", recommendation_list_line(F.col("user_id"),
-                                                             F.col("recommendations")).alias("line"))
+    lines = packed.select("user_id", recommendation_list_line(F.col("user_id"),
+                                                              F.col("recommendations")).alias("line"))
+    lines = lines.checkpoint(eager=True)
+    text.write_lines(lines, export_path)
+    return lines
 
 
-def similarity_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines 'movie<TAB>movie<TAB>similarity' for each movie's top neighbours."""
+def similarity_export(spark: SparkSession, tables_dir: str, export_path: str | None = None) -> DataFrame:
+    """Lines 'movie<TAB>movie<TAB>similarity' for each movie's top neighbours, written as text files."""
+    export_path = export_path or f"{run_dir(spark, 'similarity_export')}/lines"
     top = similar_items_topk(spark, tables_dir)
-    return top.select("movie_id", "similar_movie_id",
-                      similarity_line(F.col("movie_id"), F.col("similar_movie_id"),
-                                      F.col("similarity")).alias("line"))
+    lines = top.select("movie_id", "similar_movie_id",
+                       similarity_line(F.col("movie_id"), F.col("similar_movie_id"),
+                                       F.col("similarity")).alias("line")).checkpoint(eager=True)
+    text.write_lines(lines, export_path)
+    return lines
 
 
 def similar_items_job(spark: SparkSession, tables_dir: str, table_path: str | None = None,
@@ -299,3 +306,24 @@ SELECT user_id,
        string_agg(CAST(movie_id AS VARCHAR) || ':' || CAST(score AS VARCHAR), ',' ORDER BY rank) || ']' AS line
 FROM ({USER_RECOMMENDATIONS_SQL}) r GROUP BY user_id
 """
+
+SIMILAR_ITEMS_JOB_SQL = f"""
+SELECT movie_id,
+       list({{'rank': rank, 'similar_movie_id': similar_movie_id, 'similarity': similarity}} ORDER BY rank)
+         AS neighbours
+FROM ({SIMILAR_ITEMS_TOPK_SQL}) t GROUP BY movie_id
+"""
+
+USER_RECOMMENDATIONS_JOB_SQL = f"""
+SELECT user_id,
+       list({{'rank': rank, 'movie_id': movie_id, 'score': score}} ORDER BY rank) AS recommendations
+FROM ({USER_RECOMMENDATIONS_SQL}) r GROUP BY user_id
+"""
+
+
+def matrix_factorization_recommendations(spark: SparkSession, tables_dir: str, n: int = 6) -> DataFrame:
+    """Top-``n`` movies per user from an ALS latent-factor model of the preferences."""
+    from flickwise.operators import factorization
+    prefs = _prefs(spark, tables_dir).checkpoint(eager=True)
+    model = factorization.train_als(prefs)
+    return factorization.factor_recommendations(model, prefs, n)
