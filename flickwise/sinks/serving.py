@@ -47,8 +47,11 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """
     if table_exists(spark, path):
         return False
+    # A partitioned write of no rows leaves no file behind; writing the empty
+    # version's folder directly leaves one schema-only file, so the table is
+    # visible (and typed) from now on.
     empty = spark.createDataFrame([], schema)
-    publish(empty, path, EMPTY_VERSION, ensure=False)
+    empty.coalesce(1).write.mode("errorifexists").parquet(f"{path}/{VERSION}={EMPTY_VERSION}")
     return True
 
 
