@@ -56,6 +56,18 @@ def cap_latest(prefs: DataFrame, cap: int = DEFAULT_USER_CAP) -> DataFrame:
             .filter(F.col("_n") <= cap).drop("_n"))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into the session's shuffle partition count.
+
+    Used right before a step that multiplies rows (pair generation, neighbour
+    fan-out): adaptive execution sizes partitions by their input bytes and
+    would otherwise merge the small input into a handful of tasks, leaving
+    the much larger output to those few. An explicit partition count is kept.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def item_user_counts(prefs: DataFrame) -> DataFrame:
     """Users per movie in a preference table."""
     return prefs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_users"))
@@ -68,8 +80,9 @@ def unordered_pair_counts(prefs: DataFrame) -> DataFrame:
     aggregates on (a, b), which hashes pairs evenly across reducers however
     skewed single movies are.
     """
-    left = prefs.select("user_id", F.col("movie_id").alias("a"))
-    right = prefs.select("user_id", F.col("movie_id").alias("b"))
+    by_user = spread(prefs.select("user_id", "movie_id"), "user_id")
+    left = by_user.select("user_id", F.col("movie_id").alias("a"))
+    right = by_user.select("user_id", F.col("movie_id").alias("b"))
     pairs = left.join(right, "user_id").filter(F.col("a") < F.col("b"))
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_both"))
 
@@ -154,7 +167,7 @@ def candidate_scores(prefs: DataFrame, neighbours: DataFrame,
     aggregation on (user, movie), partially combined map-side, does the sum,
     the support count and the exclusion at once.
     """
-    contributions = (prefs.select("user_id", F.col("movie_id").alias("_i"), "rating")
+    contributions = (spread(prefs.select("user_id", F.col("movie_id").alias("_i"), "rating"), "user_id", "_i")
                      .join(neighbours.select(F.col("movie_id").alias("_i"),
                                              F.col("similar_movie_id").alias("movie_id"), "weight"),
                            "_i")
