@@ -119,3 +119,22 @@ def invalid_ratings(ratings: DataFrame) -> DataFrame:
     reason = (F.when(F.col("rating").isNull(), F.lit("null_rating"))
               .when(~valid_rating(), F.lit("rating_out_of_range")))
     return ratings.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+
+
+def counts_by_source(ratings: DataFrame) -> DataFrame:
+    """Rating rows and distinct movies per logging channel; a missing source is '(unknown)'."""
+    source = F.coalesce(F.col("source"), F.lit("(unknown)")).alias("source")
+    return ratings.groupBy(source).agg(F.count(F.lit(1)).alias("rating_count"),
+                                       F.count_distinct("movie_id").alias("movie_count"))
+
+
+def average_ratings(prefs: DataFrame, min_ratings: int = 1) -> DataFrame:
+    """Mean current rating per movie over users' valid preferences.
+
+    Works on the preference matrix (one current rating per user and movie), so
+    repeats and superseded ratings do not weigh in. Movies with fewer than
+    ``min_ratings`` raters are left out.
+    """
+    return (prefs.groupBy("movie_id")
+            .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+            .filter(F.col("n_ratings") >= min_ratings))

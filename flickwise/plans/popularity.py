@@ -111,6 +111,20 @@ def approx_item_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.distinct_users(_ratings(spark, tables_dir))
 
 
+def popularity_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows and rated movies per logging channel (web, mobile, tv, import)."""
+    return popularity.counts_by_source(_ratings(spark, tables_dir))
+
+
+def item_average_rating(spark: SparkSession, tables_dir: str, min_ratings: int = 1) -> DataFrame:
+    """Mean current rating per movie, with its number of raters and catalog title."""
+    from flickwise.operators.recommend import rating_preferences
+
+    averages = popularity.average_ratings(rating_preferences(_ratings(spark, tables_dir)), min_ratings)
+    return popularity.with_titles(averages, read_table(spark, tables_dir, "movies")).select(
+        "movie_id", "n_ratings", "avg_rating", "title")
+
+
 # Reference SQL (DuckDB) over tables registered as views under their names.
 ITEM_RATING_COUNTS_SQL = """
 SELECT movie_id, count(*) AS rating_count FROM movie_ratings GROUP BY movie_id
@@ -188,3 +202,19 @@ UNION ALL SELECT 'unknown_movie', unknown_n FROM c
 UNION ALL SELECT 'exact_repeat', repeat_n FROM c
 UNION ALL SELECT 'superseded', superseded_n FROM c
 """
+
+POPULARITY_BY_SOURCE_SQL = """
+SELECT COALESCE(source, '(unknown)') AS source, count(*) AS rating_count, count(DISTINCT movie_id) AS movie_count
+FROM movie_ratings GROUP BY 1
+"""
+
+ITEM_AVERAGE_RATING_SQL = """
+WITH prefs AS (
+  SELECT user_id, movie_id, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) AS rn
+    FROM movie_ratings WHERE rating IS NOT NULL AND rating >= 0.5 AND rating <= 5.0) t
+  WHERE rn = 1)
+SELECT p.movie_id, count(*) AS n_ratings, avg(p.rating) AS avg_rating, m.title
+FROM prefs p LEFT JOIN movies m ON m.movie_id = p.movie_id
+GROUP BY p.movie_id, m.title
+"""

@@ -39,6 +39,8 @@ CASES = [
     (popularity.batch_plus_realtime, popularity.BATCH_PLUS_REALTIME_SQL),
     (popularity.counts_text_export, popularity.COUNTS_TEXT_EXPORT_SQL),
     (popularity.ratings_quality_job, popularity.RATINGS_QUALITY_REPORT_SQL),
+    (popularity.popularity_by_source, popularity.POPULARITY_BY_SOURCE_SQL),
+    (popularity.item_average_rating, popularity.ITEM_AVERAGE_RATING_SQL),
     (recommendations.rating_preferences, recommendations.PREFERENCES_SQL),
     (recommendations.item_cooccurrence, recommendations.ITEM_COOCCURRENCE_SQL),
     (recommendations.item_llr_similarity, recommendations.ITEM_LLR_SIMILARITY_SQL),
