@@ -153,8 +153,15 @@ def as_similarity(neighbours: DataFrame) -> DataFrame:
                              (F.col("weight") / F.lit(float(SCALE))).alias("similarity"))
 
 
+# Neighbour lists are broadcast only while their estimated size stays under
+# this many bytes (24 bytes of data per row plus hash-table overhead).
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+NEIGHBOUR_ROW_BYTES = 48
+
+
 def candidate_scores(prefs: DataFrame, neighbours: DataFrame,
-                     min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:
+                     min_support: int = DEFAULT_MIN_SUPPORT,
+                     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Weighted-average predicted rating of each unseen movie for each user.
 
     Every movie ``i`` a user rated contributes ``w(i, j) * rating`` to each
@@ -163,19 +170,36 @@ def candidate_scores(prefs: DataFrame, neighbours: DataFrame,
     ratings sum exactly, so the result does not depend on summation order.
 
     The user's own preferences are unioned into the same aggregation as
-    markers, so removing already-rated movies costs no second shuffle: one
-    aggregation on (user, movie), partially combined map-side, does the sum,
-    the support count and the exclusion at once.
+    markers, so removing already-rated movies costs no extra join.
+
+    Two plans, chosen by the measured size of the neighbour lists (at most
+    ``k`` rows per movie, so bounded by the catalog, not by the ratings):
+
+    * small enough to broadcast: preferences are hash-partitioned by user
+      once; the broadcast join, the aggregation on (user, movie) and the
+      per-user ranking that follows all run inside that partitioning with no
+      further shuffle. One user's work is bounded by catalog size times ``k``
+      because preferences hold one row per (user, movie);
+    * otherwise: preferences are spread by (user, movie), joined to the
+      neighbour lists by movie (adaptive execution splits a blockbuster's
+      skewed partition), and the contributions are combined map-side before
+      one shuffle on (user, movie).
+
+    ``neighbours`` should be materialized (it is counted to pick the plan).
     """
-    contributions = (spread(prefs.select("user_id", F.col("movie_id").alias("_i"), "rating"), "user_id", "_i")
-                     .join(neighbours.select(F.col("movie_id").alias("_i"),
-                                             F.col("similar_movie_id").alias("movie_id"), "weight"),
-                           "_i")
+    nb = neighbours.select(F.col("movie_id").alias("_i"), F.col("similar_movie_id").alias("movie_id"), "weight")
+    small = neighbours.count() * NEIGHBOUR_ROW_BYTES <= max_broadcast_bytes
+    if small:
+        base = spread(prefs.select("user_id", "movie_id", "rating"), "user_id")
+        nb = F.broadcast(nb)
+    else:
+        base = spread(prefs.select("user_id", "movie_id", "rating"), "user_id", "movie_id")
+    contributions = (base.select("user_id", F.col("movie_id").alias("_i"), "rating").join(nb, "_i")
                      .select("user_id", "movie_id",
                              (F.col("weight") * F.col("rating")).alias("_wr"),
                              F.col("weight").alias("_w"), F.lit(0).alias("_rated")))
-    rated = prefs.select("user_id", "movie_id", F.lit(None).cast("double").alias("_wr"),
-                         F.lit(None).cast("bigint").alias("_w"), F.lit(1).alias("_rated"))
+    rated = base.select("user_id", "movie_id", F.lit(None).cast("double").alias("_wr"),
+                        F.lit(None).cast("bigint").alias("_w"), F.lit(1).alias("_rated"))
     agg = (contributions.unionByName(rated).groupBy("user_id", "movie_id")
            .agg(F.sum("_wr").alias("_swr"), F.sum("_w").alias("_sw"),
                 F.count("_w").alias("support"), F.max("_rated").alias("_seen")))

@@ -90,7 +90,7 @@ def serving_tables_publish(spark: SparkSession, tables_dir: str, root: str | Non
     prefs = recommend.rating_preferences(read_table(spark, tables_dir, "movie_ratings")).checkpoint(eager=True)
     scored = recommend.scored_pairs(recommend.cap_latest(prefs)).checkpoint(eager=True)
     top5 = recommend.as_similarity(recommend.top_neighbours(scored, recommend.DEFAULT_TOP_NEIGHBOURS))
-    neighbours = recommend.top_neighbours(scored, recommend.DEFAULT_SCORING_NEIGHBOURS)
+    neighbours = recommend.top_neighbours(scored, recommend.DEFAULT_SCORING_NEIGHBOURS).checkpoint(eager=True)
     recs = recommend.top_recommendations(recommend.candidate_scores(prefs, neighbours))
 
     version = serving.new_version()

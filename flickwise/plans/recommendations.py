@@ -20,11 +20,16 @@ from flickwise.sources.tables import read_table
 
 
 def _prefs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recommend.rating_preferences(read_table(spark, tables_dir, "movie_ratings"))
+    """The preference matrix, materialized once in the shared checkpoint folder.
+
+    Every recommender stage reads it several times (pairs, margins, user
+    total, scoring); materializing it cuts the lineage back to the raw scan.
+    """
+    return recommend.rating_preferences(read_table(spark, tables_dir, "movie_ratings")).checkpoint(eager=True)
 
 
 def _capped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recommend.cap_latest(_prefs(spark, tables_dir))
+    return recommend.cap_latest(_prefs(spark, tables_dir)).checkpoint(eager=True)
 
 
 def rating_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,8 +78,9 @@ def scoring_neighbours(spark: SparkSession, tables_dir: str,
 def candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted rating of every unseen movie with at least two contributors."""
     prefs = _prefs(spark, tables_dir)
-    neighbours = recommend.top_neighbours(
-        recommend.scored_pairs(recommend.cap_latest(prefs)), recommend.DEFAULT_SCORING_NEIGHBOURS)
+    capped = recommend.cap_latest(prefs).checkpoint(eager=True)
+    neighbours = recommend.top_neighbours(recommend.scored_pairs(capped),
+                                          recommend.DEFAULT_SCORING_NEIGHBOURS).checkpoint(eager=True)
     return recommend.candidate_scores(prefs, neighbours)
 
 
@@ -153,8 +159,9 @@ def user_recommendations_job(spark: SparkSession, tables_dir: str, table_path: s
     before scoring. Returns the published version.
     """
     table_path = table_path or f"{run_dir(spark, 'user_recommendations')}/table"
-    prefs = _prefs(spark, tables_dir).checkpoint(eager=True)
-    neighbours = recommend.top_neighbours(recommend.scored_pairs(recommend.cap_latest(prefs)),
+    prefs = _prefs(spark, tables_dir)
+    capped = recommend.cap_latest(prefs).checkpoint(eager=True)
+    neighbours = recommend.top_neighbours(recommend.scored_pairs(capped),
                                           recommend.DEFAULT_SCORING_NEIGHBOURS).checkpoint(eager=True)
     recs = recommend.top_recommendations(recommend.candidate_scores(prefs, neighbours))
     packed = recommend.pack_ranked(recs, "user_id", "recommendations", "movie_id", "score")
@@ -324,6 +331,6 @@ FROM ({USER_RECOMMENDATIONS_SQL}) r GROUP BY user_id
 def matrix_factorization_recommendations(spark: SparkSession, tables_dir: str, n: int = 6) -> DataFrame:
     """Top-``n`` movies per user from an ALS latent-factor model of the preferences."""
     from flickwise.operators import factorization
-    prefs = _prefs(spark, tables_dir).checkpoint(eager=True)
+    prefs = _prefs(spark, tables_dir)
     model = factorization.train_als(prefs)
     return factorization.factor_recommendations(model, prefs, n)

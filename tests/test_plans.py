@@ -9,7 +9,9 @@ import os
 
 import pytest
 
+from flickwise.operators import recommend
 from flickwise.plans import popularity, recommendations
+from flickwise.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -29,18 +31,28 @@ def _assert_jvm_only(plan: str) -> None:
         assert marker not in plan, marker
 
 
+def test_preferences_scan_is_pruned_and_filtered(spark, tables):
+    plan = _plan(recommend.rating_preferences(read_table(spark, tables, "movie_ratings")))
+    _assert_jvm_only(plan)
+    assert "PushedFilters: [IsNotNull(rating), GreaterThanOrEqual(rating,0.5), LessThanOrEqual(rating,5.0)]" in plan
+    assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double,rated_at:timestamp>" in plan
+
+
 def test_similar_items_plan(spark, tables):
     plan = _plan(recommendations.similar_items_topk(spark, tables))
     _assert_jvm_only(plan)
     assert "WindowGroupLimit" in plan
-    assert "PushedFilters: [IsNotNull(rating), GreaterThanOrEqual(rating,0.5), LessThanOrEqual(rating,5.0)]" in plan
-    assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double,rated_at:timestamp>" in plan
 
 
-def test_recommendation_plan(spark, tables):
+def test_recommendation_plan_ranks_without_another_shuffle(spark, tables):
     plan = _plan(recommendations.user_recommendations(spark, tables))
     _assert_jvm_only(plan)
-    assert plan.count("WindowGroupLimit") >= 2
+    assert "WindowGroupLimit" in plan
+    # Small neighbour lists are broadcast: preferences are partitioned by user
+    # once and nothing is shuffled again before the per-user ranking.
+    assert "BroadcastHashJoin" in plan
+    assert "REPARTITION_BY_NUM" in plan
+    assert "ENSURE_REQUIREMENTS" not in plan
 
 
 def test_counts_aggregate_partially_and_prune_columns(spark, tables):

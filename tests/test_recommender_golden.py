@@ -109,3 +109,12 @@ def test_cap_keeps_latest_per_user(ratings):
     assert got[3] == {30, 40}
     assert got[1] == {20, 30}
     assert got[6] == {50}
+
+
+def test_shuffle_plan_matches_broadcast_plan(ratings):
+    prefs, scored = _scored(ratings)
+    neighbours = recommend.top_neighbours(scored, recommend.DEFAULT_SCORING_NEIGHBOURS)
+    broadcast = recommend.candidate_scores(prefs, neighbours, min_support=1)
+    shuffled = recommend.candidate_scores(prefs, neighbours, min_support=1, max_broadcast_bytes=0)
+    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
+    assert broadcast.count() > 0
