@@ -44,12 +44,16 @@ def quantize(numerator: Column, denominator: Column) -> Column:
     return F.floor(F.lit(float(SCALE)) * numerator / denominator + F.lit(0.5)).cast("bigint")
 
 
-def llr_weight(k: Column, na: Column, nb: Column, n: Column) -> Column:
+def llr_to_weight(llr: Column) -> Column:
     """Log-likelihood similarity llr / (1 + llr) as an integer weight."""
-    llr = log_likelihood_ratio(k, na, nb, n)
     return quantize(llr, F.lit(1.0) + llr)
 
 
+def llr_weight(k: Column, na: Column, nb: Column, n: Column) -> Column:
+    """Log-likelihood similarity of the overlap counts as an integer weight."""
+    return llr_to_weight(log_likelihood_ratio(k, na, nb, n))
+
+
 def jaccard_weight(k: Column, na: Column, nb: Column, n: Column) -> Column:
     """Jaccard overlap k / (na + nb - k) as an integer weight."""
     return quantize(k.cast("double"), (na + nb - k).cast("double"))
