@@ -231,3 +231,21 @@ def pack_ranked(rows: DataFrame, key: str, list_name: str, *fields: str) -> Data
     """
     packed = F.array_sort(F.collect_list(F.struct("rank", *fields)))
     return rows.groupBy(key).agg(packed.alias(list_name))
+
+
+# Longest list kept in one row by ``pack_ranked_chunks``.
+DEFAULT_CHUNK_SIZE = 1000
+
+
+def pack_ranked_chunks(rows: DataFrame, key: str, list_name: str, *fields: str,
+                       chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """Ranked rows packed as ordered lists of at most ``chunk_size`` elements.
+
+    For lists with no size bound (imported from elsewhere): one row per key
+    and ``chunk`` (0, 1, ...), where chunk c holds ranks c * chunk_size + 1
+    onwards. A key's full list is its chunks in chunk order, and no row or
+    group grows with the longest list.
+    """
+    chunk = F.floor((F.col("rank") - F.lit(1)) / F.lit(chunk_size)).cast("int").alias("chunk")
+    packed = F.array_sort(F.collect_list(F.struct("rank", *fields)))
+    return rows.groupBy(key, chunk).agg(packed.alias(list_name))

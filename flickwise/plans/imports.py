@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flickwise.functions.formats import counts_line
-from flickwise.operators import counters, enrich
+from flickwise.operators import counters, enrich, recommend
 from flickwise.session import run_dir
 from flickwise.sinks import serving, text
 from flickwise.sources import exports, row_documents
@@ -124,11 +124,7 @@ def recommendations_import(spark: SparkSession, tables_dir: str, table_path: str
     rejects_path = rejects_path or f"{base}/rejects"
     elements, rejects = exports.parse_user_lists(_export_lines(spark, tables_dir))
     rejects.write.mode("errorifexists").parquet(rejects_path)
-    latest = exports.latest_list_per_user(elements)
-    packed = latest.groupBy("user_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("position").alias("rank"), "movie_id", "score")))
-        .alias("recommendations"))
-    serving.publish(packed, table_path)
+    serving.publish(exports.latest_user_lists(_export_lines(spark, tables_dir), elements), table_path)
     return elements
 
 
@@ -137,15 +133,15 @@ def similarity_import(spark: SparkSession, tables_dir: str, table_path: str | No
     """Group exported similar-item pairs into ranked neighbour lists per movie.
 
     Malformed lines are set aside; the ranked lists are loaded into a similar
-    items serving table.
+    items serving table, in chunks of at most 1,000 neighbours per row because
+    an imported list has no length bound.
     """
     base = run_dir(spark, "similarity_import")
     table_path = table_path or f"{base}/similar_items"
     pairs, rejects = exports.parse_item_pairs(_export_lines(spark, tables_dir))
     rejects.write.mode("errorifexists").parquet(f"{base}/rejects")
     ranked = exports.rank_pairs(pairs, symmetric=symmetric).checkpoint(eager=True)
-    packed = ranked.groupBy("movie_id").agg(F.array_sort(F.collect_list(
-        F.struct("rank", "similar_movie_id", "similarity"))).alias("neighbours"))
+    packed = recommend.pack_ranked_chunks(ranked, "movie_id", "neighbours", "similar_movie_id", "similarity")
     serving.publish(packed, table_path)
     return ranked.select("movie_id", "similar_movie_id", "similarity", "rank")
 
