@@ -81,37 +81,41 @@ def ratings_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     * ``exact_repeat``: rows minus distinct rows.
     * ``superseded``: distinct valid rows minus (user, movie) pairs having one.
 
-    The rows are shuffled once, by (user_id, movie_id): both the distinct-row
-    count and the per-pair count then run inside that partitioning.
+    Each step is an aggregation that combines map-side before it shuffles, so
+    a row copied a million times, or a movie holding a third of all rows,
+    reaches its reducer as one partial row per task: distinct rows with their
+    copy counts, then one row per (user, movie), then one row per movie,
+    which is what meets the catalog.
     """
-    catalog_ids = movies.select(F.col("movie_id").alias("_known")).distinct()
-    flagged = (ratings.join(catalog_ids, ratings["movie_id"] == catalog_ids["_known"], "left")
-               .withColumn("_unknown", F.col("_known").isNull()).drop("_known"))
-    columns = ratings.columns
-    by_row = (flagged.repartition("user_id", "movie_id")
-              .groupBy(*columns)
-              .agg(F.count(F.lit(1)).alias("copies"), F.max("_unknown").alias("unknown")))
+    by_row = ratings.groupBy(*ratings.columns).agg(F.count(F.lit(1)).alias("copies"))
     by_pair = (by_row.groupBy("user_id", "movie_id")
                .agg(F.sum("copies").alias("rows"),
                     F.count(F.lit(1)).alias("distinct_rows"),
                     F.sum(F.when(F.col("rating").isNull(), F.col("copies")).otherwise(0)).alias("null_rating"),
                     F.sum(F.when(F.col("rating").isNotNull() & ~valid_rating(), F.col("copies"))
                           .otherwise(0)).alias("out_of_range"),
-                    F.sum(F.when(F.col("unknown"), F.col("copies")).otherwise(0)).alias("unknown_movie"),
                     F.count_if(valid_rating()).alias("distinct_valid")))
     totals = by_pair.agg(
         F.sum("rows").alias("rows"),
         F.sum("null_rating").alias("null_rating"),
         F.sum("out_of_range").alias("rating_out_of_range"),
-        F.sum("unknown_movie").alias("unknown_movie"),
         (F.sum("rows") - F.sum("distinct_rows")).alias("exact_repeat"),
         (F.sum("distinct_valid") - F.count_if(F.col("distinct_valid") > 0)).alias("superseded"),
     )
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("check"),
-                 F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("row_count"))
-        for name in QUALITY_CHECKS]))
-    return totals.select(stacked.alias("c")).select("c.check", "c.row_count")
+    catalog_ids = movies.select("movie_id").distinct()
+    unknown = (by_pair.groupBy("movie_id").agg(F.sum("rows").alias("rows"))
+               .join(catalog_ids, "movie_id", "left_anti")
+               .agg(F.sum("rows").alias("unknown_movie")))
+
+    def stacked(df: DataFrame, names: list[str]) -> DataFrame:
+        checks = F.explode(F.array(*[
+            F.struct(F.lit(name).alias("check"),
+                     F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("row_count"))
+            for name in names]))
+        return df.select(checks.alias("c")).select("c.check", "c.row_count")
+
+    pair_checks = [name for name in QUALITY_CHECKS if name != "unknown_movie"]
+    return stacked(totals, pair_checks).unionByName(stacked(unknown, ["unknown_movie"]))
 
 
 def invalid_ratings(ratings: DataFrame) -> DataFrame:
