@@ -142,3 +142,34 @@ def average_ratings(prefs: DataFrame, min_ratings: int = 1) -> DataFrame:
     return (prefs.groupBy("movie_id")
             .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
             .filter(F.col("n_ratings") >= min_ratings))
+
+
+# The logging channels ratings arrive through; any other value, or none,
+# is counted as "other".
+CHANNELS = ["web", "mobile", "tv", "import"]
+
+
+def user_activity(ratings: DataFrame, prefs: DataFrame) -> DataFrame:
+    """Per user: rating rows, current preferences, first and last rating time
+    and the share of rows from each channel.
+
+    A profile for spotting robot-like accounts (a burst of rows, one channel
+    only) before their ratings shape the recommender. Both sides are reduced
+    to one row per user by aggregations that combine map-side, so even an
+    account holding a third of all rows sends one partial row per task; the
+    join then meets one row per user on each side.
+    """
+    source = F.col("source")
+    shares = [(F.count_if(source == F.lit(name)) / F.count(F.lit(1))).alias(f"{name}_share")
+              for name in CHANNELS]
+    other = (F.count_if(source.isNull() | ~source.isin(*CHANNELS)) / F.count(F.lit(1))).alias("other_share")
+    rows = ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rating_rows"),
+        F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at"),
+        *shares, other)
+    current = prefs.groupBy("user_id").agg(F.count(F.lit(1)).alias("preferences"))
+    return (rows.join(current, "user_id", "left")
+            .select("user_id", "rating_rows",
+                    F.coalesce(F.col("preferences"), F.lit(0)).cast("bigint").alias("preferences"),
+                    "first_rated_at", "last_rated_at",
+                    *[f"{name}_share" for name in CHANNELS], "other_share"))

@@ -249,3 +249,38 @@ def pack_ranked_chunks(rows: DataFrame, key: str, list_name: str, *fields: str,
     chunk = F.floor((F.col("rank") - F.lit(1)) / F.lit(chunk_size)).cast("int").alias("chunk")
     packed = F.array_sort(F.collect_list(F.struct("rank", *fields)))
     return rows.groupBy(key, chunk).agg(packed.alias(list_name))
+
+
+COVERAGE_METRICS = ["catalog_movies", "recommended_movies", "recommended_catalog_movies",
+                    "users", "users_with_recommendations"]
+
+
+def recommendation_coverage(recs: DataFrame, prefs: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row: how much of the catalog and of the user base a refresh reaches.
+
+    ``movie_coverage`` is the share of catalog movies recommended to anyone;
+    ``user_coverage`` the share of users with a current preference who got at
+    least one recommendation. Each count is a distinct count over one stacked
+    (metric, id) column, so all five are one aggregation with map-side
+    combining, and the single result row is pivoted out of it.
+    """
+    catalog_ids = movies.select("movie_id")
+    recommended = recs.select("movie_id")
+    parts = [
+        catalog_ids.select(F.lit("catalog_movies").alias("metric"), F.col("movie_id").alias("id")),
+        recommended.select(F.lit("recommended_movies").alias("metric"), F.col("movie_id").alias("id")),
+        recommended.join(catalog_ids, "movie_id", "left_semi")
+        .select(F.lit("recommended_catalog_movies").alias("metric"), F.col("movie_id").alias("id")),
+        prefs.select(F.lit("users").alias("metric"), F.col("user_id").alias("id")),
+        recs.select(F.lit("users_with_recommendations").alias("metric"), F.col("user_id").alias("id")),
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    counts = stacked.groupBy("metric").agg(F.count_distinct("id").alias("n"))
+    value = {name: F.coalesce(F.max(F.when(F.col("metric") == name, F.col("n"))), F.lit(0)).alias(name)
+             for name in COVERAGE_METRICS}
+    row = counts.agg(*value.values())
+    return row.select(*COVERAGE_METRICS,
+                      (F.col("recommended_catalog_movies") / F.col("catalog_movies")).alias("movie_coverage"),
+                      (F.col("users_with_recommendations") / F.col("users")).alias("user_coverage"))

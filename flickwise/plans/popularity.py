@@ -116,6 +116,14 @@ def popularity_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return popularity.counts_by_source(_ratings(spark, tables_dir))
 
 
+def user_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user rating volume, current preferences, active period and channel shares."""
+    from flickwise.operators.recommend import rating_preferences
+
+    ratings = _ratings(spark, tables_dir)
+    return popularity.user_activity(ratings, rating_preferences(ratings))
+
+
 def item_average_rating(spark: SparkSession, tables_dir: str, min_ratings: int = 1) -> DataFrame:
     """Mean current rating per movie, with its number of raters and catalog title."""
     from flickwise.operators.recommend import rating_preferences
@@ -218,3 +226,23 @@ SELECT p.movie_id, count(*) AS n_ratings, avg(p.rating) AS avg_rating, m.title
 FROM prefs p LEFT JOIN movies m ON m.movie_id = p.movie_id
 GROUP BY p.movie_id, m.title
 """
+
+USER_ACTIVITY_PROFILE_SQL = """
+WITH prefs AS (
+  SELECT user_id, count(*) AS preferences FROM (
+    SELECT DISTINCT user_id, movie_id FROM movie_ratings
+    WHERE rating IS NOT NULL AND rating >= 0.5 AND rating <= 5.0) p
+  GROUP BY user_id),
+rows AS (
+  SELECT user_id, count(*) AS rating_rows, min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at,
+         avg(CASE WHEN source = 'web' THEN 1.0 ELSE 0.0 END) AS web_share,
+         avg(CASE WHEN source = 'mobile' THEN 1.0 ELSE 0.0 END) AS mobile_share,
+         avg(CASE WHEN source = 'tv' THEN 1.0 ELSE 0.0 END) AS tv_share,
+         avg(CASE WHEN source = 'import' THEN 1.0 ELSE 0.0 END) AS import_share,
+         avg(CASE WHEN source IS NULL OR source NOT IN ('web', 'mobile', 'tv', 'import')
+                  THEN 1.0 ELSE 0.0 END) AS other_share
+  FROM movie_ratings GROUP BY user_id)
+SELECT r.user_id, r.rating_rows, COALESCE(p.preferences, 0) AS preferences, r.first_rated_at, r.last_rated_at,
+       r.web_share, r.mobile_share, r.tv_share, r.import_share, r.other_share
+FROM rows r LEFT JOIN prefs p ON p.user_id = r.user_id
+"""

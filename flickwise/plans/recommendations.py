@@ -90,6 +90,13 @@ def user_recommendations(spark: SparkSession, tables_dir: str,
     return recommend.top_recommendations(candidate_scores(spark, tables_dir), n)
 
 
+def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the catalog recommended to anyone and of users who got a recommendation."""
+    prefs = _prefs(spark, tables_dir)
+    recs = user_recommendations(spark, tables_dir)
+    return recommend.recommendation_coverage(recs, prefs, read_table(spark, tables_dir, "movies"))
+
+
 def similar_items_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Similar movies with titles and genres of the movie and of each neighbour."""
     movies = read_table(spark, tables_dir, "movies")
@@ -334,3 +341,19 @@ def matrix_factorization_recommendations(spark: SparkSession, tables_dir: str, n
     prefs = _prefs(spark, tables_dir)
     model = factorization.train_als(prefs)
     return factorization.factor_recommendations(model, prefs, n)
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+WITH recs AS ({USER_RECOMMENDATIONS_SQL}),
+prefs AS ({PREFERENCES_SQL}),
+c AS (
+  SELECT (SELECT count(DISTINCT movie_id) FROM movies) AS catalog_movies,
+         (SELECT count(DISTINCT movie_id) FROM recs) AS recommended_movies,
+         (SELECT count(DISTINCT movie_id) FROM recs
+          WHERE movie_id IN (SELECT movie_id FROM movies)) AS recommended_catalog_movies,
+         (SELECT count(DISTINCT user_id) FROM prefs) AS users,
+         (SELECT count(DISTINCT user_id) FROM recs) AS users_with_recommendations)
+SELECT catalog_movies, recommended_movies, recommended_catalog_movies, users, users_with_recommendations,
+       recommended_catalog_movies / catalog_movies AS movie_coverage,
+       users_with_recommendations / users AS user_coverage
+FROM c
+"""

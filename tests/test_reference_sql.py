@@ -41,6 +41,8 @@ CASES = [
     (popularity.ratings_quality_job, popularity.RATINGS_QUALITY_REPORT_SQL),
     (popularity.popularity_by_source, popularity.POPULARITY_BY_SOURCE_SQL),
     (popularity.item_average_rating, popularity.ITEM_AVERAGE_RATING_SQL),
+    (popularity.user_activity_profile, popularity.USER_ACTIVITY_PROFILE_SQL),
+    (recommendations.recommendation_coverage, recommendations.RECOMMENDATION_COVERAGE_SQL),
     (recommendations.rating_preferences, recommendations.PREFERENCES_SQL),
     (recommendations.item_cooccurrence, recommendations.ITEM_COOCCURRENCE_SQL),
     (recommendations.item_llr_similarity, recommendations.ITEM_LLR_SIMILARITY_SQL),
