@@ -188,20 +188,19 @@ def candidate_scores(prefs: DataFrame, neighbours: DataFrame,
       per-user ranking that follows all run inside that partitioning with no
       further shuffle. One user's work is bounded by catalog size times ``k``
       because preferences hold one row per (user, movie);
-    * otherwise: preferences are spread by (user, movie), joined to the
-      neighbour lists by movie (adaptive execution splits a blockbuster's
-      skewed partition), and the contributions are combined map-side before
-      one shuffle on (user, movie).
+    * otherwise: preferences are shuffled by movie straight into the join
+      with the neighbour lists (that exchange is the join's own, so adaptive
+      execution can split a blockbuster's skewed partition), and the
+      contributions are combined map-side before one shuffle on (user, movie).
 
     ``neighbours`` should be materialized (it is counted to pick the plan).
     """
     nb = neighbours.select(F.col("movie_id").alias("_i"), F.col("similar_movie_id").alias("movie_id"), "weight")
     small = neighbours.count() * NEIGHBOUR_ROW_BYTES <= max_broadcast_bytes
+    base = prefs.select("user_id", "movie_id", "rating")
     if small:
-        base = spread(prefs.select("user_id", "movie_id", "rating"), "user_id")
+        base = spread(base, "user_id")
         nb = F.broadcast(nb)
-    else:
-        base = spread(prefs.select("user_id", "movie_id", "rating"), "user_id", "movie_id")
     contributions = (base.select("user_id", F.col("movie_id").alias("_i"), "rating").join(nb, "_i")
                      .select("user_id", "movie_id",
                              (F.col("weight") * F.col("rating")).alias("_wr"),

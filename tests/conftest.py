@@ -49,13 +49,21 @@ def _normalize(frame, columns):
     frame = frame[columns].copy()
     for column in columns:
         series = frame[column]
-        if str(series.dtype).startswith("datetime"):
+        if str(series.dtype).startswith("datetime") or _all_dates(series):
             frame[column] = pd.to_datetime(series, utc=True)
         elif series.dtype == object:
             frame[column] = series.map(_hashable)
     return frame.sort_values(columns, na_position="first").reset_index(drop=True)
 
 
+def _all_dates(series) -> bool:
+    """True for an object column of calendar dates (how Spark hands DATE values to pandas)."""
+    import datetime
+
+    values = series.dropna().tolist() if series.dtype == object else []
+    return bool(values) and all(isinstance(v, datetime.date) for v in values)
+
+
 def _hashable(value):
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)

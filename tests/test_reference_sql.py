@@ -13,7 +13,7 @@ import os
 import pytest
 
 from conftest import assert_frames_match, duck_for
-from flickwise.plans import catalog, imports, popularity, recommendations, streams
+from flickwise.plans import catalog, feeds, imports, popularity, recommendations, streams
 
 CASES = [
     (imports.ratings_dat_clean, imports.RATINGS_DAT_CLEAN_SQL),
@@ -69,6 +69,7 @@ CASES = [
     (streams.stream_archive, streams.STREAM_ARCHIVE_SQL),
     (streams.stream_topic_filter, streams.STREAM_TOPIC_FILTER_SQL),
     (streams.stream_word_count, streams.STREAM_WORD_COUNT_SQL),
+    (feeds.late_rating_events, feeds.LATE_RATING_EVENTS_SQL),
 ]
 
 TABLE_SETS = ["sf0.01", "odd"]
