@@ -31,8 +31,20 @@ def ratings_dat_clean(spark: SparkSession, tables_dir: str, out_dir: str | None
     Writes the accepted rows as headerless 'user,movie,rating' files and the
     rejected lines, with file, line number and reason, as a rejects table.
     """
+    return _clean_rating_lines(spark, read_table(spark, tables_dir, "rating_lines"), out_dir)
+
+
+def ratings_files_clean(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """The same cleaning applied to ratings files read from ``path`` (a file, folder or glob).
+
+    Lines are numbered within each file, so rejects point at the file and line.
+    """
+    return _clean_rating_lines(spark, lines_src.numbered_lines(spark, path), out_dir)
+
+
+def _clean_rating_lines(spark: SparkSession, lines: DataFrame, out_dir: str | None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "ratings_clean")
-    accepted, rejects = lines_src.parse_rating_lines(read_table(spark, tables_dir, "rating_lines"))
+    accepted, rejects = lines_src.parse_rating_lines(lines)
     text.write_csv(accepted.select("user_id", "movie_id", "rating"), f"{out_dir}/ratings_csv")
     rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
     return accepted

@@ -7,7 +7,7 @@ it runs inside whole-stage code generation on every partition of the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,32 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
             .withColumn("file_name", F.input_file_name()))
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as rows (file_name, line_no, line), numbering lines from 1 within each file.
+
+    Large files are split across tasks, so no task sees a whole file. A line's
+    number is its position inside its split plus the lines of the same file's
+    earlier splits. Within a task's partition a split's lines are read in
+    order and ``monotonically_increasing_id`` counts them consecutively, so
+    the position is the id minus the split's first id. The per-split table --
+    first id, line count and lines before it -- has one row per split (about
+    one per 128 MB of input), so it stays small and is joined back to the
+    lines; only that table is aggregated and windowed per file.
+    """
+    raw = spark.read.schema(LINE_SCHEMA).text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"))
+    splits = raw.groupBy("file_name", "_split").agg(F.min("_id").alias("_first"),
+                                                    F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file_name", "_split", "_first",
+                           F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    return raw.join(splits, ["file_name", "_split"]).select(
+        "file_name", (F.col("_id") - F.col("_first") + F.col("_before") + F.lit(1)).alias("line_no"), "line")
+
+
 # --- ratings files --------------------------------------------------------
 
 def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
