@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flickwise.functions.formats import counts_line
 from flickwise.operators import approx, counters, popularity
-from flickwise.session import run_dir
+from flickwise.session import materialize, run_dir
 from flickwise.sinks import serving, text
 from flickwise.sources.tables import read_table
 
@@ -83,7 +83,7 @@ def counts_text_export(spark: SparkSession, tables_dir: str, export_path: str |
     export_path = export_path or f"{run_dir(spark, 'counts_text')}/lines"
     counts = item_rating_counts(spark, tables_dir)
     lines = counts.select("movie_id", counts_line(F.col("movie_id"), F.col("rating_count")).alias("line"))
-    lines = lines.checkpoint(eager=True)
+    lines = materialize(lines)
     text.write_lines(lines, export_path)
     return lines
 

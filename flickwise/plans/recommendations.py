@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flickwise.functions.formats import recommendation_list_line, similarity_line
 from flickwise.operators import enrich, recommend
-from flickwise.session import run_dir
+from flickwise.session import materialize, run_dir
 from flickwise.sinks import serving, text
 from flickwise.sources.exports import requested_user_ids
 from flickwise.sources.tables import read_table
@@ -25,11 +25,11 @@ def _prefs(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every recommender stage reads it several times (pairs, margins, user
     total, scoring); materializing it cuts the lineage back to the raw scan.
     """
-    return recommend.rating_preferences(read_table(spark, tables_dir, "movie_ratings")).checkpoint(eager=True)
+    return materialize(recommend.rating_preferences(read_table(spark, tables_dir, "movie_ratings")))
 
 
 def _capped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recommend.cap_latest(_prefs(spark, tables_dir)).checkpoint(eager=True)
+    return materialize(recommend.cap_latest(_prefs(spark, tables_dir)))
 
 
 def rating_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,9 +78,9 @@ def scoring_neighbours(spark: SparkSession, tables_dir: str,
 def candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted rating of every unseen movie with at least two contributors."""
     prefs = _prefs(spark, tables_dir)
-    capped = recommend.cap_latest(prefs).checkpoint(eager=True)
-    neighbours = recommend.top_neighbours(recommend.scored_pairs(capped),
-                                          recommend.DEFAULT_SCORING_NEIGHBOURS).checkpoint(eager=True)
+    capped = materialize(recommend.cap_latest(prefs))
+    neighbours = materialize(recommend.top_neighbours(recommend.scored_pairs(capped),
+                                                      recommend.DEFAULT_SCORING_NEIGHBOURS))
     return recommend.candidate_scores(prefs, neighbours)
 
 
@@ -123,7 +123,7 @@ def recommendations_export(spark: SparkSession, tables_dir: str, export_path: st
                                    "user_id", "recommendations", "movie_id", "score")
     lines = packed.select("user_id", recommendation_list_line(F.col("user_id"),
                                                               F.col("recommendations")).alias("line"))
-    lines = lines.checkpoint(eager=True)
+    lines = materialize(lines)
     text.write_lines(lines, export_path)
     return lines
 
@@ -132,9 +132,9 @@ def similarity_export(spark: SparkSession, tables_dir: str, export_path: str | N
     """Lines 'movie<TAB>movie<TAB>similarity' for each movie's top neighbours, written as text files."""
     export_path = export_path or f"{run_dir(spark, 'similarity_export')}/lines"
     top = similar_items_topk(spark, tables_dir)
-    lines = top.select("movie_id", "similar_movie_id",
-                       similarity_line(F.col("movie_id"), F.col("similar_movie_id"),
-                                       F.col("similarity")).alias("line")).checkpoint(eager=True)
+    lines = materialize(top.select("movie_id", "similar_movie_id",
+                                   similarity_line(F.col("movie_id"), F.col("similar_movie_id"),
+                                                   F.col("similarity")).alias("line")))
     text.write_lines(lines, export_path)
     return lines
 
@@ -148,7 +148,7 @@ def similar_items_job(spark: SparkSession, tables_dir: str, table_path: str | No
     written as tab-separated pair lines. Returns the published version.
     """
     table_path = table_path or f"{run_dir(spark, 'similar_items')}/table"
-    top = similar_items_topk(spark, tables_dir).checkpoint(eager=True)
+    top = materialize(similar_items_topk(spark, tables_dir))
     packed = recommend.pack_ranked(top, "movie_id", "neighbours", "similar_movie_id", "similarity")
     serving.publish(packed, table_path)
     if export_path:
@@ -167,9 +167,9 @@ def user_recommendations_job(spark: SparkSession, tables_dir: str, table_path: s
     """
     table_path = table_path or f"{run_dir(spark, 'user_recommendations')}/table"
     prefs = _prefs(spark, tables_dir)
-    capped = recommend.cap_latest(prefs).checkpoint(eager=True)
-    neighbours = recommend.top_neighbours(recommend.scored_pairs(capped),
-                                          recommend.DEFAULT_SCORING_NEIGHBOURS).checkpoint(eager=True)
+    capped = materialize(recommend.cap_latest(prefs))
+    neighbours = materialize(recommend.top_neighbours(recommend.scored_pairs(capped),
+                                                      recommend.DEFAULT_SCORING_NEIGHBOURS))
     recs = recommend.top_recommendations(recommend.candidate_scores(prefs, neighbours))
     packed = recommend.pack_ranked(recs, "user_id", "recommendations", "movie_id", "score")
     serving.publish(packed, table_path)
