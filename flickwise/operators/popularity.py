@@ -173,3 +173,33 @@ def user_activity(ratings: DataFrame, prefs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("preferences"), F.lit(0)).cast("bigint").alias("preferences"),
                     "first_rated_at", "last_rated_at",
                     *[f"{name}_share" for name in CHANNELS], "other_share"))
+
+
+def trending_items(ratings: DataFrame, as_of_micros: int, days: int = 30, n: int = 10) -> DataFrame:
+    """The ``n`` movies whose rating rows grew most from one period to the next.
+
+    The recent period is the ``days`` days ending at ``as_of_micros`` (epoch
+    microseconds, inclusive); the prior period is the ``days`` days before it.
+    Only movies rated in the recent period take part. Ranked by growth
+    (recent_count - prior_count) descending, then recent_count descending,
+    then movie id ascending.
+
+    The period bounds are literal timestamps, so the scan filter reaches the
+    Parquet reader and skips row groups outside the two periods; the count per
+    movie combines map-side before its shuffle.
+    """
+    span = days * 86_400 * 1_000_000
+    end = F.timestamp_micros(F.lit(as_of_micros))
+    split = F.timestamp_micros(F.lit(as_of_micros - span))
+    start = F.timestamp_micros(F.lit(as_of_micros - 2 * span))
+    rated = F.col("rated_at")
+    counts = (ratings.filter((rated > start) & (rated <= end))
+              .groupBy("movie_id")
+              .agg(F.count_if(rated > split).alias("recent_count"),
+                   F.count_if(rated <= split).alias("prior_count"))
+              .filter(F.col("recent_count") > 0)
+              .withColumn("growth", F.col("recent_count") - F.col("prior_count")))
+    order = [F.col("growth").desc(), F.col("recent_count").desc(), F.col("movie_id").asc()]
+    top = counts.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "movie_id", "recent_count", "prior_count", "growth")

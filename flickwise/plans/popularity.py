@@ -133,6 +133,22 @@ def item_average_rating(spark: SparkSession, tables_dir: str, min_ratings: int =
         "movie_id", "n_ratings", "avg_rating", "title")
 
 
+
+def trending_items(spark: SparkSession, tables_dir: str, days: int = 30, n: int = 10) -> DataFrame:
+    """The ``n`` movies gaining most rating rows in the latest ``days`` days, with titles.
+
+    The latest period ends at the newest ``rated_at`` in the ratings; it is
+    compared with the ``days`` days before it. One aggregate over the single
+    ``rated_at`` column finds that moment and returns it to the driver, so the
+    period bounds are literals that the Parquet reader filters on, and the
+    report reads only the rows of the two periods.
+    """
+    ratings = _ratings(spark, tables_dir)
+    as_of = ratings.select(F.max(F.unix_micros("rated_at"))).first()[0]
+    trending = popularity.trending_items(ratings, as_of if as_of is not None else 0, days, n)
+    return popularity.with_titles(trending, read_table(spark, tables_dir, "movies")).select(
+        "rank", "movie_id", "recent_count", "prior_count", "growth", "title", "genres")
+
 # Reference SQL (DuckDB) over tables registered as views under their names.
 ITEM_RATING_COUNTS_SQL = """
 SELECT movie_id, count(*) AS rating_count FROM movie_ratings GROUP BY movie_id
@@ -246,3 +262,23 @@ SELECT r.user_id, r.rating_rows, COALESCE(p.preferences, 0) AS preferences, r.fi
        r.web_share, r.mobile_share, r.tv_share, r.import_share, r.other_share
 FROM rows r LEFT JOIN prefs p ON p.user_id = r.user_id
 """
+
+TRENDING_ITEMS_SQL = """
+WITH bounds AS (SELECT max(rated_at) AS end_at, max(rated_at) - INTERVAL 30 DAY AS split_at,
+                       max(rated_at) - INTERVAL 60 DAY AS start_at FROM movie_ratings),
+periods AS (
+  SELECT r.movie_id,
+         count(*) FILTER (WHERE r.rated_at > b.split_at) AS recent_count,
+         count(*) FILTER (WHERE r.rated_at <= b.split_at) AS prior_count
+  FROM movie_ratings r, bounds b
+  WHERE r.rated_at > b.start_at AND r.rated_at <= b.end_at
+  GROUP BY r.movie_id),
+top AS (
+  SELECT CAST(row_number() OVER (ORDER BY recent_count - prior_count DESC, recent_count DESC,
+                                          movie_id ASC) AS INTEGER) AS rank,
+         movie_id, recent_count, prior_count, recent_count - prior_count AS growth
+  FROM periods WHERE recent_count > 0)
+SELECT t.rank, t.movie_id, t.recent_count, t.prior_count, t.growth, m.title, m.genres
+FROM top t LEFT JOIN movies m ON m.movie_id = t.movie_id
+WHERE t.rank <= 10
+"""

@@ -42,6 +42,7 @@ CASES = [
     (popularity.popularity_by_source, popularity.POPULARITY_BY_SOURCE_SQL),
     (popularity.item_average_rating, popularity.ITEM_AVERAGE_RATING_SQL),
     (popularity.user_activity_profile, popularity.USER_ACTIVITY_PROFILE_SQL),
+    (popularity.trending_items, popularity.TRENDING_ITEMS_SQL),
     (recommendations.recommendation_coverage, recommendations.RECOMMENDATION_COVERAGE_SQL),
     (recommendations.rating_preferences, recommendations.PREFERENCES_SQL),
     (recommendations.item_cooccurrence, recommendations.ITEM_COOCCURRENCE_SQL),
@@ -67,6 +68,7 @@ CASES = [
     (streams.streaming_popularity, streams.STREAMING_POPULARITY_SQL),
     (streams.top_items_realtime, streams.TOP_ITEMS_REALTIME_SQL),
     (streams.stream_archive, streams.STREAM_ARCHIVE_SQL),
+    (streams.stream_windowed_counts, streams.STREAM_WINDOWED_COUNTS_SQL),
     (streams.stream_topic_filter, streams.STREAM_TOPIC_FILTER_SQL),
     (streams.stream_word_count, streams.STREAM_WORD_COUNT_SQL),
     (feeds.late_rating_events, feeds.LATE_RATING_EVENTS_SQL),

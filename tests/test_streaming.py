@@ -110,3 +110,42 @@ def test_multi_sink_totals_equal_batch_counts(spark, scratch, staged):
     totals = (logs.read_log(spark, f"{out}/totals", jobs.ITEM_COUNTS)
               .groupBy("movie_id").agg(F.sum("rating_count").alias("n")))
     assert {r.movie_id: r.n for r in totals.collect()} == {"Movie1": 3, "Movie2": 2, "Movie3": 1}
+
+
+def _at(hour: int, minute: int) -> int:
+    """Epoch seconds of 2024-01-01 hour:minute UTC."""
+    return 1704067200 + hour * 3600 + minute * 60
+
+
+def _timed(eid: int, movie: str, hour: int, minute: int) -> tuple:
+    return (eid, f"{eid},{movie},3,{_at(hour, minute)}".encode())
+
+
+def test_windowed_counts_close_with_the_watermark(spark, scratch):
+    folder = os.path.join(scratch, "incoming")
+    # 10:00-11:00 gets three timed events; event 4 has no event time.
+    _stage(spark, folder, "part-0", [_timed(1, "Movie1", 10, 5), _timed(2, "Movie1", 10, 20),
+                                     _timed(3, "Movie2", 10, 40), (4, b"4,Movie1,3")])
+    # 12:30 moves the watermark (one hour delay) to 11:30 and closes 10:00-11:00.
+    _stage(spark, folder, "part-1", [_timed(5, "Movie1", 12, 30)])
+    # The next batch writes 10:00-11:00. Event 7 falls in the open 11:00-12:00
+    # window; event 2 is a redelivered copy.
+    _stage(spark, folder, "part-2", [_timed(7, "Movie1", 11, 40), _timed(2, "Movie1", 10, 20)])
+    # Event 6 arrives after its window was written and is not added to it.
+    _stage(spark, folder, "part-3", [_timed(6, "Movie2", 10, 50)])
+    out, ckpt = os.path.join(scratch, "windows"), os.path.join(scratch, "ckpt")
+
+    def closed():
+        rows = spark.read.schema(jobs.WINDOWED_COUNTS).parquet(out).select(
+            F.unix_seconds("window_start").alias("start"), F.unix_seconds("window_end").alias("end"),
+            "movie_id", "rating_count").collect()
+        assert all(r.end - r.start == 3600 for r in rows)
+        return {(r.start, r.movie_id): r.rating_count for r in rows}
+
+    _run(jobs.windowed_counts_stream(_source(spark, folder), out, ckpt, available_now=True))
+    assert closed() == {(_at(10, 0), "Movie1"): 2, (_at(10, 0), "Movie2"): 1}
+    # After a restart, 13:30 moves the watermark to 12:30 and closes 11:00-12:00;
+    # 12:00-13:00 (event 5) stays open in the restored state.
+    _stage(spark, folder, "part-4", [_timed(8, "Movie3", 13, 30)])
+    _run(jobs.windowed_counts_stream(_source(spark, folder), out, ckpt, available_now=True))
+    assert closed() == {(_at(10, 0), "Movie1"): 2, (_at(10, 0), "Movie2"): 1, (_at(11, 0), "Movie1"): 1}
