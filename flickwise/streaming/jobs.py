@@ -203,24 +203,28 @@ def windowed_counts_stream(events: DataFrame, out_dir: str, checkpoint: str, win
     A window's count is final, and written once to Parquet files under
     ``out_dir``, in the first batch that starts with the watermark (the newest
     event time of earlier batches minus ``delay``) at or past the window's
-    end; until then it lives in the checkpointed state store, so state holds
-    only the open windows. Events without an event time have no window and
-    are not counted here. An event arriving in a batch after the one that
-    wrote its window is not added to it: ``delay`` is the lateness the job
-    waits for, and ``late_rating_events`` measures what it should be. Spark's
-    file sink commits each batch to its metadata log, so readers see every
-    closed window once across restarts.
+    end; until then it lives in the checkpointed state store. Events without
+    an event time have no window and are not counted here. An event arriving
+    in a batch after the one that wrote its window is not added to it:
+    ``delay`` is the lateness the job waits for, and ``late_rating_events``
+    measures what it should be. Spark's file sink commits each batch to its
+    metadata log, so readers see every closed window once across restarts.
+
+    Redelivered copies are identical rows, so a copy falls in the same window
+    as the original. Deduplicating on (event id, window) therefore removes
+    exactly the copies, and each id is forgotten when its window closes: all
+    state, the seen ids included, is bounded by the open windows.
     """
-    timed = (accepted_distinct_events(events).filter(F.col("event_time").isNotNull())
-             .withWatermark("event_time", delay))
-    counts = (timed.groupBy(F.window("event_time", window).alias("_w"), "movie_id")
-              .agg(F.count(F.lit(1)).alias("rating_count"))
+    timed = (ev.accepted_events(ev.parse_events(events)).filter(F.col("event_time").isNotNull())
+             .withWatermark("event_time", delay)
+             .withColumn("_w", F.window("event_time", window)))
+    counts = (timed.dropDuplicates(["event_id", "_w"])
+              .groupBy("_w", "movie_id").agg(F.count(F.lit(1)).alias("rating_count"))
               .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
                       "movie_id", "rating_count"))
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_dir)
     return start(writer, checkpoint, available_now)
 
-
 # --- web log ---------------------------------------------------------------
 
 def field_counts_stream(lines: DataFrame, out_dir: str, checkpoint: str, field: str = "c12",

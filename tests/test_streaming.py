@@ -131,8 +131,9 @@ def test_windowed_counts_close_with_the_watermark(spark, scratch):
     # The next batch writes 10:00-11:00. Event 7 falls in the open 11:00-12:00
     # window; event 2 is a redelivered copy.
     _stage(spark, folder, "part-2", [_timed(7, "Movie1", 11, 40), _timed(2, "Movie1", 10, 20)])
-    # Event 6 arrives after its window was written and is not added to it.
-    _stage(spark, folder, "part-3", [_timed(6, "Movie2", 10, 50)])
+    # Event 6 arrives after its window was written and is not added to it, nor
+    # is a later copy of event 1, whose id was forgotten with its window.
+    _stage(spark, folder, "part-3", [_timed(6, "Movie2", 10, 50), _timed(1, "Movie1", 10, 5)])
     out, ckpt = os.path.join(scratch, "windows"), os.path.join(scratch, "ckpt")
 
     def closed():
@@ -149,3 +150,4 @@ def test_windowed_counts_close_with_the_watermark(spark, scratch):
     _stage(spark, folder, "part-4", [_timed(8, "Movie3", 13, 30)])
     _run(jobs.windowed_counts_stream(_source(spark, folder), out, ckpt, available_now=True))
     assert closed() == {(_at(10, 0), "Movie1"): 2, (_at(10, 0), "Movie2"): 1, (_at(11, 0), "Movie1"): 1}
+
