@@ -144,6 +144,19 @@ def average_ratings(prefs: DataFrame, min_ratings: int = 1) -> DataFrame:
             .filter(F.col("n_ratings") >= min_ratings))
 
 
+
+def rating_distribution(prefs: DataFrame) -> DataFrame:
+    """Current preferences per movie and rating value, with the value's share of the movie's raters.
+
+    Works on the preference matrix (one current rating per user and movie).
+    The count per (movie, rating) combines map-side; the share's window per
+    movie then sees at most one row per rating value (ten half stars), so a
+    movie holding a third of all ratings is still a ten-row group.
+    """
+    counts = prefs.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n_users"))
+    raters = F.sum("n_users").over(Window.partitionBy("movie_id"))
+    return counts.select("movie_id", "rating", "n_users", (F.col("n_users") / raters).alias("share"))
+
 # The logging channels ratings arrive through; any other value, or none,
 # is counted as "other".
 CHANNELS = ["web", "mobile", "tv", "import"]

@@ -134,6 +134,13 @@ def item_average_rating(spark: SparkSession, tables_dir: str, min_ratings: int =
 
 
 
+def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each movie's current ratings per half-star value and each value's share."""
+    from flickwise.operators.recommend import rating_preferences
+
+    return popularity.rating_distribution(rating_preferences(_ratings(spark, tables_dir)))
+
+
 def trending_items(spark: SparkSession, tables_dir: str, days: int = 30, n: int = 10) -> DataFrame:
     """The ``n`` movies gaining most rating rows in the latest ``days`` days, with titles.
 
@@ -282,3 +289,13 @@ SELECT t.rank, t.movie_id, t.recent_count, t.prior_count, t.growth, m.title, m.g
 FROM top t LEFT JOIN movies m ON m.movie_id = t.movie_id
 WHERE t.rank <= 10
 """
+
+RATING_DISTRIBUTION_SQL = """
+WITH prefs AS (
+  SELECT user_id, movie_id, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) AS rn
+    FROM movie_ratings WHERE rating IS NOT NULL AND rating >= 0.5 AND rating <= 5.0) t
+  WHERE rn = 1),
+c AS (SELECT movie_id, rating, count(*) AS n_users FROM prefs GROUP BY movie_id, rating)
+SELECT movie_id, rating, n_users, n_users / sum(n_users) OVER (PARTITION BY movie_id) AS share FROM c
+"""

@@ -43,6 +43,7 @@ CASES = [
     (popularity.item_average_rating, popularity.ITEM_AVERAGE_RATING_SQL),
     (popularity.user_activity_profile, popularity.USER_ACTIVITY_PROFILE_SQL),
     (popularity.trending_items, popularity.TRENDING_ITEMS_SQL),
+    (popularity.rating_distribution, popularity.RATING_DISTRIBUTION_SQL),
     (recommendations.recommendation_coverage, recommendations.RECOMMENDATION_COVERAGE_SQL),
     (recommendations.rating_preferences, recommendations.PREFERENCES_SQL),
     (recommendations.item_cooccurrence, recommendations.ITEM_COOCCURRENCE_SQL),
