@@ -62,6 +62,9 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             _LOCAL_DIRS[key] = current.rstrip("/")
         else:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach; "
+                                   "a folder on the driver's disk is not shared across the cluster")
             local = tempfile.mkdtemp(prefix="flickwise-")
             sc.setCheckpointDir(local)
             _LOCAL_DIRS[key] = local
