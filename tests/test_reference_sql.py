@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from conftest import assert_frames_match, duck_for
+from frame_checks import assert_frames_match, duck_for
 from flickwise.plans import catalog, feeds, imports, popularity, recommendations, streams
 
 CASES = [
