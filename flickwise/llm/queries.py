@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flickwise.llm import archives, pieces, secret_scan
+from flickwise.llm import archives, decontaminate, pieces, quality, secret_scan
 from flickwise.llm import token_counts as counts
 from flickwise.session import run_dir, table_path
 
@@ -81,3 +81,16 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         number("record_id").alias("page_id"), "payload_bytes",
         F.when(response, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type", number("refers_to").alias("refers_to"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, as they are or with other numbers, names and units?"""
+    return decontaminate.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is each document to be noise or abuse, and is it kept for training?"""
+    documents = read_table(spark, tables_dir, "documents")
+    model = quality.fit(documents, read_table(spark, tables_dir, "labels"))
+    return (quality.score(documents.select("doc_id", "text"), model)
+            .select("doc_id", "bad_score", (F.col("bad_score") < quality.REJECT_FROM).alias("kept")))
