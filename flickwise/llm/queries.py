@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flickwise.llm import archives, decontaminate, pieces, quality, secret_scan
+from flickwise.llm import archives, decontaminate, near_duplicates, pieces, quality, secret_scan
 from flickwise.llm import token_counts as counts
 from flickwise.session import run_dir, table_path
 
@@ -94,3 +94,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit(documents, read_table(spark, tables_dir, "labels"))
     return (quality.score(documents.select("doc_id", "text"), model)
             .select("doc_id", "bad_score", (F.col("bad_score") < quality.REJECT_FROM).alias("kept")))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies of each other, by word pairs, and which one of each group is kept?"""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), words=2)
