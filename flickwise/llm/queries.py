@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flickwise.llm import archives, decontaminate, near_duplicates, pieces, quality, secret_scan
+from flickwise.llm import archives, context_tree, decontaminate, near_duplicates, pieces, quality, secret_scan
 from flickwise.llm import token_counts as counts
 from flickwise.session import run_dir, table_path
 
@@ -99,3 +99,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other, by word pairs, and which one of each group is kept?"""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), words=2)
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is each document under models trained on six sevenths of the corpus?"""
+    part = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(7))
+    documents = read_table(spark, tables_dir, "documents").withColumn("held_out", part == 2)
+    return context_tree.score_texts(documents, "held_out")
