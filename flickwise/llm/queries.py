@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flickwise.llm import archives, context_tree, decontaminate, near_duplicates, pieces, quality, secret_scan
+from flickwise.llm import archives, context_tree, decontaminate, near_duplicates, neighbours, pieces, quality, secret_scan
 from flickwise.llm import token_counts as counts
 from flickwise.session import run_dir, table_path
 
@@ -106,3 +106,9 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     part = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(7))
     documents = read_table(spark, tables_dir, "documents").withColumn("held_out", part == 2)
     return context_tree.score_texts(documents, "held_out")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.pmod("vec_id", F.lit(100)) == 0), k=10)
