@@ -240,3 +240,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, key
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(key))
     return (signed.join(named, "node", "left")
             .select(key, "n_shingles", component.alias("component_id"), (F.col(key) == component).alias("kept")))
+
+
+def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id",
+                         text: str = "text") -> DataFrame:
+    """One document of each group, with all its columns; rows without a key stay as they are."""
+    folder = run_dir(documents.sparkSession, "distinct-documents")
+    groups = stored(near_duplicates(documents, words, percent, key, text).where(F.col(key).isNotNull()), folder, "groups")
+    keys = groups.groupBy(key).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+    dropped = stored(keys.where("not kept or n > 1").select(key, "kept"), folder, "dropped")
+    # Rows that share the key of a kept document: the first of them stands for all.
+    repeated = documents.join(few(dropped.where("kept").select(key)), key, "left_semi").dropDuplicates([key])
+    once = documents.join(few(dropped.select(key)), key, "left_anti")
+    return once.select(*documents.columns).unionByName(repeated.select(*documents.columns))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flickwise.llm import archives, context_tree, decontaminate, near_duplicates, neighbours, pieces, quality, secret_scan
+from flickwise.llm import repeated_passages as passages
 from flickwise.llm import token_counts as counts
 from flickwise.session import run_dir, table_path
 
@@ -112,3 +113,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, among all others."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.pmod("vec_id", F.lit(100)) == 0), k=10)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur elsewhere, and what is left of it?"""
+    documents = read_table(spark, tables_dir, "documents")
+    sized = documents.select("doc_id", "text", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda sum_, s: sum_ + s["end"] - s["start"])
+    return passages.remove_repeats(sized, length=400).select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
