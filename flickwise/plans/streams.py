@@ -113,17 +113,13 @@ def stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/archive").select("event_id", "received_at", "body")
 
 
-def stream_windowed_counts(spark: SparkSession, tables_dir: str, window: str = "1 hour",
-                           delay: str = "1 hour") -> DataFrame:
-    """Distinct accepted events per movie and closed hour of event time.
-
-    Windows still open when the input runs out (within ``delay`` of the newest
-    event time) are kept in the job's state and appear on a later run.
-    """
+def stream_windowed_counts(spark: SparkSession, tables_dir: str, window: str = "1 hour") -> DataFrame:
+    """Distinct accepted events per movie and hour of event time, late events included."""
     base = run_dir(spark, "stream_windowed_counts")
     _run(jobs.windowed_counts_stream(_events(spark, tables_dir), f"{base}/windows", f"{base}/checkpoint",
-                                     window=window, delay=delay, available_now=True))
-    return spark.read.schema(jobs.WINDOWED_COUNTS).parquet(f"{base}/windows")
+                                     window=window, available_now=True))
+    return jobs.windowed_counts(spark, f"{base}/windows")
+
 
 def stream_multi_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live counting and the archive side by side; return the all-time totals.
@@ -212,7 +208,6 @@ t AS (SELECT movie_id, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start
       FROM e WHERE event_time IS NOT NULL)
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, movie_id, count(*) AS rating_count
 FROM t
-WHERE window_start + INTERVAL 1 HOUR <= (SELECT max(event_time) FROM e) - INTERVAL 1 HOUR
 GROUP BY window_start, movie_id
 """
 

@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from flickwise.functions.text import decimal_or_null, integer_or_null, trim_ws, utf8_text
 
 
+# Epoch seconds of the years 1 to 9999; other numbers are no times (milliseconds, say).
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
 def parse_events(events: DataFrame) -> DataFrame:
     """Add parsed fields and a rejection ``reason`` (null for accepted events).
 
     Accepted: valid UTF-8, at least two fields, and a non-empty second field
     (the movie id). ``rating`` is null when absent or not numeric;
-    ``event_time`` is null when absent or not an integer.
+    ``event_time`` is null when absent, not an integer, or outside the years 1
+    to 9999.
     """
     text = utf8_text(F.col("body"))
     fields = F.transform(F.split(text, ",", -1), lambda f: trim_ws(f))
@@ -33,7 +38,7 @@ def parse_events(events: DataFrame) -> DataFrame:
         *events.columns,
         F.get(F.col("_f"), 0).alias("user_id"), movie.alias("movie_id"),
         decimal_or_null(F.get(F.col("_f"), 2)).alias("rating"),
-        F.when(epoch.isNotNull(), F.timestamp_seconds(epoch)).alias("event_time"),
+        F.when(epoch.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(epoch)).alias("event_time"),
         reason.alias("reason"))
 
 

@@ -77,14 +77,15 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 WEBLOG_FIELDS = 13
 
-# One field of a tab-separated line: a double-quoted run (which may hold tabs
-# and doubled quotes) or plain text up to the next tab.
-_FIELD_PATTERN = r'(?:^|\t)("(?:[^"]|"")*"|[^\t]*)'
+# One field of a tab-separated line with a tab put before it: a double-quoted run
+# (which may hold tabs and doubled quotes) or plain text up to the next tab. The
+# repeats never give back what they took, so long fields need no deep stack.
+_FIELD_PATTERN = r'\t("[^"]*+(?:""[^"]*+)*+"|[^\t]*+)'
 
 
 def split_tab_fields(line):
     """Fields of a tab-separated line with double-quote quoting, quotes removed."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(_FIELD_PATTERN), 1)
 
     def unquote(f):
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)

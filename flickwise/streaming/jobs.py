@@ -197,33 +197,33 @@ WINDOWED_COUNTS = T.StructType([T.StructField("window_start", T.TimestampType())
 
 
 def windowed_counts_stream(events: DataFrame, out_dir: str, checkpoint: str, window: str = "1 hour",
-                           delay: str = "1 hour", available_now: bool = False) -> StreamingQuery:
-    """Distinct accepted events per movie and tumbling window of their own event time.
-
-    A window's count is final, and written once to Parquet files under
-    ``out_dir``, in the first batch that starts with the watermark (the newest
-    event time of earlier batches minus ``delay``) at or past the window's
-    end; until then it lives in the checkpointed state store. Events without
-    an event time have no window and are not counted here. An event arriving
-    in a batch after the one that wrote its window is not added to it:
-    ``delay`` is the lateness the job waits for, and ``late_rating_events``
-    measures what it should be. Spark's file sink commits each batch to its
-    metadata log, so readers see every closed window once across restarts.
-
-    Redelivered copies are identical rows, so a copy falls in the same window
-    as the original. Deduplicating on (event id, window) therefore removes
-    exactly the copies, and each id is forgotten when its window closes: all
-    state, the seen ids included, is bounded by the open windows.
+                           available_now: bool = False, horizon: str | None = None) -> StreamingQuery:
+    """Distinct accepted events per movie and tumbling window of their own event time, logged by batch.
+
+    Events can be days late, so no window is ever closed: each batch logs what it
+    adds to any window, and ``windowed_counts`` sums these parts. How the input is
+    cut into batches changes nothing, nor does an event with a time far ahead.
+    Events without an event time have no window and are not counted here.
     """
-    timed = (ev.accepted_events(ev.parse_events(events)).filter(F.col("event_time").isNotNull())
-             .withWatermark("event_time", delay)
-             .withColumn("_w", F.window("event_time", window)))
-    counts = (timed.dropDuplicates(["event_id", "_w"])
-              .groupBy("_w", "movie_id").agg(F.count(F.lit(1)).alias("rating_count"))
-              .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-                      "movie_id", "rating_count"))
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-    return start(writer, checkpoint, available_now)
+    logs.create_log(events.sparkSession, out_dir, WINDOWED_COUNTS)
+
+    def count(batch: DataFrame) -> DataFrame:
+        return (batch.filter(F.col("event_time").isNotNull())
+                .groupBy(F.window("event_time", window).alias("_w"), "movie_id")
+                .agg(F.count(F.lit(1)).alias("rating_count"))
+                .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                        "movie_id", "rating_count"))
+
+    return start(accepted_distinct_events(events, horizon).writeStream.foreachBatch(logs.log_writer(out_dir, count)),
+                 checkpoint, available_now)
+
+
+def windowed_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Counts per window and movie over all batches logged so far."""
+    return (logs.read_log(spark, out_dir, WINDOWED_COUNTS)
+            .groupBy("window_start", "window_end", "movie_id")
+            .agg(F.sum("rating_count").cast("bigint").alias("rating_count")))
+
 
 # --- web log ---------------------------------------------------------------
 

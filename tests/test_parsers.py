@@ -122,3 +122,16 @@ def test_event_bodies(spark):
     assert reasons[7] == "invalid_utf8"
     assert set(reasons) == {3, 4, 5, 6, 7}
     assert reasons[3] == "too_few_fields" and reasons[6] == "empty_movie_id"
+
+
+def test_weblog_keeps_empty_fields_and_long_quoted_ones(spark):
+    quoted = "a\tb" * 40_000
+    values = [[""] + [str(i) for i in range(1, 13)], ["0", "", f'"{quoted}"'] + [str(i) for i in range(3, 12)] + [""]]
+    rows = [("f", i, "\t".join(v)) for i, v in enumerate(values)]
+    parsed, rejects = lines_src.parse_weblog(spark.createDataFrame(rows, WEBLOG_LINES))
+    got = {r.line_no: [r[f"c{i}"] for i in range(13)] for r in parsed.collect()}
+    values[1][2] = quoted
+    assert got == {0: values[0], 1: values[1]}
+    assert rejects.count() == 0
+    counts = lines_src.weblog_event_counts(parsed).collect()
+    assert {r.key: r.line_count for r in counts} == {"12": 1, "": 1}

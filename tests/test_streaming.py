@@ -121,33 +121,32 @@ def _timed(eid: int, movie: str, hour: int, minute: int) -> tuple:
     return (eid, f"{eid},{movie},3,{_at(hour, minute)}".encode())
 
 
-def test_windowed_counts_close_with_the_watermark(spark, scratch):
-    folder = os.path.join(scratch, "incoming")
-    # 10:00-11:00 gets three timed events; event 4 has no event time.
-    _stage(spark, folder, "part-0", [_timed(1, "Movie1", 10, 5), _timed(2, "Movie1", 10, 20),
-                                     _timed(3, "Movie2", 10, 40), (4, b"4,Movie1,3")])
-    # 12:30 moves the watermark (one hour delay) to 11:30 and closes 10:00-11:00.
-    _stage(spark, folder, "part-1", [_timed(5, "Movie1", 12, 30)])
-    # The next batch writes 10:00-11:00. Event 7 falls in the open 11:00-12:00
-    # window; event 2 is a redelivered copy.
-    _stage(spark, folder, "part-2", [_timed(7, "Movie1", 11, 40), _timed(2, "Movie1", 10, 20)])
-    # Event 6 arrives after its window was written and is not added to it, nor
-    # is a later copy of event 1, whose id was forgotten with its window.
-    _stage(spark, folder, "part-3", [_timed(6, "Movie2", 10, 50), _timed(1, "Movie1", 10, 5)])
-    out, ckpt = os.path.join(scratch, "windows"), os.path.join(scratch, "ckpt")
-
-    def closed():
-        rows = spark.read.schema(jobs.WINDOWED_COUNTS).parquet(out).select(
-            F.unix_seconds("window_start").alias("start"), F.unix_seconds("window_end").alias("end"),
-            "movie_id", "rating_count").collect()
-        assert all(r.end - r.start == 3600 for r in rows)
-        return {(r.start, r.movie_id): r.rating_count for r in rows}
-
-    _run(jobs.windowed_counts_stream(_source(spark, folder), out, ckpt, available_now=True))
-    assert closed() == {(_at(10, 0), "Movie1"): 2, (_at(10, 0), "Movie2"): 1}
-    # After a restart, 13:30 moves the watermark to 12:30 and closes 11:00-12:00;
-    # 12:00-13:00 (event 5) stays open in the restored state.
-    _stage(spark, folder, "part-4", [_timed(8, "Movie3", 13, 30)])
-    _run(jobs.windowed_counts_stream(_source(spark, folder), out, ckpt, available_now=True))
-    assert closed() == {(_at(10, 0), "Movie1"): 2, (_at(10, 0), "Movie2"): 1, (_at(11, 0), "Movie1"): 1}
+def test_windowed_counts_take_every_event_however_the_input_is_cut(spark, scratch):
+    # Event 4 has no time, 2 is delivered twice, 6 is late, and 9 is dated far ahead (year 2096).
+    ahead = (9, f"9,Movie1,3,{_at(10, 5) + 72 * 365 * 86400}".encode())
+    parts = [[_timed(1, "Movie1", 10, 5), _timed(2, "Movie1", 10, 20), (4, b"4,Movie1,3"), ahead],
+             [_timed(5, "Movie1", 12, 30), _timed(2, "Movie1", 10, 20)],
+             [_timed(6, "Movie2", 10, 50), _timed(7, "Movie1", 11, 40)]]
+    found = []
+    for name, files in {"many": parts, "one": [sum(parts, [])]}.items():
+        folder = os.path.join(scratch, name)
+        out, ckpt = os.path.join(scratch, f"{name}-windows"), os.path.join(scratch, f"{name}-ckpt")
+        for i, events in enumerate(files):
+            _stage(spark, folder, f"part-{i}", events)
+            _run(jobs.windowed_counts_stream(_source(spark, folder), out, ckpt, available_now=True))
+        rows = jobs.windowed_counts(spark, out).select(F.unix_seconds("window_start").alias("start"),
+                                                       "movie_id", "rating_count").collect()
+        found.append({(r.start, r.movie_id): r.rating_count for r in rows if r.start < _at(23, 0)})
+        assert len(rows) == len(found[-1]) + 1
+    assert found[0] == found[1] == {(_at(10, 0), "Movie1"): 2, (_at(10, 0), "Movie2"): 1,
+                                    (_at(11, 0), "Movie1"): 1, (_at(12, 0), "Movie1"): 1}
+
+
+def test_a_time_too_large_for_a_timestamp_does_not_stop_the_stream(spark, scratch):
+    folder, out = os.path.join(scratch, "incoming"), os.path.join(scratch, "parsed")
+    _stage(spark, folder, "part-0", [(1, b"1,Movie1,3,1717236000000000"), _timed(2, "Movie1", 10, 5)])
+    _run(jobs.parse_events_stream(_source(spark, folder), out, os.path.join(scratch, "ckpt"), available_now=True))
+    rows = logs.read_log(spark, f"{out}/events", jobs.ACCEPTED_EVENTS).collect()
+    assert {r.event_id: r.event_time is None for r in rows} == {1: True, 2: False}
+
 
