@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flickwise.operators import catalog, recommend
-from flickwise.session import run_dir
+from flickwise.session import materialize, run_dir
 from flickwise.sinks import serving
 from flickwise.sources.tables import MOVIES, read_table
 
@@ -87,10 +87,10 @@ def serving_tables_publish(spark: SparkSession, tables_dir: str, root: str | Non
     serving.ensure_table(spark, f"{root}/refreshes", REFRESHES_SCHEMA)
 
     movies = read_table(spark, tables_dir, "movies")
-    prefs = recommend.rating_preferences(read_table(spark, tables_dir, "movie_ratings")).checkpoint(eager=True)
-    scored = recommend.scored_pairs(recommend.cap_latest(prefs)).checkpoint(eager=True)
+    prefs = materialize(recommend.rating_preferences(read_table(spark, tables_dir, "movie_ratings")))
+    scored = materialize(recommend.scored_pairs(recommend.cap_latest(prefs)))
     top5 = recommend.as_similarity(recommend.top_neighbours(scored, recommend.DEFAULT_TOP_NEIGHBOURS))
-    neighbours = recommend.top_neighbours(scored, recommend.DEFAULT_SCORING_NEIGHBOURS).checkpoint(eager=True)
+    neighbours = materialize(recommend.top_neighbours(scored, recommend.DEFAULT_SCORING_NEIGHBOURS))
     recs = recommend.top_recommendations(recommend.candidate_scores(prefs, neighbours))
 
     version = serving.new_version()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flickwise.functions.formats import counts_line
 from flickwise.operators import counters, enrich, recommend
-from flickwise.session import run_dir
+from flickwise.session import materialize, run_dir
 from flickwise.sinks import serving, text
 from flickwise.sources import exports, row_documents
 from flickwise.sources import text as lines_src
@@ -88,7 +88,7 @@ def weblog_field_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
     out_dir = out_dir or run_dir(spark, "weblog_field_counts")
     parsed, rejects = lines_src.parse_weblog(read_table(spark, tables_dir, "weblog_lines"))
     rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
-    counts = lines_src.weblog_event_counts(parsed).checkpoint(eager=True)
+    counts = materialize(lines_src.weblog_event_counts(parsed))
     text.write_lines(counts.select(counts_line(F.col("key"), F.col("line_count")).alias("line")),
                      f"{out_dir}/counts")
     return counts
@@ -152,7 +152,7 @@ def similarity_import(spark: SparkSession, tables_dir: str, table_path: str | No
     table_path = table_path or f"{base}/similar_items"
     pairs, rejects = exports.parse_item_pairs(_export_lines(spark, tables_dir))
     rejects.write.mode("errorifexists").parquet(f"{base}/rejects")
-    ranked = exports.rank_pairs(pairs, symmetric=symmetric).checkpoint(eager=True)
+    ranked = materialize(exports.rank_pairs(pairs, symmetric=symmetric))
     packed = recommend.pack_ranked_chunks(ranked, "movie_id", "neighbours", "similar_movie_id", "similarity")
     serving.publish(packed, table_path)
     return ranked.select("movie_id", "similar_movie_id", "similarity", "rank")

@@ -19,22 +19,14 @@ from flickwise.sources.exports import requested_user_ids
 from flickwise.sources.tables import read_table
 
 
-def _prefs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The preference matrix, materialized once in the shared checkpoint folder.
-
-    Every recommender stage reads it several times (pairs, margins, user
-    total, scoring); materializing it cuts the lineage back to the raw scan.
-    """
-    return materialize(recommend.rating_preferences(read_table(spark, tables_dir, "movie_ratings")))
+def rating_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One valid, current rating per user and movie."""
+    return recommend.rating_preferences(read_table(spark, tables_dir, "movie_ratings"))
 
 
 def _capped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize(recommend.cap_latest(_prefs(spark, tables_dir)))
-
-
-def rating_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One valid, current rating per user and movie."""
-    return _prefs(spark, tables_dir)
+    """The capped preferences, written once: pairs, margins and the user total all read them."""
+    return materialize(recommend.cap_latest(rating_preferences(spark, tables_dir)))
 
 
 def item_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,11 +69,16 @@ def scoring_neighbours(spark: SparkSession, tables_dir: str,
 
 def candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted rating of every unseen movie with at least two contributors."""
-    prefs = _prefs(spark, tables_dir)
+    return _scores(materialize(rating_preferences(spark, tables_dir)))
+
+
+def _scores(prefs: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """Candidate scores of all users, or of those in ``users`` alone; neighbours come from everyone's ratings."""
     capped = materialize(recommend.cap_latest(prefs))
     neighbours = materialize(recommend.top_neighbours(recommend.scored_pairs(capped),
                                                       recommend.DEFAULT_SCORING_NEIGHBOURS))
-    return recommend.candidate_scores(prefs, neighbours)
+    asked = prefs if users is None else materialize(prefs.join(users.distinct(), "user_id", "left_semi"))
+    return recommend.candidate_scores(asked, neighbours)
 
 
 def user_recommendations(spark: SparkSession, tables_dir: str,
@@ -92,8 +89,8 @@ def user_recommendations(spark: SparkSession, tables_dir: str,
 
 def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of the catalog recommended to anyone and of users who got a recommendation."""
-    prefs = _prefs(spark, tables_dir)
-    recs = user_recommendations(spark, tables_dir)
+    prefs = materialize(rating_preferences(spark, tables_dir))
+    recs = recommend.top_recommendations(_scores(prefs), recommend.DEFAULT_RECOMMENDATIONS)
     return recommend.recommendation_coverage(recs, prefs, read_table(spark, tables_dir, "movies"))
 
 
@@ -113,7 +110,8 @@ def user_recommendations_enriched(spark: SparkSession, tables_dir: str) -> DataF
 def key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommendation rows of the users named in exported recommendation lists."""
     keys = requested_user_ids(read_table(spark, tables_dir, "export_lines"))
-    return serving.lookup(user_recommendations(spark, tables_dir), keys, ["user_id"])
+    scores = _scores(materialize(rating_preferences(spark, tables_dir)), keys.select("user_id"))
+    return recommend.top_recommendations(scores, recommend.DEFAULT_RECOMMENDATIONS)
 
 
 def recommendations_export(spark: SparkSession, tables_dir: str, export_path: str | None = None) -> DataFrame:
@@ -166,7 +164,7 @@ def user_recommendations_job(spark: SparkSession, tables_dir: str, table_path: s
     before scoring. Returns the published version.
     """
     table_path = table_path or f"{run_dir(spark, 'user_recommendations')}/table"
-    prefs = _prefs(spark, tables_dir)
+    prefs = materialize(rating_preferences(spark, tables_dir))
     capped = materialize(recommend.cap_latest(prefs))
     neighbours = materialize(recommend.top_neighbours(recommend.scored_pairs(capped),
                                                       recommend.DEFAULT_SCORING_NEIGHBOURS))
@@ -338,7 +336,7 @@ FROM ({USER_RECOMMENDATIONS_SQL}) r GROUP BY user_id
 def matrix_factorization_recommendations(spark: SparkSession, tables_dir: str, n: int = 6) -> DataFrame:
     """Top-``n`` movies per user from an ALS latent-factor model of the preferences."""
     from flickwise.operators import factorization
-    prefs = _prefs(spark, tables_dir)
+    prefs = materialize(rating_preferences(spark, tables_dir))
     model = factorization.train_als(prefs)
     return factorization.factor_recommendations(model, prefs, n)
 

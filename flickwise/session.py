@@ -76,13 +76,15 @@ _LOCAL_DIRS: dict[str, str] = {}
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as Parquet in the shared folder and read it back.
 
     Used for intermediate results that later stages read several times; a
-    lost executor then recomputes from the checkpoint, not from the raw scan.
+    lost executor then starts again from the files, not from the raw scan, and
+    each reader takes only the columns it needs.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
