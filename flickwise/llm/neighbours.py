@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flickwise.llm.tables import stored
@@ -90,18 +90,23 @@ def leaves(points: np.ndarray) -> list[np.ndarray]:
     return done
 
 
-def common_length(vectors: DataFrame, vector: str) -> int:
-    """The length most vectors have; 0 if there are none."""
-    size = (vectors.where(F.size(vector) > 0).groupBy(F.size(vector).alias("size")).count()
+def common_length(vectors: DataFrame, key: str, vector: str) -> int:
+    """The length most usable vectors have; 0 if there are none."""
+    size = (vectors.where(finite(F.col(vector)) & F.col(key).isNotNull()).groupBy(F.size(vector).alias("size")).count()
             .orderBy(F.desc("count"), F.desc("size")).first())
     return size["size"] if size else 0
 
 
+def finite(value: Column) -> Column:
+    """Whether a vector has only finite components, and not only zeros."""
+    return (F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+            & F.exists(value, lambda x: x != 0))
+
+
 def usable(vectors: DataFrame, key: str, vector: str, size: int) -> DataFrame:
     """``(id, v)`` of vectors that have ``size`` finite components, not all zero."""
-    finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
-            .where(F.col("id").isNotNull() & (F.size("v") == size) & finite & F.exists("v", lambda x: x != 0)))
+            .where(F.col("id").isNotNull() & (F.size("v") == size) & finite(F.col("v"))))
 
 
 def search_block(queries: np.ndarray, ids: np.ndarray, reach: np.ndarray, vectors: np.ndarray, points: np.ndarray,
@@ -161,7 +166,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vector: str = "
     given more than once counts with the nearest of its vectors.
     """
     folder = run_dir(vectors.sparkSession, "neighbours")
-    size = common_length(vectors, vector)
+    size = common_length(vectors, key, vector)
+    if not size:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     fit = usable(vectors, key, vector, size)
     n = fit.count()
     sample = fit.where(F.pmod(F.xxhash64("id"), F.lit(max(1, n // SAMPLE_ROWS))) == 0).limit(2 * SAMPLE_ROWS)

@@ -101,10 +101,11 @@ def rate_labellers(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
     """Expectation-maximisation over distinct vote patterns and how many documents have each.
 
     Returns the posterior of "bad" for each pattern, and for each labeller the
-    rates at which it fires on bad and on good documents. It starts from the
-    belief that a document for which any labeller fires is bad.
+    rates at which it fires on bad and on good documents. Documents that no
+    labeller objects to are good; of the others it first believes that they are bad.
     """
-    bad = np.where(votes.any(axis=1), 0.9, 0.01)
+    objected = votes.any(axis=1)
+    bad = np.where(objected, 0.9, 0.0)
     rates = np.zeros((2, votes.shape[1]))
     for _ in range(rounds):
         mass = np.stack([bad * counts, (1 - bad) * counts])
@@ -112,7 +113,7 @@ def rate_labellers(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
         rates[1] = np.minimum(rates[1], MAX_FALSE_RATE)
         prior = (mass.sum(axis=1) + 1) / (counts.sum() + 2)
         odds = np.log(prior)[:, None] + np.log(rates) @ votes.T + np.log1p(-rates) @ (1 - votes.T)
-        new = 1 / (1 + np.exp(np.clip(odds[1] - odds[0], -700, 700)))
+        new = objected / (1 + np.exp(np.clip(odds[1] - odds[0], -700, 700)))
         if np.abs(new - bad).max() < 1e-9:
             break
         bad = new
