@@ -39,7 +39,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as piece ids, and whether these decode to the text again."""
     vocabulary = pieces.load(model_bytes())
-    decoded = pieces.decode(pieces.encode(docs, vocabulary), vocabulary, into="_decoded")
+    decoded = pieces.encode(docs, vocabulary, decoded="_decoded")
     text = F.translate(F.coalesce("text", F.lit("")), pieces.MARKER, " ")
     return decoded.withColumn("restored", F.col("_decoded") == text).drop("_decoded", "text")
 

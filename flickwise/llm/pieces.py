@@ -11,8 +11,10 @@ Characters that no piece covers are written as byte pieces.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from pyspark.sql import DataFrame
 from flickwise.llm.batches import by_size
 
 MARKER = "▁"
+# Bytes of text, or piece ids, that a task works on at a time.
+SLICE = 2 << 20
 PART = re.compile(f"{MARKER}+[^{MARKER}]*")
 
 
@@ -181,11 +185,11 @@ def _equal_lengths(text: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.nda
 
 def encode_texts(texts: list[str | None], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts one after another, and where each text's ids start (with the total at the end)."""
-    codes: dict[str, int] = {}
+    codes: defaultdict[str, int] = defaultdict(count().__next__)
     runs, counts = [], []
     for text in texts:
         parts = PART.findall(MARKER + text.replace(" ", MARKER)) if text else []
-        runs.append(np.fromiter([codes.setdefault(p, len(codes)) for p in parts], np.int64, len(parts)))
+        runs.append(np.fromiter(map(codes.__getitem__, parts), np.int64, len(parts)))
         counts.append(len(parts))
     ids, sizes = viterbi([p.encode() for p in codes], pieces)
     begins = np.cumsum(sizes) - sizes
@@ -197,38 +201,49 @@ def encode_texts(texts: list[str | None], pieces: Pieces) -> tuple[np.ndarray, n
     return flat, bounds
 
 
-def decode_ids(ids: list[int], pieces: Pieces) -> str:
-    """Text of piece ids: markers become spaces, and the one before the text goes."""
-    text = b"".join([pieces.surface[i] for i in ids]).decode("utf-8", "replace").replace(MARKER, " ")
-    return text.removeprefix(" ")
+def decode_lists(lists: pa.ListArray, pieces: Pieces) -> list[str | None]:
+    """Texts of lists of piece ids: markers become spaces, and the one before the text goes."""
+    starts = lists.offsets.to_numpy()
+    ids = lists.values.slice(starts[0], starts[-1] - starts[0])
+    surface = pa.array(pieces.surface, pa.large_binary()).take(ids)
+    # The pieces lie one after another in one buffer; a text is the range between two of its offsets.
+    _, offsets, data = surface.buffers()
+    ends = np.frombuffer(offsets, np.int64)[surface.offset:][starts - starts[0]].tolist()
+    data = memoryview(data or b"")
+    return [str(data[a:b], "utf-8", "replace").replace(MARKER, " ").removeprefix(" ") if valid else None
+            for a, b, valid in zip(ends, ends[1:], lists.is_valid().to_pylist())]
 
 
-def _with_column(documents: DataFrame, name: str, kind: str, source: str, make) -> DataFrame:
-    """Add (or replace) a column that ``make`` computes from slices of the table."""
-    rest = documents.drop(name)
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields)
+def _with_columns(documents: DataFrame, added: dict[str, str], source: str, make) -> DataFrame:
+    """Add (or replace) the columns, given with their types, that ``make`` computes from slices of the table."""
+    rest = documents.drop(*added)
+    types = [f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields]
+    types += [f"`{name}` {kind}" for name, kind in added.items()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, source):
-            yield pa.RecordBatch.from_arrays([*batch.columns, make(batch.column(source))], [*batch.schema.names, name])
+        for batch in by_size(batches, source, SLICE):
+            yield pa.RecordBatch.from_arrays([*batch.columns, *make(batch.column(source))], [*batch.schema.names, *added])
 
-    return rest.mapInArrow(run, f"{types}, `{name}` {kind}")
+    return rest.mapInArrow(run, ", ".join(types))
 
 
-def encode(documents: DataFrame, pieces: Pieces, text: str = "text", into: str = "piece_ids") -> DataFrame:
-    """Add the piece ids of every whole text. Null and empty texts have none."""
+def encode(documents: DataFrame, pieces: Pieces, text: str = "text", into: str = "piece_ids",
+           decoded: str | None = None) -> DataFrame:
+    """Add the piece ids of every whole text. Null and empty texts have none.
 
-    def ids(column: pa.Array) -> pa.Array:
+    With ``decoded``, a column of that name holds what the ids decode to, made in
+    the same tasks, which saves passing texts and ids to Python once more.
+    """
+
+    def ids(column: pa.Array) -> list[pa.Array]:
         flat, bounds = encode_texts(column.to_pylist(), pieces)
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat, pa.int32()))
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat, pa.int32()))
+        return [lists, pa.array(decode_lists(lists, pieces), pa.string())] if decoded else [lists]
 
-    return _with_column(documents, into, "array<int>", text, ids)
+    return _with_columns(documents, {into: "array<int>"} | ({decoded: "string"} if decoded else {}), text, ids)
 
 
 def decode(encoded: DataFrame, pieces: Pieces, ids: str = "piece_ids", into: str = "decoded") -> DataFrame:
     """Add the text of the piece ids. Null ids give null."""
-
-    def texts(column: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else decode_ids(x, pieces) for x in column.to_pylist()], pa.string())
-
-    return _with_column(encoded, into, "string", ids, texts)
+    return _with_columns(encoded, {into: "string"}, ids,
+                         lambda column: [pa.array(decode_lists(column, pieces), pa.string())])

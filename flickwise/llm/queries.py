@@ -47,7 +47,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     vocabulary = pieces.load(model_bytes())
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    decoded = pieces.decode(pieces.encode(documents, vocabulary), vocabulary)
+    decoded = pieces.encode(documents, vocabulary, decoded="decoded")
     text = F.translate(F.coalesce("text", F.lit("")), pieces.MARKER, " ")
     return decoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"),
                           (F.col("decoded") == text).alias("restored"), "piece_ids")
