@@ -161,10 +161,11 @@ def as_similarity(neighbours: DataFrame) -> DataFrame:
                              (F.col("weight") / F.lit(float(SCALE))).alias("similarity"))
 
 
-# Neighbour lists are broadcast only while their estimated size stays under
-# this many bytes (24 bytes of data per row plus hash-table overhead).
+# Neighbour lists are broadcast only while their size stays under this many
+# bytes: a neighbour takes 16 (its id and weight), so 100 neighbours for each of
+# 160,000 movies still fit.
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-NEIGHBOUR_ROW_BYTES = 48
+NEIGHBOUR_BYTES = 16
 
 
 def candidate_scores(prefs: DataFrame, neighbours: DataFrame,
@@ -177,42 +178,34 @@ def candidate_scores(prefs: DataFrame, neighbours: DataFrame,
     least ``min_support`` contributors. Integer weights times half-star
     ratings sum exactly, so the result does not depend on summation order.
 
-    The user's own preferences are unioned into the same aggregation as
-    markers, so removing already-rated movies costs no extra join.
+    Preferences are read once and joined to one packed list per movie. Each then
+    gives its neighbours' contributions and a marker, without a weight, for the
+    rated movie itself, so removing already-rated movies costs no extra join.
 
-    Two plans, chosen by the measured size of the neighbour lists (at most
-    ``k`` rows per movie, so bounded by the catalog, not by the ratings):
+    The lists are bounded by the catalog, not by the ratings. Broadcast, they
+    leave one shuffle of the preferences, by user: the join, the aggregation and
+    the per-user ranking that follows all run inside it. A catalog too large
+    for that is joined by movie, and contributions are combined before their shuffle.
 
-    * small enough to broadcast: preferences are hash-partitioned by user
-      once; the broadcast join, the aggregation on (user, movie) and the
-      per-user ranking that follows all run inside that partitioning with no
-      further shuffle. One user's work is bounded by catalog size times ``k``
-      because preferences hold one row per (user, movie);
-    * otherwise: preferences are shuffled by movie straight into the join
-      with the neighbour lists (that exchange is the join's own, so adaptive
-      execution can split a blockbuster's skewed partition), and the
-      contributions are combined map-side before one shuffle on (user, movie).
-
-    ``neighbours`` should be materialized (it is counted to pick the plan).
+    ``neighbours`` should be materialized (its rows are counted first).
     """
-    nb = neighbours.select(F.col("movie_id").alias("_i"), F.col("similar_movie_id").alias("movie_id"), "weight")
-    small = neighbours.count() * NEIGHBOUR_ROW_BYTES <= max_broadcast_bytes
-    base = prefs.select("user_id", "movie_id", "rating")
-    if small:
+    packed = F.collect_list(F.struct("similar_movie_id", "weight")).alias("_list")
+    lists = (neighbours.groupBy(F.col("movie_id").alias("_i")).agg(packed)
+             .select("_i", F.col("_list.similar_movie_id").alias("_ids"), F.col("_list.weight").alias("_weights")))
+    base = prefs.select("user_id", F.col("movie_id").alias("_i"), "rating")
+    if neighbours.count() * NEIGHBOUR_BYTES <= max_broadcast_bytes:
         base = spread(base, "user_id")
-        nb = F.broadcast(nb)
-    contributions = (base.select("user_id", F.col("movie_id").alias("_i"), "rating").join(nb, "_i")
-                     .select("user_id", "movie_id",
-                             (F.col("weight") * F.col("rating")).alias("_wr"),
-                             F.col("weight").alias("_w"), F.lit(0).alias("_rated")))
-    rated = base.select("user_id", "movie_id", F.lit(None).cast("double").alias("_wr"),
-                        F.lit(None).cast("bigint").alias("_w"), F.lit(1).alias("_rated"))
-    agg = (contributions.unionByName(rated).groupBy("user_id", "movie_id")
-           .agg(F.sum("_wr").alias("_swr"), F.sum("_w").alias("_sw"),
-                F.count("_w").alias("support"), F.max("_rated").alias("_seen")))
-    return (agg.filter((F.col("_seen") == 0) & (F.col("support") >= min_support))
-            .select("user_id", "movie_id", (F.col("_swr") / F.col("_sw")).alias("score"),
-                    F.col("support").cast("bigint").alias("support")))
+        lists = F.broadcast(lists)
+    ids = F.concat(F.array("_i"), F.coalesce("_ids", F.array().cast("array<bigint>")))
+    weights = F.concat(F.array(F.lit(None).cast("bigint")), F.coalesce("_weights", F.array().cast("array<bigint>")))
+    parts = (base.join(lists, "_i", "left")
+             .select("user_id", "rating", F.explode(F.arrays_zip(ids.alias("movie_id"), weights.alias("w"))).alias("_p"))
+             .select("user_id", F.col("_p.movie_id").alias("movie_id"), F.col("_p.w").alias("_w"), "rating"))
+    agg = (parts.groupBy("user_id", "movie_id")
+           .agg(F.sum(F.col("_w") * F.col("rating")).alias("_swr"), F.sum("_w").alias("_sw"),
+                F.count("_w").alias("support"), F.count(F.lit(1)).alias("_parts")))
+    return (agg.filter((F.col("_parts") == F.col("support")) & (F.col("support") >= min_support))
+            .select("user_id", "movie_id", (F.col("_swr") / F.col("_sw")).alias("score"), "support"))
 
 
 def top_recommendations(candidates: DataFrame, n: int = DEFAULT_RECOMMENDATIONS) -> DataFrame:
@@ -226,30 +219,12 @@ def top_recommendations(candidates: DataFrame, n: int = DEFAULT_RECOMMENDATIONS)
 def pack_ranked(rows: DataFrame, key: str, list_name: str, *fields: str) -> DataFrame:
     """One row per key with its ranked rows as an ordered array of structs.
 
-    Lists are bounded by the ranking limit, so each group stays small.
+    A list holds a movie at most once, so the catalog bounds its length.
     """
     packed = F.array_sort(F.collect_list(F.struct("rank", *fields)))
     return rows.groupBy(key).agg(packed.alias(list_name))
 
 
-# Longest list kept in one row by ``pack_ranked_chunks``.
-DEFAULT_CHUNK_SIZE = 1000
-
-
-def pack_ranked_chunks(rows: DataFrame, key: str, list_name: str, *fields: str,
-                       chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    """Ranked rows packed as ordered lists of at most ``chunk_size`` elements.
-
-    For lists with no size bound (imported from elsewhere): one row per key
-    and ``chunk`` (0, 1, ...), where chunk c holds ranks c * chunk_size + 1
-    onwards. A key's full list is its chunks in chunk order, and no row or
-    group grows with the longest list.
-    """
-    chunk = F.floor((F.col("rank") - F.lit(1)) / F.lit(chunk_size)).cast("int").alias("chunk")
-    packed = F.array_sort(F.collect_list(F.struct("rank", *fields)))
-    return rows.groupBy(key, chunk).agg(packed.alias(list_name))
-
-
 COVERAGE_METRICS = ["catalog_movies", "recommended_movies", "recommended_catalog_movies",
                     "users", "users_with_recommendations"]
 

@@ -41,6 +41,18 @@ def catalog_load(spark: SparkSession, tables_dir: str, table_path: str | None =
     return serving.read_current(spark, table_path, MOVIES)
 
 
+def catalog_files_load(spark: SparkSession, path: str, table_path: str | None = None) -> DataFrame:
+    """Load a catalog from headerless CSV files of movie id, title and genres into a serving table.
+
+    Values may be quoted, with quotes inside them doubled, and then hold commas
+    and line breaks. Records without a whole number as movie id are left out.
+    """
+    table_path = table_path or f"{run_dir(spark, 'catalog')}/table"
+    rows = spark.read.schema(MOVIES).csv(path, multiLine=True, quote='"', escape='"')
+    serving.publish(catalog.catalog_rows(rows.filter(F.col("movie_id").isNotNull())), table_path)
+    return serving.read_current(spark, table_path, MOVIES)
+
+
 def catalog_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Apply catalog changes and publish the new catalog version to its own folder.
 

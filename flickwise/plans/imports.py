@@ -77,8 +77,18 @@ def batch_popularity(spark: SparkSession, tables_dir: str, table_path: str | Non
 
 def weblog_parse(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
     """Named fields of the positional web log; short lines go to a rejects table."""
+    return _parse_weblog(spark, read_table(spark, tables_dir, "weblog_lines"), rejects_path)
+
+
+def weblog_files_parse(spark: SparkSession, path: str, rejects_path: str | None = None) -> DataFrame:
+    """The same fields from web log files read from ``path`` (a file, folder or glob)."""
+    lines = lines_src.numbered_lines(spark, path).withColumnRenamed("file_name", "log_file")
+    return _parse_weblog(spark, lines, rejects_path)
+
+
+def _parse_weblog(spark: SparkSession, lines: DataFrame, rejects_path: str | None) -> DataFrame:
     rejects_path = rejects_path or f"{run_dir(spark, 'weblog_parse')}/rejects"
-    parsed, rejects = lines_src.parse_weblog(read_table(spark, tables_dir, "weblog_lines"))
+    parsed, rejects = lines_src.parse_weblog(lines)
     rejects.write.mode("errorifexists").parquet(rejects_path)
     return parsed
 
@@ -124,6 +134,10 @@ def _export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "export_lines")
 
 
+def _export_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    return lines_src.numbered_lines(spark, path).withColumn("export_kind", F.lit(kind))
+
+
 def recommendations_import(spark: SparkSession, tables_dir: str, table_path: str | None = None,
                            rejects_path: str | None = None) -> DataFrame:
     """Flatten exported recommendation lists to one row per recommended movie.
@@ -131,12 +145,23 @@ def recommendations_import(spark: SparkSession, tables_dir: str, table_path: str
     Malformed lines go to a rejects table; one list per user (its greatest
     file and line) is loaded into a user recommendations serving table.
     """
+    return _import_recommendations(spark, _export_lines(spark, tables_dir), table_path, rejects_path)
+
+
+def recommendations_files_import(spark: SparkSession, path: str, table_path: str | None = None,
+                                 rejects_path: str | None = None) -> DataFrame:
+    """The same import from the text files of an export folder at ``path``."""
+    return _import_recommendations(spark, _export_files(spark, path, "user_lists"), table_path, rejects_path)
+
+
+def _import_recommendations(spark: SparkSession, lines: DataFrame, table_path: str | None,
+                            rejects_path: str | None) -> DataFrame:
     base = run_dir(spark, "recommendations_import")
     table_path = table_path or f"{base}/user_recommendations"
     rejects_path = rejects_path or f"{base}/rejects"
-    elements, rejects = exports.parse_user_lists(_export_lines(spark, tables_dir))
+    elements, rejects = exports.parse_user_lists(lines)
     rejects.write.mode("errorifexists").parquet(rejects_path)
-    serving.publish(exports.latest_user_lists(_export_lines(spark, tables_dir), elements), table_path)
+    serving.publish(exports.latest_user_lists(lines, elements), table_path)
     return elements
 
 
@@ -145,15 +170,24 @@ def similarity_import(spark: SparkSession, tables_dir: str, table_path: str | No
     """Group exported similar-item pairs into ranked neighbour lists per movie.
 
     Malformed lines are set aside; the ranked lists are loaded into a similar
-    items serving table, in chunks of at most 1,000 neighbours per row because
-    an imported list has no length bound.
+    items serving table, one row per movie.
     """
+    return _import_similarity(spark, _export_lines(spark, tables_dir), table_path, symmetric)
+
+
+def similarity_files_import(spark: SparkSession, path: str, table_path: str | None = None,
+                            symmetric: bool = False) -> DataFrame:
+    """The same import from the text files of an export folder at ``path``."""
+    return _import_similarity(spark, _export_files(spark, path, "item_pairs"), table_path, symmetric)
+
+
+def _import_similarity(spark: SparkSession, lines: DataFrame, table_path: str | None, symmetric: bool) -> DataFrame:
     base = run_dir(spark, "similarity_import")
     table_path = table_path or f"{base}/similar_items"
-    pairs, rejects = exports.parse_item_pairs(_export_lines(spark, tables_dir))
+    pairs, rejects = exports.parse_item_pairs(lines)
     rejects.write.mode("errorifexists").parquet(f"{base}/rejects")
     ranked = materialize(exports.rank_pairs(pairs, symmetric=symmetric))
-    packed = recommend.pack_ranked_chunks(ranked, "movie_id", "neighbours", "similar_movie_id", "similarity")
+    packed = recommend.pack_ranked(ranked, "movie_id", "neighbours", "similar_movie_id", "similarity")
     serving.publish(packed, table_path)
     return ranked.select("movie_id", "similar_movie_id", "similarity", "rank")
 

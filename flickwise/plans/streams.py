@@ -66,9 +66,9 @@ def stream_console_preview(spark: SparkSession, tables_dir: str, rows: int = 10)
 
 def _running_totals(spark: SparkSession, tables_dir: str, stored: DataFrame | None, name: str) -> DataFrame:
     base = run_dir(spark, name)
-    _run(jobs.running_counts_stream(_events(spark, tables_dir), f"{base}/totals", f"{base}/checkpoint",
+    _run(jobs.running_counts_stream(_events(spark, tables_dir), f"{base}/out", f"{base}/checkpoint",
                                     stored=stored, available_now=True))
-    log = logs.read_log(spark, f"{base}/totals", jobs.TOTALS)
+    log = logs.read_log(spark, f"{base}/out/totals", jobs.TOTALS)
     return logs.latest_per_key(log, ["movie_id"], ["rating_count", "updated_at"])
 
 
@@ -105,11 +105,19 @@ def stream_event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
         logs.BATCH_ID, "event_count", "message")
 
 
-def stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive of distinct raw events, as batch jobs read it back."""
-    base = run_dir(spark, "stream_archive")
-    _run(jobs.archive_stream(_events(spark, tables_dir), f"{base}/archive", f"{base}/checkpoint",
-                             available_now=True))
+def stream_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive distinct raw events beside the live counts; return the archive as batch jobs read it back.
+
+    Two queries with their own checkpoints take every event: one copies it to
+    ``<out>/archive``, one keeps the running counts in ``<out>/live``.
+    """
+    base = out_dir or run_dir(spark, "stream_archive")
+    counting = jobs.running_counts_stream(_events(spark, tables_dir), f"{base}/live", f"{base}/live_checkpoint",
+                                          available_now=True)
+    archive = jobs.archive_stream(_events(spark, tables_dir), f"{base}/archive", f"{base}/archive_checkpoint",
+                                  available_now=True)
+    _run(counting)
+    _run(archive)
     return spark.read.parquet(f"{base}/archive").select("event_id", "received_at", "body")
 
 
@@ -200,8 +208,6 @@ SELECT r.rank, r.movie_id, r.rating_count, m.title, m.genres FROM (
 LEFT JOIN movies m ON CAST(m.movie_id AS VARCHAR) = r.movie_id
 """
 
-# The table's events arrive in one micro-batch (one file), so no event is late
-# and every window ending at least an hour before the newest event time closes.
 STREAM_WINDOWED_COUNTS_SQL = f"""
 WITH e AS ({PARSED_EVENTS_SQL}),
 t AS (SELECT movie_id, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start

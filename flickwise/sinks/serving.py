@@ -1,10 +1,11 @@
 """Keyed serving tables stored as Parquet snapshots.
 
 A serving table is a folder of immutable versions, ``<path>/version=<id>/``.
-Publishing appends a complete new version; readers take the newest one. No
-file is ever rewritten or deleted, so a reader never sees a half-written
-table, a rerun publishes an equal version instead of duplicating rows, and an
-older version stays readable until an operator retires it.
+Publishing appends a complete new version and then names it in the table of
+published versions beside it, ``<path>.published``; readers take the newest
+version named there, so they never see a half-written one. No file is ever
+rewritten or deleted: a rerun publishes an equal version instead of duplicating
+rows, and an older version stays readable until an operator retires it.
 """
 
 from __future__ import annotations
@@ -31,11 +32,18 @@ def _with_version(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(VERSION, T.StringType())])
 
 
+def _published(path: str) -> str:
+    return f"{path.rstrip('/')}.published"
+
+
+def _mark_published(spark: SparkSession, path: str, version: str) -> None:
+    spark.range(1).select(F.lit(version).alias(VERSION)).coalesce(1).write.mode("append").parquet(_published(path))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` already holds a serving table."""
+    """True when ``path`` holds a serving table with a published version."""
     try:
-        spark.read.parquet(path).schema
-        return True
+        return not spark.read.parquet(_published(path)).isEmpty()
     except AnalysisException:
         return False
 
@@ -51,7 +59,8 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     # version's folder directly leaves one schema-only file, so the table is
     # visible (and typed) from now on.
     empty = spark.createDataFrame([], schema)
-    empty.coalesce(1).write.mode("errorifexists").parquet(f"{path}/{VERSION}={EMPTY_VERSION}")
+    empty.coalesce(1).write.mode("append").parquet(f"{path}/{VERSION}={EMPTY_VERSION}")
+    _mark_published(spark, path, EMPTY_VERSION)
     return True
 
 
@@ -62,20 +71,21 @@ def publish(df: DataFrame, path: str, version: str | None = None, ensure: bool =
     version = version or new_version()
     (df.withColumn(VERSION, F.lit(version))
      .write.mode("append").partitionBy(VERSION).parquet(path))
+    _mark_published(df.sparkSession, path, version)
     return version
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The newest version of a serving table.
+    """The newest published version of a serving table.
 
-    The newest version id is a scalar subquery over the partition column, and
+    The newest version id is a scalar subquery over the published ones, and
     the filter on it prunes every other version's files from the scan.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(_with_version(schema))
     table = reader.parquet(path)
-    newest = table.select(F.max(VERSION)).scalar()
+    newest = spark.read.schema(f"{VERSION} string").parquet(_published(path)).select(F.max(VERSION)).scalar()
     return table.filter(F.col(VERSION) == newest).drop(VERSION)
 
 

@@ -14,12 +14,13 @@ double counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flickwise.functions.text import split_spaces_keep_leading
+from flickwise.sinks import serving
 from flickwise.sources import events as ev
 from flickwise.sources import text as lines_src
 from flickwise.streaming import logs
@@ -114,27 +115,42 @@ def running_counts_stream(events: DataFrame, out_dir: str, checkpoint: str, stor
     """All-time counts per movie kept in the checkpointed state store.
 
     Each batch upserts the totals it changed -- as absolute values plus the
-    stored live total of the movie when ``stored`` is given -- into a keyed
-    totals log stamped with ``updated_at``. Stored movies are written once
-    up front, so the table holds them even before their first event.
+    stored live total of the movie when ``stored`` is given -- into the keyed
+    log ``<out>/totals``, stamped with ``updated_at``. Unreadable bodies go to
+    ``<out>/quarantine``.
+
+    The first start saves the stored totals in ``<out>/stored`` and every later
+    one takes them from there, so a restart may be given the table that this job
+    keeps up to date without counting its events again.
     """
     spark = events.sparkSession
-    logs.create_log(spark, out_dir, TOTALS)
+    logs.create_log(spark, f"{out_dir}/totals", TOTALS)
+    logs.create_log(spark, f"{out_dir}/quarantine", REJECTED_EVENTS)
     base = None
     if stored is not None:
-        base = stored.select("movie_id", F.coalesce(F.col("rating_count"), F.lit(0)).alias("_stored"))
-        logs.append_batch(stored.select("movie_id", F.coalesce(F.col("rating_count"), F.lit(0))
-                                        .cast("bigint").alias("rating_count"), "updated_at"), out_dir, -1)
-    running = (accepted_distinct_events(events, horizon)
-               .groupBy("movie_id").agg(F.count(F.lit(1)).alias("rating_count")))
+        saved = f"{out_dir}/stored"
+        if not serving.table_exists(spark, saved):
+            serving.publish(stored.select("movie_id", F.coalesce("rating_count", F.lit(0)).cast("bigint")
+                                          .alias("rating_count"), "updated_at"), saved, ensure=False)
+        base = serving.read_current(spark, saved, TOTALS)
+        logs.append_batch(base, f"{out_dir}/totals", -1)
+        base = base.select("movie_id", F.col("rating_count").alias("_stored"))
+    # A rejected event forms a group of its own, so one query serves both outputs.
+    rejected = F.when(F.col("reason").isNotNull(), F.struct("event_id", "received_at", "body", "reason"))
+    running = (ev.parse_events(ev.distinct_events(events, horizon))
+               .select(F.when(F.col("reason").isNull(), F.col("movie_id")).alias("movie_id"), rejected.alias("rejected"))
+               .groupBy("movie_id", "rejected").agg(F.count(F.lit(1)).alias("rating_count")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        totals = batch
+        batch = batch.persist()
+        logs.append_batch(batch.filter(F.col("rejected").isNotNull()).select("rejected.*"),
+                          f"{out_dir}/quarantine", batch_id)
+        totals = batch.filter(F.col("rejected").isNull()).select("movie_id", "rating_count")
         if base is not None:
-            totals = (batch.join(base, "movie_id", "left")
-                      .select("movie_id", (F.col("rating_count") + F.coalesce(F.col("_stored"), F.lit(0)))
-                              .cast("bigint").alias("rating_count")))
-        logs.append_batch(totals.withColumn("updated_at", F.current_timestamp()), out_dir, batch_id)
+            totals = (totals.join(base, "movie_id", "left")
+                      .select("movie_id", (F.col("rating_count") + F.coalesce("_stored", F.lit(0))).alias("rating_count")))
+        logs.append_batch(totals.withColumn("updated_at", F.current_timestamp()), f"{out_dir}/totals", batch_id)
+        batch.unpersist()
 
     return start(running.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 

@@ -19,6 +19,14 @@ def test_publish_and_read_newest_version(spark, scratch):
     assert [tuple(r) for r in serving.read_current(spark, path).collect()] == [(1, 5)]
 
 
+def test_unfinished_version_is_not_read(spark, scratch):
+    path = os.path.join(scratch, "table")
+    serving.publish(spark.range(3), path)
+    # A version whose writer has not ended: files are there, the version is not named yet.
+    spark.range(1).write.parquet(f"{path}/{serving.VERSION}=99990101T000000000000")
+    assert serving.read_current(spark, path).count() == 3
+
+
 def test_create_if_missing_only_once(spark, scratch):
     path = os.path.join(scratch, "table")
     schema = spark.createDataFrame([], SCHEMA).schema

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flickwise.sources.tables import RATING_EVENTS, stream_table
+from flickwise.plans import streams
 from flickwise.streaming import jobs, logs
 
 START = datetime(2024, 1, 1)
@@ -62,7 +63,7 @@ def test_running_totals_survive_restart_and_redelivery(spark, scratch, staged):
     _run(jobs.running_counts_stream(_source(spark, staged), out, ckpt, available_now=True))
     # A third start with nothing new must not change anything.
     _run(jobs.running_counts_stream(_source(spark, staged), out, ckpt, available_now=True))
-    totals = logs.latest_per_key(logs.read_log(spark, out, jobs.TOTALS), ["movie_id"], ["rating_count"])
+    totals = logs.latest_per_key(logs.read_log(spark, f"{out}/totals", jobs.TOTALS), ["movie_id"], ["rating_count"])
     assert {r.movie_id: r.rating_count for r in totals.collect()} == {"Movie1": 3, "Movie2": 2, "Movie3": 2}
 
 
@@ -81,10 +82,29 @@ def test_stored_totals_are_added(spark, scratch, staged):
                                    "movie_id string, rating_count long, updated_at timestamp")
     out, ckpt = os.path.join(scratch, "totals"), os.path.join(scratch, "ckpt")
     _run(jobs.running_counts_stream(_source(spark, staged), out, ckpt, stored=stored, available_now=True))
-    totals = logs.latest_per_key(logs.read_log(spark, out, jobs.TOTALS), ["movie_id"], ["rating_count"])
+    totals = logs.latest_per_key(logs.read_log(spark, f"{out}/totals", jobs.TOTALS), ["movie_id"], ["rating_count"])
     assert {r.movie_id: r.rating_count for r in totals.collect()} == {
         "Movie1": 8, "Movie2": 2, "Movie3": 1, "Movie9": 0}
 
+    # Started again with the totals it has produced, it counts nothing twice. Two bodies cannot be read.
+    _stage(spark, staged, "part-2", [(7, b"7,Movie3,5"), (8, b"\xff\xfe"), (9, b"alone")])
+    live = totals.select("movie_id", "rating_count", F.current_timestamp().alias("updated_at"))
+    _run(jobs.running_counts_stream(_source(spark, staged), out, ckpt, stored=live, available_now=True))
+    totals = logs.latest_per_key(logs.read_log(spark, f"{out}/totals", jobs.TOTALS), ["movie_id"], ["rating_count"])
+    assert {r.movie_id: r.rating_count for r in totals.collect()} == {
+        "Movie1": 8, "Movie2": 2, "Movie3": 2, "Movie9": 0}
+    rejects = logs.read_log(spark, f"{out}/quarantine", jobs.REJECTED_EVENTS).collect()
+    assert {(r.event_id, bytes(r.body), r.reason) for r in rejects} == {
+        (8, b"\xff\xfe", "invalid_utf8"), (9, b"alone", "too_few_fields")}
+
+
+def test_no_stored_totals_yet(spark, scratch, staged):
+    stored = spark.createDataFrame([], jobs.TOTALS)
+    out, ckpt = os.path.join(scratch, "totals"), os.path.join(scratch, "ckpt")
+    _run(jobs.running_counts_stream(_source(spark, staged), out, ckpt, stored=stored, available_now=True))
+    totals = logs.latest_per_key(logs.read_log(spark, f"{out}/totals", jobs.TOTALS), ["movie_id"], ["rating_count"])
+    assert {r.movie_id: r.rating_count for r in totals.collect()} == {"Movie1": 3, "Movie2": 2, "Movie3": 1}
+
 
 def test_event_count_messages(spark, scratch, staged):
     out, ckpt = os.path.join(scratch, "events"), os.path.join(scratch, "ckpt")
@@ -103,6 +123,14 @@ def test_archive_holds_each_event_once(spark, scratch, staged):
     assert archived.filter(F.col("event_id") == 8).first().body == b"\xff\xfe"
 
 
+def test_archive_and_live_counts_take_every_event(spark, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    _stage(spark, tables, "rating_events.parquet", [(1, b"1,Movie1,3"), (2, b"2,Movie1,4"), (2, b"2,Movie1,4"), (3, b"x")])
+    assert sorted(r.event_id for r in streams.stream_archive(spark, tables, out).collect()) == [1, 2, 3]
+    live = logs.read_log(spark, f"{out}/live/totals", jobs.TOTALS).collect()
+    assert [(r.movie_id, r.rating_count) for r in live] == [("Movie1", 2)]
+
+
 def test_multi_sink_totals_equal_batch_counts(spark, scratch, staged):
     out, ckpt = os.path.join(scratch, "multi"), os.path.join(scratch, "ckpt")
     _run(jobs.multi_sink_stream(_source(spark, staged), out, ckpt, latest=True, console_rows=0,

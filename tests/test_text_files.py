@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from flickwise.plans import imports
+from flickwise.plans import catalog, imports
+from flickwise.sinks import serving
 from flickwise.sources.text import numbered_lines
 
 SMALL_SPLITS = "spark.sql.files.maxPartitionBytes"
@@ -65,3 +66,43 @@ def test_ratings_files_clean_points_rejects_at_file_lines(spark, tmp_path):
         ("r1.dat", 2), ("r2.dat", 1), ("r2.dat", 2)]
     written = spark.read.csv(f"{out_dir}/ratings_csv").count()
     assert written == 3
+
+
+def test_export_folders_are_imported(spark, tmp_path):
+    pairs, lists = tmp_path / "pairs", tmp_path / "lists"
+    pairs.mkdir()
+    lists.mkdir()
+    _write(str(pairs), "part-0", "".join(f"7\t{i}\t{i / 10000}\n" for i in range(1, 2001)))
+    _write(str(pairs), "part-1", "".join(f"7\t{i}\t{i / 10000}\n" for i in range(2001, 2501)) + "8\t7\t1\nbroken\n")
+    _write(str(lists), "part-0", "1\t[10:4.5,11:4.0]\nbroken\n")
+    _write(str(lists), "part-1", "2\t[12:3.0]\n")
+
+    table = str(tmp_path / "similar")
+    assert imports.similarity_files_import(spark, str(pairs), table).count() == 2501
+    rows = {r.movie_id: r.neighbours for r in serving.read_current(spark, table).collect()}
+    assert sorted(rows) == ["7", "8"]
+    assert [(n["rank"], n["similar_movie_id"]) for n in rows["7"]] == [(k, str(2501 - k)) for k in range(1, 2501)]
+
+    found = imports.recommendations_files_import(spark, str(lists)).collect()
+    assert sorted((r.user_id, r.position, r.movie_id, r.score) for r in found) == [
+        ("1", 1, "10", 4.5), ("1", 2, "11", 4.0), ("2", 1, "12", 3.0)]
+
+
+def test_catalog_files_may_quote_commas(spark, tmp_path):
+    folder = tmp_path / "catalog"
+    folder.mkdir()
+    _write(str(folder), "a.csv", '1,"Good, the Bad, The",Western\n2,"Say ""Hi""\nTwice",Comedy|Drama\n')
+    _write(str(folder), "b.csv", "3,Plain,Drama\nno number,Lost,Drama\n")
+    rows = catalog.catalog_files_load(spark, str(folder)).collect()
+    assert sorted((r.movie_id, r.title, r.genres) for r in rows) == [
+        (1, "Good, the Bad, The", "Western"), (2, 'Say "Hi"\nTwice', "Comedy|Drama"), (3, "Plain", "Drama")]
+
+
+def test_web_log_files_are_parsed(spark, tmp_path):
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    _write(str(folder), "a.log", "\t".join(f"v{i}" for i in range(13)) + "\nshort\n")
+    _write(str(folder), "b.log", "\t" + "\t".join(f"w{i}" for i in range(1, 14)) + "\n")
+    rows = imports.weblog_files_parse(spark, str(folder)).collect()
+    assert sorted((os.path.basename(r.log_file), r.line_no, r.c0, r.c12, r.extra) for r in rows) == [
+        ("a.log", 1, "v0", "v12", []), ("b.log", 1, "", "w12", ["w13"])]
