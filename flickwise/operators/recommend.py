@@ -162,10 +162,10 @@ def as_similarity(neighbours: DataFrame) -> DataFrame:
 
 
 # Neighbour lists are broadcast only while their size stays under this many
-# bytes: a neighbour takes 16 (its id and weight), so 100 neighbours for each of
-# 160,000 movies still fit.
+# bytes. A neighbour takes 32 (id, weight and their place in the list), so 100
+# neighbours for each of 80,000 movies still fit.
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-NEIGHBOUR_BYTES = 16
+NEIGHBOUR_BYTES = 32
 
 
 def candidate_scores(prefs: DataFrame, neighbours: DataFrame,
@@ -178,9 +178,9 @@ def candidate_scores(prefs: DataFrame, neighbours: DataFrame,
     least ``min_support`` contributors. Integer weights times half-star
     ratings sum exactly, so the result does not depend on summation order.
 
-    Preferences are read once and joined to one packed list per movie. Each then
-    gives its neighbours' contributions and a marker, without a weight, for the
-    rated movie itself, so removing already-rated movies costs no extra join.
+    Preferences are read once and joined to one packed list per movie. The list of
+    every movie that can be recommended also holds that movie, without a weight: it
+    marks the movie as rated, so removing rated movies costs no extra join.
 
     The lists are bounded by the catalog, not by the ratings. Broadcast, they
     leave one shuffle of the preferences, by user: the join, the aggregation and
@@ -189,18 +189,15 @@ def candidate_scores(prefs: DataFrame, neighbours: DataFrame,
 
     ``neighbours`` should be materialized (its rows are counted first).
     """
-    packed = F.collect_list(F.struct("similar_movie_id", "weight")).alias("_list")
-    lists = (neighbours.groupBy(F.col("movie_id").alias("_i")).agg(packed)
-             .select("_i", F.col("_list.similar_movie_id").alias("_ids"), F.col("_list.weight").alias("_weights")))
+    markers = neighbours.select(F.col("similar_movie_id").alias("_i"), "similar_movie_id").distinct()
+    lists = (neighbours.select(F.col("movie_id").alias("_i"), "similar_movie_id", "weight")
+             .unionByName(markers.withColumn("weight", F.lit(None).cast("bigint")))
+             .groupBy("_i").agg(F.collect_list(F.struct("similar_movie_id", "weight")).alias("_list")))
     base = prefs.select("user_id", F.col("movie_id").alias("_i"), "rating")
     if neighbours.count() * NEIGHBOUR_BYTES <= max_broadcast_bytes:
         base = spread(base, "user_id")
         lists = F.broadcast(lists)
-    ids = F.concat(F.array("_i"), F.coalesce("_ids", F.array().cast("array<bigint>")))
-    weights = F.concat(F.array(F.lit(None).cast("bigint")), F.coalesce("_weights", F.array().cast("array<bigint>")))
-    parts = (base.join(lists, "_i", "left")
-             .select("user_id", "rating", F.explode(F.arrays_zip(ids.alias("movie_id"), weights.alias("w"))).alias("_p"))
-             .select("user_id", F.col("_p.movie_id").alias("movie_id"), F.col("_p.w").alias("_w"), "rating"))
+    parts = (base.join(lists, "_i").select("user_id", "rating", F.inline("_list").alias("movie_id", "_w")))
     agg = (parts.groupBy("user_id", "movie_id")
            .agg(F.sum(F.col("_w") * F.col("rating")).alias("_swr"), F.sum("_w").alias("_sw"),
                 F.count("_w").alias("support"), F.count(F.lit(1)).alias("_parts")))

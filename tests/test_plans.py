@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -48,11 +49,12 @@ def test_recommendation_plan_ranks_without_another_shuffle(spark, tables):
     plan = _plan(recommendations.user_recommendations(spark, tables))
     _assert_jvm_only(plan)
     assert "WindowGroupLimit" in plan
-    # Small neighbour lists are broadcast: preferences are partitioned by user
-    # once and nothing is shuffled again before the per-user ranking.
+    # Small neighbour lists are broadcast: preferences are read once, partitioned by
+    # user once, and nothing but the lists is shuffled before the per-user ranking.
     assert "BroadcastHashJoin" in plan
-    assert "REPARTITION_BY_NUM" in plan
-    assert "ENSURE_REQUIREMENTS" not in plan
+    assert plan.count("ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double>") == 1
+    shuffles = re.findall(r"Arguments: hashpartitioning\((\w+)#.*?(REPARTITION_BY_NUM|ENSURE_REQUIREMENTS)", plan)
+    assert [kind for key, kind in shuffles if key not in ("_i", "similar_movie_id")] == ["REPARTITION_BY_NUM"]
 
 
 def test_counts_aggregate_partially_and_prune_columns(spark, tables):
