@@ -7,7 +7,8 @@ documents, and from that how likely each document is to be bad. A linear scorer
 over hashed features learns these posteriors and then judges every document.
 
 What counts as an abusive word is learned from labelled examples: words that
-stand far more often in abusive texts than in others.
+stand far more often in abusive texts than in others. Words are taken whole, as
+in many languages abusive and harmless words begin alike.
 """
 
 from __future__ import annotations
@@ -28,17 +29,18 @@ from pyspark.sql import functions as F
 
 from flickwise.llm.batches import by_size
 
-# Beginnings of words stand for all their forms.
-STEM = re.compile(r"\b[^\W_]{1,4}")
+WORD = re.compile(r"[^\W_]+")
+# Beginnings of this length stand for all forms of a word; the scorer sees them beside the whole words.
+BEGINNING = 4
 LETTERS, CAPITALS = string.ascii_letters.encode(), string.ascii_uppercase.encode()
 SYMBOLS = b"!#$%&*+<=>@[]^_{|}~\\"
 ENDS = set(".!?:;\"')…。！？")
-FEATURES = 1 << 18
+FEATURES = 1 << 22
 # Probability of being bad from which a document is rejected.
 REJECT_FROM = 0.5
 # Upper bounds of the samples that fit the word list and the scorer; everything else covers all documents.
 LABELLED_DOCUMENTS = TRAINING_DOCUMENTS = 20_000
-# A feature belongs to the word list if it stands in so many abusive documents, and so many times as often as elsewhere.
+# A word belongs to the word list if it stands in so many abusive documents, and so many times as often as elsewhere.
 MIN_ABUSIVE, MIN_RATIO = 12, 100.0
 # Votes by aspect. Aspects are rated apart, as a text may fail in one and not in the other.
 # Labellers are built to spare good documents: none fires on more than this share of them. Without the bound, the
@@ -49,17 +51,29 @@ LIMITS = {"shouts": 0.3, "symbols": 0.04, "repeats_words": 0.1, "few_words": 0.6
           "no_sentences": 0.5}
 NOISE = tuple(LIMITS)
 ABUSE = ("one_abusive_word", "two_abusive_words", "three_abusive_words")
+VOTES = (*NOISE, *ABUSE)
 
 
 def feature(name: str) -> int:
     return zlib.crc32(name.encode("utf-8", "replace")) % FEATURES
 
 
-def measure(text: str, known: dict[str, int]) -> tuple[np.ndarray, list[bool]]:
-    """Hashed features of a text (its word beginnings and its shape), and its votes on noise.
+class Known(dict):
+    """Features of names met so far."""
 
-    ``known`` keeps the features of word beginnings from one text to the next.
-    """
+    def __missing__(self, name: str) -> int:
+        if len(self) > 1_000_000:
+            self.clear()
+        self[name] = found = feature(name)
+        return found
+
+
+def words_of(text: str) -> set[str]:
+    return set(WORD.findall(text.lower()))
+
+
+def cast_votes(text: str, own: set[str], abusive: frozenset[str]) -> list[bool]:
+    """Votes of all labellers on a text with the words ``own``."""
     words, lines, raw = text.split(), [line for line in text.split("\n") if line], text.encode("utf-8", "replace")
     n = max(1, len(words))
     share = lambda some, of: (len(raw) - len(raw.translate(None, some))) / max(1, of)
@@ -71,26 +85,26 @@ def measure(text: str, known: dict[str, int]) -> tuple[np.ndarray, list[bool]]:
         "repeats_lines": 1 - len(set(lines)) / len(lines) if len(lines) >= 4 else 0,
         "no_sentences": sum(line[-1] not in ENDS for line in lines) / len(lines) if n >= 40 and lines else 0,
     }
-    stems = set(STEM.findall(text.lower()))
-    names = [f"#{k}" for k, v in shape.items() if v > LIMITS[k]]
-    if len(known) > 1_000_000:
-        known.clear()
-    found = [known[s] if s in known else known.setdefault(s, feature(s)) for s in stems]
-    return np.unique(np.array(found + [feature(x) for x in names], np.int32)), [v > LIMITS[k] for k, v in shape.items()]
+    hits = len(own & abusive)
+    return [v > LIMITS[k] for k, v in shape.items()] + [hits >= 1, hits >= 2, hits >= 3]
 
 
-def abuse_votes(features: np.ndarray, word_list: np.ndarray) -> list[bool]:
-    hits = int(word_list[features].sum())
-    return [hits >= 1, hits >= 2, hits >= 3]
+def measure(text: str, known: Known, abusive: frozenset[str]) -> tuple[np.ndarray, list[bool]]:
+    """Hashed features of a text (its words, their beginnings and the votes on it), and the votes."""
+    own = words_of(text)
+    votes = cast_votes(text, own, abusive)
+    names = [*own, *{f"{w[:BEGINNING]}-" for w in own}, *(f"#{k}" for k, v in zip(VOTES, votes) if v)]
+    return np.unique(np.fromiter(map(known.__getitem__, names), np.int32, len(names))), votes
 
 
 @dataclass
 class Classifier:
-    """Weights by hashed feature, the constant, and what the labellers were found to be worth."""
+    """Weights by hashed feature, the constant, what the labellers were found to be worth, and the abusive words."""
 
     weights: np.ndarray
     bias: float
     accuracies: dict[str, tuple[float, float]]
+    abusive: frozenset[str]
 
     def bad(self, features: np.ndarray) -> float:
         """Probability that a document is bad."""
@@ -130,20 +144,26 @@ def train_scorer(features: list[np.ndarray], bad: np.ndarray, rounds: int = 200,
     sizes = np.fromiter(map(len, features), np.int64, len(features)) + 1
     index = np.concatenate([np.append(f, FEATURES) for f in features])  # the last weight is the constant
     row = np.repeat(np.arange(len(features)), sizes)
-    step = 1 / np.maximum(0.25 * np.bincount(index, sizes[row], FEATURES + 1), 1e-9)
+    # Each document pulls a weight by less than one, so features of few documents can't overcome the penalty.
+    own = (np.bincount(index) > penalty)[index] | (index == FEATURES)
+    used, index = np.unique(index[own], return_inverse=True)
+    row, last = row[own], len(used) - 1
+    step = 1 / np.maximum(0.25 * np.bincount(index, sizes[row]), 1e-9)
     shrink = penalty * step
-    shrink[FEATURES] = 0
-    weights = ahead = np.zeros(FEATURES + 1)
+    shrink[last] = 0
+    weights = ahead = np.zeros(len(used))
     pace = 1.0
     for _ in range(rounds):
         z = np.bincount(row, ahead[index], len(features))
         error = 1 / (1 + np.exp(-np.clip(z, -50, 50))) - bad
-        moved = ahead - step * np.bincount(index, error[row], FEATURES + 1)
+        moved = ahead - step * np.bincount(index, error[row])
         new = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
         faster = (1 + (1 + 4 * pace ** 2) ** 0.5) / 2
         ahead = new + (pace - 1) / faster * (new - weights)
         weights, pace = new, faster
-    return weights[:-1].astype(np.float32), float(weights[-1])
+    by_feature = np.zeros(FEATURES, np.float32)
+    by_feature[used[:last]] = weights[:last]
+    return by_feature, float(weights[last])
 
 
 def _sample(table: DataFrame, key, rows: int) -> DataFrame:
@@ -152,52 +172,43 @@ def _sample(table: DataFrame, key, rows: int) -> DataFrame:
     return table.where(F.pmod(F.xxhash64(key), F.lit(share)) == 0).limit(2 * rows)
 
 
-def _features(table: DataFrame, text: str, also: str) -> list[tuple[int, np.ndarray]]:
-    """``also`` (a whole number) and the features of each row of a bounded sample."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
-        for batch in by_size(batches, text):
-            found = [measure(t or "", known)[0].tobytes() for t in batch.column(text).to_pylist()]
-            yield pa.record_batch({"also": batch.column(also).cast(pa.int64()), "features": pa.array(found, pa.binary())})
-
-    collected = table.select(text, also).mapInArrow(rows, "also long, features binary").toArrow()
-    return [(a, np.frombuffer(f, np.int32)) for a, f in zip(*(c.to_pylist() for c in collected.columns))]
-
-
-def learn_word_list(documents: DataFrame, labels: DataFrame, text: str = "text") -> np.ndarray:
-    """Features that mark abusive texts, from at most about 20,000 labelled documents (``doc_id``, ``toxic``)."""
+def learn_word_list(documents: DataFrame, labels: DataFrame, text: str = "text") -> frozenset[str]:
+    """Words that mark abusive texts, from at most about 20,000 labelled documents (``doc_id``, ``toxic``)."""
     known = _sample(labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"]), "doc_id", LABELLED_DOCUMENTS)
     examples = documents.select("doc_id", text).join(F.broadcast(known), "doc_id")
-    counts = {0: Counter(), 1: Counter()}
-    total = Counter()
-    for toxic, features in _features(examples, text, "toxic"):
-        counts[int(toxic == 1)].update(features.tolist())
-        total[int(toxic == 1)] += 1
-    word_list = np.zeros(FEATURES, bool)
-    for f, n in counts[1].items():
-        elsewhere = (counts[0][f] + 0.5) / (total[0] + 1)
-        word_list[f] = n >= MIN_ABUSIVE and n / total[1] >= MIN_RATIO * elsewhere
-    return word_list
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, text):
+            seen = Counter(), Counter()
+            for t, toxic in zip(batch.column(text).to_pylist(), batch.column("toxic").to_pylist()):
+                seen[toxic == 1].update(words_of(t or ""))
+                seen[toxic == 1][""] += 1  # no word is empty, so this counts the documents
+            words = list(seen[0] | seen[1])
+            yield pa.record_batch({"word": pa.array(words), "abusive": pa.array([seen[1][w] for w in words], pa.int64()),
+                                   "others": pa.array([seen[0][w] for w in words], pa.int64())})
+
+    counts = (examples.select(text, "toxic").mapInArrow(count, "word string, abusive long, others long")
+              .groupBy("word").agg(F.sum("abusive").alias("abusive"), F.sum("others").alias("others"))
+              .where((F.col("abusive") >= MIN_ABUSIVE) | (F.col("word") == "")).collect())
+    total = next(((n, others) for word, n, others in counts if not word), (0, 0))
+    return frozenset(word for word, n, others in counts if word and n >= MIN_ABUSIVE
+                     and n / total[0] >= MIN_RATIO * (others + 0.5) / (total[1] + 1))
 
 
 def fit(documents: DataFrame, labels: DataFrame, text: str = "text") -> Classifier:
     """Rate the labellers on all documents and train the scorer on at most about 20,000 of them."""
-    word_list = learn_word_list(documents, labels, text)
-    names = (*NOISE, *ABUSE)
+    abusive = learn_word_list(documents, labels, text)
 
     def patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[int] = Counter()
-        known: dict[str, int] = {}
         for batch in by_size(batches, text):
             for t in batch.column(text).to_pylist():
-                features, votes = measure(t or "", known)
-                seen[sum(v << k for k, v in enumerate(votes + abuse_votes(features, word_list)))] += 1
+                seen[sum(v << k for k, v in enumerate(cast_votes(t or "", words_of(t or ""), abusive)))] += 1
         yield pa.record_batch({"pattern": pa.array(list(seen), pa.int64()), "n": pa.array(list(seen.values()), pa.int64())})
 
     # At most 2 ** 10 patterns come back, whatever the number of documents.
     found = documents.select(text).mapInArrow(patterns, "pattern long, n long").groupBy("pattern").agg(F.sum("n")).collect()
-    votes = np.array([[p >> k & 1 for k in range(len(names))] for p, _ in found], float).reshape(-1, len(names))
+    votes = np.array([[p >> k & 1 for k in range(len(VOTES))] for p, _ in found], float).reshape(-1, len(VOTES))
     counts = np.array([n for _, n in found], float)
     noise, noise_rates = rate_labellers(votes[:, :len(NOISE)], counts)
     abuse, abuse_rates = rate_labellers(votes[:, len(NOISE):], counts)
@@ -205,10 +216,10 @@ def fit(documents: DataFrame, labels: DataFrame, text: str = "text") -> Classifi
     rates = np.concatenate([noise_rates, abuse_rates], axis=1).T
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
+        known = Known()
         for batch in by_size(batches, text):
-            rows = [measure(t or "", known) for t in batch.column(text).to_pylist()]
-            own = [bad[sum(v << k for k, v in enumerate(votes + abuse_votes(f, word_list)))] for f, votes in rows]
+            rows = [measure(t or "", known, abusive) for t in batch.column(text).to_pylist()]
+            own = [bad[sum(v << k for k, v in enumerate(votes))] for _, votes in rows]
             yield pa.record_batch({"bad": pa.array(own, pa.float64()),
                                    "features": pa.array([f.tobytes() for f, _ in rows], pa.binary())})
 
@@ -216,9 +227,9 @@ def fit(documents: DataFrame, labels: DataFrame, text: str = "text") -> Classifi
     examples = examples.mapInArrow(labelled, "bad double, features binary").toArrow()
     features = [np.frombuffer(f, np.int32) for f in examples["features"].to_pylist()]
     if not features:
-        return Classifier(np.zeros(FEATURES, np.float32), 0.0, {})
+        return Classifier(np.zeros(FEATURES, np.float32), 0.0, {}, abusive)
     weights, bias = train_scorer(features, examples["bad"].to_numpy())
-    return Classifier(weights, bias, {name: tuple(r) for name, r in zip(names, rates.tolist())})
+    return Classifier(weights, bias, {name: tuple(r) for name, r in zip(VOTES, rates.tolist())}, abusive)
 
 
 def score(documents: DataFrame, model: Classifier, text: str = "text", into: str = "bad_score") -> DataFrame:
@@ -226,7 +237,7 @@ def score(documents: DataFrame, model: Classifier, text: str = "text", into: str
 
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
-        known: dict[str, int] = {}
-        return texts.map(lambda t: model.bad(measure(t, known)[0]))
+        known = Known()
+        return texts.map(lambda t: model.bad(measure(t, known, model.abusive)[0]))
 
     return documents.withColumn(into, scores(F.coalesce(F.col(text), F.lit(""))))
