@@ -38,10 +38,12 @@ ENDS = set(".!?:;\"')…。！？")
 FEATURES = 1 << 22
 # Probability of being bad from which a document is rejected.
 REJECT_FROM = 0.5
-# Upper bounds of the samples that fit the word list and the scorer; everything else covers all documents.
+# Upper bounds of the samples that fit the word list (abusive and other documents each) and the scorer; everything
+# else covers all documents.
 LABELLED_DOCUMENTS = TRAINING_DOCUMENTS = 20_000
-# A word belongs to the word list if it stands in so many abusive documents, and so many times as often as elsewhere.
-MIN_ABUSIVE, MIN_RATIO = 12, 100.0
+# A word belongs to the word list if it stands so many times as often in abusive documents as elsewhere, and if a
+# likelihood-ratio test finds the two rates to differ by this much (20: by chance in 1 of 100,000 words).
+MIN_RATIO, MIN_EVIDENCE = 100.0, 20.0
 # Votes by aspect. Aspects are rated apart, as a text may fail in one and not in the other.
 # Labellers are built to spare good documents: none fires on more than this share of them. Without the bound, the
 # estimate may take a labeller that overlaps little with the others for one that errs at random.
@@ -172,10 +174,24 @@ def _sample(table: DataFrame, key, rows: int) -> DataFrame:
     return table.where(F.pmod(F.xxhash64(key), F.lit(share)) == 0).limit(2 * rows)
 
 
+def evidence(hits: np.ndarray, others: np.ndarray, abusive: int, rest: int) -> np.ndarray:
+    """Likelihood-ratio statistic of two rates: ``hits`` of ``abusive`` documents against ``others`` of ``rest``."""
+    share = (hits + others) / (abusive + rest)
+    cells = [(hits, abusive * share), (others, rest * share),
+             (abusive - hits, abusive * (1 - share)), (rest - others, rest * (1 - share))]
+    return 2 * sum(n * np.log(np.where(n > 0, n, 1) / np.where(n > 0, expected, 1)) for n, expected in cells)
+
+
 def learn_word_list(documents: DataFrame, labels: DataFrame, text: str = "text") -> frozenset[str]:
-    """Words that mark abusive texts, from at most about 20,000 labelled documents (``doc_id``, ``toxic``)."""
-    known = _sample(labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"]), "doc_id", LABELLED_DOCUMENTS)
-    examples = documents.select("doc_id", text).join(F.broadcast(known), "doc_id")
+    """Words that mark abusive texts, from labelled documents (``doc_id``, ``toxic``).
+
+    Abusive ones are rare, so they are sampled apart from the others: all are
+    taken up to about 20,000. Copies of a text count once.
+    """
+    labels = labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
+    known = (_sample(labels.where("toxic = 1"), "doc_id", LABELLED_DOCUMENTS)
+             .unionByName(_sample(labels.where("toxic <> 1"), "doc_id", LABELLED_DOCUMENTS)))
+    examples = documents.select("doc_id", text).join(F.broadcast(known), "doc_id").dropDuplicates([text, "toxic"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, text):
@@ -189,10 +205,15 @@ def learn_word_list(documents: DataFrame, labels: DataFrame, text: str = "text")
 
     counts = (examples.select(text, "toxic").mapInArrow(count, "word string, abusive long, others long")
               .groupBy("word").agg(F.sum("abusive").alias("abusive"), F.sum("others").alias("others"))
-              .where((F.col("abusive") >= MIN_ABUSIVE) | (F.col("word") == "")).collect())
-    total = next(((n, others) for word, n, others in counts if not word), (0, 0))
-    return frozenset(word for word, n, others in counts if word and n >= MIN_ABUSIVE
-                     and n / total[0] >= MIN_RATIO * (others + 0.5) / (total[1] + 1))
+              .where("abusive > 1 or word = ''").toPandas())
+    total = counts[counts["word"] == ""]
+    if total.empty:
+        return frozenset()
+    abusive, rest = int(total["abusive"].iloc[0]), int(total["others"].iloc[0])
+    counts = counts[counts["word"] != ""]
+    hits, others = counts["abusive"].to_numpy(), counts["others"].to_numpy()
+    marks = (hits * rest >= MIN_RATIO * others * abusive) & (evidence(hits, others, abusive, rest) >= MIN_EVIDENCE)
+    return frozenset(counts["word"][marks])
 
 
 def fit(documents: DataFrame, labels: DataFrame, text: str = "text") -> Classifier:
