@@ -168,10 +168,10 @@ def train_scorer(features: list[np.ndarray], bad: np.ndarray, rounds: int = 200,
     return by_feature, float(weights[last])
 
 
-def _sample(table: DataFrame, key, rows: int) -> DataFrame:
+def _sample(table: DataFrame, rows: int, *key) -> DataFrame:
     """About ``rows`` rows at most, chosen by a hash so that a rerun chooses the same."""
     share = max(1, -(-table.count() // rows))
-    return table.where(F.pmod(F.xxhash64(key), F.lit(share)) == 0).limit(2 * rows)
+    return table.where(F.pmod(F.xxhash64(*key), F.lit(share)) == 0).limit(2 * rows)
 
 
 def evidence(hits: np.ndarray, others: np.ndarray, abusive: int, rest: int) -> np.ndarray:
@@ -189,8 +189,8 @@ def learn_word_list(documents: DataFrame, labels: DataFrame, text: str = "text")
     taken up to about 20,000. Copies of a text count once.
     """
     labels = labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
-    known = (_sample(labels.where("toxic = 1"), "doc_id", LABELLED_DOCUMENTS)
-             .unionByName(_sample(labels.where("toxic <> 1"), "doc_id", LABELLED_DOCUMENTS)))
+    known = (_sample(labels.where("toxic = 1"), LABELLED_DOCUMENTS, "doc_id")
+             .unionByName(_sample(labels.where("toxic <> 1"), LABELLED_DOCUMENTS, "doc_id")))
     examples = documents.select("doc_id", text).join(F.broadcast(known), "doc_id").dropDuplicates([text, "toxic"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,8 +244,9 @@ def fit(documents: DataFrame, labels: DataFrame, text: str = "text") -> Classifi
             yield pa.record_batch({"bad": pa.array(own, pa.float64()),
                                    "features": pa.array([f.tobytes() for f, _ in rows], pa.binary())})
 
-    examples = _sample(documents.select(text), F.coalesce(text, F.lit("")), TRAINING_DOCUMENTS)
-    examples = examples.mapInArrow(labelled, "bad double, features binary").toArrow()
+    # With the id in the hash, copies of a text are chosen one by one and keep their share.
+    examples = _sample(documents.select("doc_id", text), TRAINING_DOCUMENTS, "doc_id", text)
+    examples = examples.select(text).mapInArrow(labelled, "bad double, features binary").toArrow()
     features = [np.frombuffer(f, np.int32) for f in examples["features"].to_pylist()]
     if not features:
         return Classifier(np.zeros(FEATURES, np.float32), 0.0, {}, abusive)
