@@ -24,6 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,17 +144,19 @@ def train_scorer(features: list[np.ndarray], bad: np.ndarray, rounds: int = 200,
     Accelerated proximal gradient; each weight's step comes from a bound on its
     curvature, so every step is safe.
     """
-    sizes = np.fromiter(map(len, features), np.int64, len(features)) + 1
-    index = np.concatenate([np.append(f, FEATURES) for f in features])  # the last weight is the constant
-    row = np.repeat(np.arange(len(features)), sizes)
     # Each document pulls a weight by less than one, so features of few documents can't overcome the penalty.
-    own = (np.bincount(index) > penalty)[index] | (index == FEATURES)
-    used, index = np.unique(index[own], return_inverse=True)
-    row, last = row[own], len(used) - 1
+    seen = np.zeros(FEATURES, np.int32)
+    for f in features:
+        seen[f] += 1
+    used = np.flatnonzero(seen > penalty)
+    last = len(used)  # the last weight is the constant
+    index = [np.append(np.searchsorted(used, f[seen[f] > penalty]), last) for f in features]
+    sizes = np.fromiter(map(len, index), np.int64, len(index))
+    index, row = np.concatenate(index), np.repeat(np.arange(len(features)), sizes)
     step = 1 / np.maximum(0.25 * np.bincount(index, sizes[row]), 1e-9)
     shrink = penalty * step
     shrink[last] = 0
-    weights = ahead = np.zeros(len(used))
+    weights = ahead = np.zeros(last + 1)
     pace = 1.0
     for _ in range(rounds):
         z = np.bincount(row, ahead[index], len(features))
@@ -164,7 +167,7 @@ def train_scorer(features: list[np.ndarray], bad: np.ndarray, rounds: int = 200,
         ahead = new + (pace - 1) / faster * (new - weights)
         weights, pace = new, faster
     by_feature = np.zeros(FEATURES, np.float32)
-    by_feature[used[:last]] = weights[:last]
+    by_feature[used] = weights[:last]
     return by_feature, float(weights[last])
 
 
@@ -205,15 +208,14 @@ def learn_word_list(documents: DataFrame, labels: DataFrame, text: str = "text")
 
     counts = (examples.select(text, "toxic").mapInArrow(count, "word string, abusive long, others long")
               .groupBy("word").agg(F.sum("abusive").alias("abusive"), F.sum("others").alias("others"))
-              .where("abusive > 1 or word = ''").toPandas())
-    total = counts[counts["word"] == ""]
-    if total.empty:
-        return frozenset()
-    abusive, rest = int(total["abusive"].iloc[0]), int(total["others"].iloc[0])
-    counts = counts[counts["word"] != ""]
+              .where("abusive > 1 or word = ''").toArrow())
     hits, others = counts["abusive"].to_numpy(), counts["others"].to_numpy()
+    total = pc.equal(counts["word"], "").to_numpy()
+    if not total.any():
+        return frozenset()
+    abusive, rest = int(hits[total][0]), int(others[total][0])
     marks = (hits * rest >= MIN_RATIO * others * abusive) & (evidence(hits, others, abusive, rest) >= MIN_EVIDENCE)
-    return frozenset(counts["word"][marks])
+    return frozenset(counts["word"].filter(pa.array(marks & ~total)).to_pylist())
 
 
 def fit(documents: DataFrame, labels: DataFrame, text: str = "text") -> Classifier:
