@@ -1,7 +1,7 @@
 """Deep-shallow sorting of byte strings, with the lengths of common prefixes.
 
-The first bytes are sorted by multikey quicksort, which takes eight bytes as one
-character and splits all open groups at once. Strings that still agree after the
+The first bytes are sorted in full, eight at a time as one number, which splits
+all open groups at once. Strings that still agree after the
 shallow depth usually agree for long, so each such group goes into a blind trie: it
 stores only the places where strings part, finds a string's neighbour by looking at
 those places alone, and compares whole strings once for each insertion.
