@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flickwise.llm import archives, context_tree, decontaminate, near_duplicates, neighbours, pieces, quality, secret_scan
+from flickwise.llm import archives, context_tree, decontaminate, near_duplicates, neighbours, phrases, pieces, quality, secret_scan, shared_lines
 from flickwise.llm import repeated_passages as passages
 from flickwise.llm import token_counts as counts
 from flickwise.session import run_dir, table_path
@@ -123,3 +123,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return passages.remove_repeats(sized, length=400).select(
         "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines does each document share with many others, and what is left without them?"""
+    cleaned = shared_lines.drop_shared_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which words of each language form set phrases?"""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
