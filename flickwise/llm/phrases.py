@@ -1,16 +1,17 @@
 """Frequent phrases of a corpus and how strongly their words belong together.
 
 Each task indexes its shard of the texts by words, and the counts are summed over all
-shards. A first pass counts neighbouring pairs of words by their hashes. A phrase can only
-be frequent if all its pairs are, so the second pass cuts the texts at rare pairs and
-indexes what is left. The index is a bidirectional FM-index: a phrase is an interval of the
-sorted places in the text and one of the sorted places in the text read backwards,
-and both intervals follow when a word is added on either side.
+shards. A first pass counts runs of one to three words by their hashes. A phrase can only
+be frequent if all such runs in it are, so the second pass cuts the texts at rare pairs,
+indexes what is left, and lets no phrase grow by a rare run of three. The index is a
+bidirectional FM-index: a phrase is an interval of the sorted places in the text and one
+of the sorted places in the text read backwards, and both intervals follow when a
+word is added on either side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,10 @@ from flickwise.llm.tables import stored
 from flickwise.session import run_dir
 
 # Words indexed at a time.
-SHARD_WORDS = 2_000_000
-# Bits of the filter that tells tasks which words and pairs may be frequent (16 MB). Where
+SHARD_WORDS = 1_000_000
+# Words counted together before any phrase is built.
+RUN = 3
+# Bits of the filter that tells tasks which of these runs may be frequent (16 MB). Where
 # frequent ones are so many that it fills up, more rare phrases are counted; results stay the same.
 FILTER_BITS, SEGMENT_BITS = 27, 20
 BREAK = "."  # ends pieces, so it is never part of a word
@@ -48,8 +51,19 @@ class Shard:
         seed = xxhash.xxh3_64_intdigest(lang) & 0xFFFFFFFF
         self.hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in self.words.to_pylist()), np.uint64, len(self.words))
 
-    def pair_hashes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return mix(self.hashes[left] * GOLDEN + self.hashes[right])
+    def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For runs of 1, 2, ... words from each place on: their hash, and whether they hold no break."""
+        own = self.hashes[self.ids]
+        found, whole = own, self.ids > 0
+        yield found, whole
+        for k in range(1, RUN):
+            found, whole = longer(found[:-1], own[k:]), whole[:-1] & (self.ids[k:] > 0)
+            yield found, whole
+
+
+def longer(run: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash of a run of words with one more at its end."""
+    return mix(run * GOLDEN + word)
 
 
 def shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[str, Shard]]:
@@ -104,8 +118,12 @@ class Index:
         return tuple(x[real] for x in (of, word, self.step[at[first]], n, twin[of] + smaller))
 
 
-def phrases(text: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All phrases of 2 to ``longest`` words between breaks: rows of words, and how often each occurs."""
+def phrases(text: np.ndarray, longest: int, may_grow: Callable[[np.ndarray], np.ndarray] | None = None
+            ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All phrases of 2 to ``longest`` words between breaks: rows of words, and how often each occurs.
+
+    ``may_grow`` tells from the outermost ``RUN`` words where a word was added which phrases to go on with.
+    """
     if not len(text):
         return
     back, ahead = Index(text, longest), Index(text[::-1], longest)
@@ -120,21 +138,20 @@ def phrases(text: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.nda
         else:
             of, word, twin, size, low = ahead.extend(twin, size, low)
             found = np.column_stack([found[of], word])
+        if may_grow and length >= RUN:
+            keep = may_grow(found[:, :RUN] if length % 2 else found[:, -RUN:])
+            found, low, size, twin = found[keep], low[keep], size[keep], twin[keep]
         yield found, size
 
 
 def hashed_counts(documents: DataFrame, limit: int) -> DataFrame:
-    """``(key, n)``: how often words and pairs of neighbours occur, by hash, a row for each shard."""
+    """``(key, n)``: how often runs of up to three words occur, by hash, a row for each shard."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, shard in shards(batches, limit):
-            ids = shard.ids.astype(np.int64)
-            n = np.bincount(ids)[1:]
-            yield pa.record_batch([pa.array(shard.hashes[1:].view(np.int64)), pa.array(n)], names=["key", "n"])
-            pairs = (ids[:-1] * len(shard.words) + ids[1:])[(ids[:-1] > 0) & (ids[1:] > 0)]
-            pairs, n = np.unique(pairs, return_counts=True)
-            key = shard.pair_hashes(*np.divmod(pairs, len(shard.words)))
-            yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
+            for found, whole in shard.runs():
+                key, n = np.unique(found[whole], return_counts=True)
+                yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
 
     return documents.mapInArrow(rows, "key long, n long")
 
@@ -182,15 +199,22 @@ def phrase_counts(documents: DataFrame, longest: int = 5, least: int = 100, limi
             often = np.flatnonzero(may_be_frequent(bits.value, shard.hashes))
             often = often[often > 0]
             yield table(shard.words.take(pa.array(often)), n[often])
-            tied = (ids[:-1] > 0) & (ids[1:] > 0)
-            tied[tied] = may_be_frequent(bits.value, shard.pair_hashes(ids[:-1][tied], ids[1:][tied]))
+            _, (pairs, tied), *_ = shard.runs()
+            tied[tied] = may_be_frequent(bits.value, pairs[tied])
             last, first = np.append(tied, False), np.append(False, tied)  # has a partner after, before it
             inside = last | first
             text = np.zeros(2 * inside.sum() + 1, ids.dtype)  # a break may follow each word
             text[1::2] = ids[inside]
             goes_on = np.zeros(len(text), bool)
             goes_on[2::2] = last[inside]
-            for found, n in phrases(text[~goes_on], longest):
+
+            def may_grow(words: np.ndarray) -> np.ndarray:
+                run, *rest = shard.hashes[words.T]
+                for word in rest:
+                    run = longer(run, word)
+                return may_be_frequent(bits.value, run)
+
+            for found, n in phrases(text[~goes_on], longest, may_grow):
                 for k in range(0, len(n), 100_000):
                     words = [shard.words.take(pa.array(column)) for column in found[k:k + 100_000].T]
                     yield table(pc.binary_join_element_wise(*words, " "), n[k:k + 100_000])
