@@ -123,6 +123,12 @@ def phrases(text: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.nda
         yield found, size
 
 
+def sliced(rows: pa.RecordBatch, size: int = 100_000) -> Iterator[pa.RecordBatch]:
+    """Hand rows over in parts, so that Spark need not hold them all at once."""
+    for k in range(0, len(rows), size):
+        yield rows.slice(k, size)
+
+
 def hashed_counts(documents: DataFrame, limit: int) -> DataFrame:
     """``(key, n)``: how often words and pairs of neighbours occur, by hash, a row for each shard."""
 
@@ -130,11 +136,11 @@ def hashed_counts(documents: DataFrame, limit: int) -> DataFrame:
         for _, shard in shards(batches, limit):
             ids = shard.ids.astype(np.int64)
             n = np.bincount(ids)[1:]
-            yield pa.record_batch([pa.array(shard.hashes[1:].view(np.int64)), pa.array(n)], names=["key", "n"])
+            yield from sliced(pa.record_batch([pa.array(shard.hashes[1:].view(np.int64)), pa.array(n)], names=["key", "n"]))
             pairs = (ids[:-1] * len(shard.words) + ids[1:])[(ids[:-1] > 0) & (ids[1:] > 0)]
             pairs, n = np.unique(pairs, return_counts=True)
             key = shard.pair_hashes(*np.divmod(pairs, len(shard.words)))
-            yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
+            yield from sliced(pa.record_batch([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"]))
 
     return documents.mapInArrow(rows, "key long, n long")
 
