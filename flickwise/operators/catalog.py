@@ -44,6 +44,20 @@ def apply_catalog_changes(movies: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(upserted)
 
 
+def catalog_differences(delivered: DataFrame, movies: DataFrame) -> DataFrame:
+    """Movies that a delivered catalog adds, changes or removes, with their new and old text.
+
+    Text compares exactly; a null differs from an empty text and equals a null.
+    """
+    new = delivered.select("movie_id", F.struct("title", "genres").alias("_new"))
+    old = movies.select("movie_id", F.struct("title", "genres").alias("_old"))
+    same = F.col("_new.title").eqNullSafe(F.col("_old.title")) & F.col("_new.genres").eqNullSafe(F.col("_old.genres"))
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").when(~same, "changed"))
+    return (new.join(old, "movie_id", "full").withColumn("change", change).filter(F.col("change").isNotNull())
+            .select("movie_id", "change", "_new.title", "_new.genres", F.col("_old.title").alias("old_title"),
+                    F.col("_old.genres").alias("old_genres")))
+
+
 def cell_writes(df: DataFrame, row_key: str, family: str, names: Sequence[str],
                 values: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Turn columns into (row_key, family, qualifier, value) cells.

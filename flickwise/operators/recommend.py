@@ -170,7 +170,7 @@ NEIGHBOUR_BYTES = 32
 
 def candidate_scores(prefs: DataFrame, neighbours: DataFrame,
                      min_support: int = DEFAULT_MIN_SUPPORT,
-                     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+                     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES, reasons: bool = False) -> DataFrame:
     """Weighted-average predicted rating of each unseen movie for each user.
 
     Every movie ``i`` a user rated contributes ``w(i, j) * rating`` to each
@@ -188,6 +188,10 @@ def candidate_scores(prefs: DataFrame, neighbours: DataFrame,
     for that is joined by movie, and contributions are combined before their shuffle.
 
     ``neighbours`` should be materialized (its rows are counted first).
+
+    With ``reasons`` each candidate also names its greatest contribution: the movie
+    ``because_movie_id`` (the smallest id of equal ones), ``because_rating`` and its
+    ``share`` in all contributions. It is found in the same aggregation.
     """
     markers = neighbours.select(F.col("similar_movie_id").alias("_i"), "similar_movie_id").distinct()
     lists = (neighbours.select(F.col("movie_id").alias("_i"), "similar_movie_id", "weight")
@@ -197,20 +201,24 @@ def candidate_scores(prefs: DataFrame, neighbours: DataFrame,
     if neighbours.count() * NEIGHBOUR_BYTES <= max_broadcast_bytes:
         base = spread(base, "user_id")
         lists = F.broadcast(lists)
-    parts = (base.join(lists, "_i").select("user_id", "rating", F.inline("_list").alias("movie_id", "_w")))
+    parts = (base.join(lists, "_i").select("user_id", "_i", "rating", F.inline("_list").alias("movie_id", "_w")))
+    part = (F.col("_w") * F.col("rating")).alias("part")
+    greatest = [F.max(F.struct(part, (-F.col("_i")).alias("movie"), "rating")).alias("_top")] if reasons else []
+    named = [(-F.col("_top.movie")).alias("because_movie_id"), F.col("_top.rating").alias("because_rating"),
+             (F.col("_top.part") / F.col("_swr")).alias("share")] if reasons else []
     agg = (parts.groupBy("user_id", "movie_id")
            .agg(F.sum(F.col("_w") * F.col("rating")).alias("_swr"), F.sum("_w").alias("_sw"),
-                F.count("_w").alias("support"), F.count(F.lit(1)).alias("_parts")))
+                F.count("_w").alias("support"), F.count(F.lit(1)).alias("_parts"), *greatest))
     return (agg.filter((F.col("_parts") == F.col("support")) & (F.col("support") >= min_support))
-            .select("user_id", "movie_id", (F.col("_swr") / F.col("_sw")).alias("score"), "support"))
+            .select("user_id", "movie_id", (F.col("_swr") / F.col("_sw")).alias("score"), "support", *named))
 
 
-def top_recommendations(candidates: DataFrame, n: int = DEFAULT_RECOMMENDATIONS) -> DataFrame:
-    """The ``n`` best-scored candidates per user, ranked by score then movie id."""
+def top_recommendations(candidates: DataFrame, n: int = DEFAULT_RECOMMENDATIONS, *more: str) -> DataFrame:
+    """The ``n`` best-scored candidates per user, ranked by score then movie id, with the columns ``more``."""
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
     return (candidates.withColumn("rank", F.row_number().over(order))
             .filter(F.col("rank") <= n)
-            .select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "score"))
+            .select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "score", *more))
 
 
 def pack_ranked(rows: DataFrame, key: str, list_name: str, *fields: str) -> DataFrame:

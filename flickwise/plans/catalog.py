@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from flickwise.operators import catalog, recommend
 from flickwise.session import materialize, run_dir
 from flickwise.sinks import serving
+from flickwise.sources import catalog_files
 from flickwise.sources.tables import MOVIES, read_table
 
 SIMILAR_ITEMS_SCHEMA = T.StructType([
@@ -41,18 +42,30 @@ def catalog_load(spark: SparkSession, tables_dir: str, table_path: str | None =
     return serving.read_current(spark, table_path, MOVIES)
 
 
-def catalog_files_load(spark: SparkSession, path: str, table_path: str | None = None) -> DataFrame:
+def catalog_files_load(spark: SparkSession, path: str, table_path: str | None = None,
+                       rejects_path: str | None = None) -> DataFrame:
     """Load a catalog from headerless CSV files of movie id, title and genres into a serving table.
 
     Values may be quoted, with quotes inside them doubled, and then hold commas
-    and line breaks. Records without a whole number as movie id are left out.
+    and line breaks. Records that cannot be read go to a rejects table.
     """
-    table_path = table_path or f"{run_dir(spark, 'catalog')}/table"
-    rows = spark.read.schema(MOVIES).csv(path, multiLine=True, quote='"', escape='"')
-    serving.publish(catalog.catalog_rows(rows.filter(F.col("movie_id").isNotNull())), table_path)
+    base = run_dir(spark, "catalog")
+    table_path = table_path or f"{base}/table"
+    rows, rejects = catalog_files.read_catalog(spark, path)
+    rejects.write.mode("errorifexists").parquet(rejects_path or f"{base}/rejects")
+    serving.publish(rows, table_path)
     return serving.read_current(spark, table_path, MOVIES)
 
 
+def catalog_files_refresh(spark: SparkSession, path: str, movies: DataFrame, table_path: str | None = None,
+                          rejects_path: str | None = None) -> DataFrame:
+    """Publish a full catalog delivered as CSV files, and report what it changes in ``movies``.
+
+    One row per movie that was added, changed or removed, with its new and old text.
+    """
+    return catalog.catalog_differences(catalog_files_load(spark, path, table_path, rejects_path), movies)
+
+
 def catalog_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Apply catalog changes and publish the new catalog version to its own folder.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flickwise.functions.formats import counts_line
-from flickwise.operators import counters, enrich, recommend
+from flickwise.operators import counters, enrich, funnel, recommend
 from flickwise.session import materialize, run_dir
 from flickwise.sinks import serving, text
 from flickwise.sources import exports, row_documents
@@ -104,6 +104,20 @@ def weblog_field_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
     return counts
 
 
+def weblog_title_funnel(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Per movie, the web visitors who viewed its page, then played it, then rated it."""
+    return _title_funnel(weblog_parse(spark, tables_dir, rejects_path), read_table(spark, tables_dir, "movies"))
+
+
+def weblog_files_title_funnel(spark: SparkSession, path: str, movies: DataFrame, rejects_path: str | None = None) -> DataFrame:
+    """The same from web log files read from ``path`` (a file, folder or glob)."""
+    return _title_funnel(weblog_files_parse(spark, path, rejects_path), movies)
+
+
+def _title_funnel(parsed: DataFrame, movies: DataFrame) -> DataFrame:
+    return funnel.title_funnel(materialize(funnel.step_events(parsed)), movies)
+
+
 # --- messages -------------------------------------------------------------
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,6 +211,37 @@ def similarity_import_symmetric(spark: SparkSession, tables_dir: str, table_path
     return similarity_import(spark, tables_dir, table_path, symmetric=True)
 
 
+def exports_publish(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish an external recommender's exports as lists with titles, one table for users and one for movies."""
+    return _publish_exports(spark, _export_lines(spark, tables_dir), read_table(spark, tables_dir, "movies"), root)
+
+
+def export_files_publish(spark: SparkSession, users_path: str, pairs_path: str, movies: DataFrame,
+                         root: str | None = None) -> DataFrame:
+    """The same from the text files of two export folders."""
+    lines = _export_files(spark, users_path, "user_lists").unionByName(_export_files(spark, pairs_path, "item_pairs"))
+    return _publish_exports(spark, lines, movies, root)
+
+
+def _publish_exports(spark: SparkSession, lines: DataFrame, movies: DataFrame, root: str | None) -> DataFrame:
+    """New lists replace those with the same key in ``<root>/user_lists`` and ``<root>/movie_lists``; others stay."""
+    base = run_dir(spark, "exports_publish")
+    root = root or base
+    elements, bad_lists = exports.parse_user_lists(lines)
+    pairs, bad_pairs = exports.parse_item_pairs(lines)
+    bad_lists.unionByName(bad_pairs).write.mode("errorifexists").parquet(f"{base}/rejects")
+    found = {"user": exports.titled_user_lists(lines, elements, movies),
+             "movie": exports.titled_item_lists(exports.rank_pairs(pairs), movies)}
+    published = None
+    for kind, lists in found.items():
+        path, lists = f"{root}/{kind}_lists", materialize(lists)
+        serving.ensure_table(spark, path, lists.schema)
+        serving.publish(serving.keyed_upsert(serving.read_current(spark, path, lists.schema), lists, ["list_key"]), path, ensure=False)
+        rows = serving.read_current(spark, path, lists.schema).select(F.lit(kind).alias("list_kind"), "list_key", "entries")
+        published = rows if published is None else published.unionByName(rows)
+    return published
+
+
 def explode_similar_bags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per neighbour tuple of exported neighbour bags."""
     return exports.explode_item_bags(_export_lines(spark, tables_dir))
@@ -395,3 +440,38 @@ SELECT doc_id, row_index, cell_index, CAST(position AS INTEGER) AS position, use
             THEN CAST(trim(substr(e, strpos(e, ':') + 1), {_WS}) AS DOUBLE) END AS score
 FROM x
 """
+
+_FIRST_STEP = "SELECT visitor, movie_id, min(happened) AS since FROM steps WHERE step = 'page_view' GROUP BY visitor, movie_id"
+_NEXT_STEP = """
+SELECT s.visitor, s.movie_id, min(s.happened) AS since FROM steps s JOIN {before} b ON b.visitor = s.visitor AND b.movie_id = s.movie_id
+WHERE s.step = '{step}' AND s.happened >= b.since GROUP BY s.visitor, s.movie_id"""
+WEBLOG_TITLE_FUNNEL_SQL = f"""
+WITH steps AS (
+  SELECT c1 AS visitor, c10 AS movie_id, lower(trim(c12, ' ' || chr(9) || chr(13) || chr(10))) AS step,
+         TRY_STRPTIME(c2, '%Y-%m-%d %H:%M:%S') AS happened
+  FROM ({WEBLOG_PARSE_SQL}) w WHERE c1 <> '' AND c10 NOT IN ('', '-') AND regexp_full_match(c2, '.{{19}}')),
+viewed AS ({_FIRST_STEP}),
+played AS ({_NEXT_STEP.format(before="viewed", step="play_start")}),
+rated AS ({_NEXT_STEP.format(before="played", step="rate")})
+SELECT v.movie_id, any_value(m.title) AS title, count(*) AS viewers, count(p.visitor) AS players, count(r.visitor) AS raters
+FROM viewed v LEFT JOIN played p USING (visitor, movie_id) LEFT JOIN rated r USING (visitor, movie_id)
+LEFT JOIN movies m ON CAST(m.movie_id AS VARCHAR) = v.movie_id
+WHERE v.since IS NOT NULL GROUP BY v.movie_id
+"""
+
+EXPORTS_PUBLISH_SQL = f"""
+WITH accepted AS (
+  SELECT file_name, line_no, trim(split_part(line, chr(9), 1), ' ' || chr(9) || chr(13) || chr(10)) AS list_key,
+         trim(substr(line, strpos(line, chr(9)) + 1), ' ' || chr(9) || chr(13) || chr(10)) AS body
+  FROM export_lines WHERE export_kind = 'user_lists' AND strpos(line, chr(9)) > 0),
+newest AS (SELECT * FROM accepted WHERE body LIKE '[%' AND body LIKE '%]' AND length(body) > 1
+           QUALIFY row_number() OVER (PARTITION BY list_key ORDER BY file_name DESC, line_no DESC) = 1),
+entries AS (
+  SELECT 'user' AS list_kind, n.list_key, e.position, e.movie_id, e.score
+  FROM newest n LEFT JOIN ({RECOMMENDATIONS_IMPORT_SQL}) e ON e.file_name = n.file_name AND e.line_no = n.line_no
+  UNION ALL SELECT 'movie', movie_id, rank, similar_movie_id, similarity FROM ({SIMILARITY_IMPORT_SQL}) s)
+SELECT list_kind, list_key,
+       COALESCE(list({{'position': position, 'movie_id': e.movie_id, 'title': title, 'genres': genres, 'score': score}}
+                     ORDER BY position) FILTER (position IS NOT NULL), []) AS entries
+FROM entries e LEFT JOIN movies m ON CAST(m.movie_id AS VARCHAR) = e.movie_id GROUP BY list_kind, list_key
+"""

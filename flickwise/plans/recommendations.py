@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flickwise.functions.formats import recommendation_list_line, similarity_line
-from flickwise.operators import enrich, recommend
+from flickwise.operators import enrich, popularity, recommend, shortlists
 from flickwise.session import materialize, run_dir
 from flickwise.sinks import serving, text
 from flickwise.sources.exports import requested_user_ids
@@ -72,13 +72,17 @@ def candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scores(materialize(rating_preferences(spark, tables_dir)))
 
 
-def _scores(prefs: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """Candidate scores of all users, or of those in ``users`` alone; neighbours come from everyone's ratings."""
+def learned_neighbours(prefs: DataFrame) -> DataFrame:
+    """The scoring neighbours that follow from materialized preferences, written once."""
     capped = materialize(recommend.cap_latest(prefs))
-    neighbours = materialize(recommend.top_neighbours(recommend.scored_pairs(capped),
-                                                      recommend.DEFAULT_SCORING_NEIGHBOURS))
+    return materialize(recommend.top_neighbours(recommend.scored_pairs(capped), recommend.DEFAULT_SCORING_NEIGHBOURS))
+
+
+def _scores(prefs: DataFrame, users: DataFrame | None = None, reasons: bool = False) -> DataFrame:
+    """Candidate scores of all users, or of those in ``users`` alone; neighbours come from everyone's ratings."""
+    neighbours = learned_neighbours(prefs)
     asked = prefs if users is None else materialize(prefs.join(users.distinct(), "user_id", "left_semi"))
-    return recommend.candidate_scores(asked, neighbours)
+    return recommend.candidate_scores(asked, neighbours, reasons=reasons)
 
 
 def user_recommendations(spark: SparkSession, tables_dir: str,
@@ -87,6 +91,41 @@ def user_recommendations(spark: SparkSession, tables_dir: str,
     return recommend.top_recommendations(candidate_scores(spark, tables_dir), n)
 
 
+def recommendation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each recommendation with the rated movie that contributed most to it, to say 'because you rated ...'."""
+    scores = _scores(materialize(rating_preferences(spark, tables_dir)), reasons=True)
+    recs = recommend.top_recommendations(scores, recommend.DEFAULT_RECOMMENDATIONS, "because_movie_id", "because_rating", "share")
+    movies = read_table(spark, tables_dir, "movies")
+    title = lambda key, name: movies.select(F.col("movie_id").alias(key), F.col("title").alias(name))
+    return (recs.join(title("movie_id", "title"), "movie_id", "left").join(title("because_movie_id", "because_title"), "because_movie_id", "left")
+            .select("user_id", "rank", "movie_id", "title", "because_movie_id", "because_title", "because_rating", "share"))
+
+
+def home_recommendations(spark: SparkSession, tables_dir: str, table_path: str | None = None,
+                         n: int = recommend.DEFAULT_RECOMMENDATIONS) -> DataFrame:
+    """``n`` unrated movies for every user: personal recommendations first, then the most rated movies.
+
+    Also publishes one list per user as a serving table, which replaces its last version.
+    """
+    table_path = table_path or f"{run_dir(spark, 'home_recommendations')}/table"
+    ratings = read_table(spark, tables_dir, "movie_ratings")
+    prefs = materialize(recommend.rating_preferences(ratings))
+    recs = materialize(recommend.top_recommendations(_scores(prefs), n))
+    have = recs.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("have"))
+    short = materialize(ratings.select("user_id").distinct().join(have, "user_id", "left")
+                        .select("user_id", F.coalesce("have", F.lit(0)).alias("have")).filter(F.col("have") < n))
+    ranking = materialize(shortlists.places(popularity.item_rating_counts(ratings)))
+    seen = prefs.select("user_id", "movie_id").unionByName(recs.select("user_id", "movie_id"))
+    popular = (shortlists.first_unseen(short.select("user_id", (n - F.col("have")).alias("n")), seen, ranking).join(short, "user_id")
+               .select("user_id", (F.col("have") + F.col("turn")).cast("int").alias("rank"), "movie_id",
+                       F.lit("popular").alias("reason"), F.lit(None).cast("double").alias("score")))
+    rows = recs.select("user_id", "rank", "movie_id", F.lit("similar").alias("reason"), "score").unionByName(popular)
+    titles = read_table(spark, tables_dir, "movies").select("movie_id", "title")
+    rows = materialize(rows.join(titles, "movie_id", "left").select("user_id", "rank", "movie_id", "title", "reason", "score"))
+    serving.publish(recommend.pack_ranked(rows, "user_id", "recommendations", "movie_id", "title", "reason", "score"), table_path)
+    return rows
+
+
 def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of the catalog recommended to anyone and of users who got a recommendation."""
     prefs = materialize(rating_preferences(spark, tables_dir))
@@ -355,3 +394,34 @@ SELECT catalog_movies, recommended_movies, recommended_catalog_movies, users, us
        users_with_recommendations / users AS user_coverage
 FROM c
 """
+
+RECOMMENDATION_REASONS_SQL = f"""
+WITH prefs AS ({PREFERENCES_SQL}),
+nb AS ({_topk_sql(LLR_PAIRS_SQL, 'w', 100, True)}),
+parts AS (
+  SELECT r.user_id, r.rank, r.movie_id, p.movie_id AS because_movie_id, p.rating AS because_rating, nb.weight * p.rating AS part
+  FROM ({USER_RECOMMENDATIONS_SQL}) r JOIN prefs p ON p.user_id = r.user_id
+  JOIN nb ON nb.movie_id = p.movie_id AND nb.similar_movie_id = r.movie_id),
+best AS (
+  SELECT *, part / SUM(part) OVER (PARTITION BY user_id, movie_id) AS share,
+         row_number() OVER (PARTITION BY user_id, movie_id ORDER BY part DESC, because_movie_id) AS rn FROM parts)
+SELECT b.user_id, b.rank, b.movie_id, m.title, b.because_movie_id, o.title AS because_title, b.because_rating, b.share
+FROM best b LEFT JOIN movies m ON m.movie_id = b.movie_id LEFT JOIN movies o ON o.movie_id = b.because_movie_id
+WHERE rn = 1
+"""
+
+HOME_RECOMMENDATIONS_SQL = f"""
+WITH recs AS ({USER_RECOMMENDATIONS_SQL}),
+prefs AS ({PREFERENCES_SQL}),
+counts AS (SELECT movie_id, count(*) AS n FROM movie_ratings GROUP BY movie_id),
+choices AS (
+  SELECT user_id, 0 AS turn, rank AS place, movie_id, 'similar' AS reason, score FROM recs
+  UNION ALL
+  SELECT u.user_id, 1, row_number() OVER (PARTITION BY u.user_id ORDER BY c.n DESC, c.movie_id), c.movie_id, 'popular', NULL
+  FROM (SELECT DISTINCT user_id FROM movie_ratings) u CROSS JOIN counts c
+  WHERE NOT EXISTS (SELECT 1 FROM prefs p WHERE p.user_id = u.user_id AND p.movie_id = c.movie_id)
+    AND NOT EXISTS (SELECT 1 FROM recs r WHERE r.user_id = u.user_id AND r.movie_id = c.movie_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY turn, place) AS rank FROM choices)
+SELECT r.user_id, CAST(r.rank AS INTEGER) AS rank, r.movie_id, m.title, r.reason, r.score
+FROM ranked r LEFT JOIN movies m ON m.movie_id = r.movie_id WHERE r.rank <= 6
+"""

@@ -12,15 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flickwise.session import run_dir, table_path
+from flickwise.plans import recommendations
+from flickwise.session import materialize, run_dir, table_path
 from flickwise.sources.tables import read_table, stream_table
-from flickwise.streaming import jobs, logs
+from flickwise.streaming import jobs, live, logs
 
 DEFAULT_TOPICS = "reviews,comments"
 
 
-def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, table_path(tables_dir, "rating_events"), "rating_events", max_files_per_trigger=1)
+def _events(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The event table as a stream; all available files make one batch unless their number is limited."""
+    return stream_table(spark, table_path(tables_dir, "rating_events"), "rating_events", max_files_per_trigger)
 
 
 def _run(query) -> None:
@@ -96,6 +98,26 @@ def top_items_realtime(spark: SparkSession, tables_dir: str, n: int = 10) -> Dat
             .select("rank", "movie_id", "rating_count", "title", "genres"))
 
 
+def live_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommendations of all users with new rating events, as they stand after the stream."""
+    base = run_dir(spark, "live_recommendations")
+    prefs = materialize(recommendations.rating_preferences(spark, tables_dir))
+    _run(live.live_recommendations_stream(_events(spark, tables_dir), prefs, recommendations.learned_neighbours(prefs),
+                                          f"{base}/out", f"{base}/checkpoint", available_now=True))
+    return live.live_lists(spark, f"{base}/out").select("user_id", F.inline("recommendations"))
+
+
+def ratings_files_take_in(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Take in the ratings files that have arrived in ``path`` since the last run; return all current ratings.
+
+    Give a lasting ``out_dir`` to go on where the last run ended.
+    """
+    out_dir = out_dir or run_dir(spark, "ratings_files")
+    _run(live.ratings_files_stream(live.rating_file_lines(spark, path), f"{out_dir}/table", f"{out_dir}/checkpoint",
+                                   available_now=True))
+    return live.current_file_ratings(spark, f"{out_dir}/table")
+
+
 def stream_event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events received in each micro-batch, with the message 'Received N flume events.'."""
     base = run_dir(spark, "stream_event_count")
@@ -146,17 +168,17 @@ def stream_multi_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.groupBy("movie_id").agg(F.sum("rating_count").cast("bigint").alias("rating_count"))
 
 
-def stream_field_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_field_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Web log lines per event name within each micro-batch of the log stream."""
     base = run_dir(spark, "stream_field_counts")
-    lines = stream_table(spark, table_path(tables_dir, "weblog_lines"), "weblog_lines", max_files_per_trigger=1)
+    lines = stream_table(spark, table_path(tables_dir, "weblog_lines"), "weblog_lines", max_files_per_trigger)
     _run(jobs.field_counts_stream(lines, f"{base}/out", f"{base}/checkpoint", available_now=True))
     return logs.read_log(spark, f"{base}/out/counts", jobs.FIELD_COUNTS).select(
         logs.BATCH_ID, "key", "line_count")
 
 
-def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, table_path(tables_dir, "topic_messages"), "topic_messages", max_files_per_trigger=1)
+def _messages(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_table(spark, table_path(tables_dir, "topic_messages"), "topic_messages", max_files_per_trigger)
 
 
 def stream_topic_filter(spark: SparkSession, tables_dir: str, topics: str = DEFAULT_TOPICS) -> DataFrame:
@@ -232,3 +254,23 @@ t AS (SELECT CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []:
                   ELSE string_split(rtrim(value, ' '), ' ') END AS toks FROM m)
 SELECT word, count(*) AS word_count FROM (SELECT unnest(toks) AS word FROM t) w GROUP BY word
 """
+
+LIVE_RECOMMENDATIONS_SQL = f"""
+WITH events AS (
+  SELECT CAST(user_id AS BIGINT) AS user_id, CAST(movie_id AS BIGINT) AS movie_id, rating,
+         COALESCE(event_time, received_at) AS rated_at
+  FROM ({PARSED_EVENTS_SQL}) e
+  WHERE regexp_full_match(user_id, '[+-]?[0-9]+') AND regexp_full_match(movie_id, '[+-]?[0-9]+') AND rating BETWEEN 0.5 AND 5),
+every AS (SELECT user_id, movie_id, rating, rated_at FROM events
+          UNION ALL SELECT user_id, movie_id, rating, rated_at FROM movie_ratings WHERE rating BETWEEN 0.5 AND 5),
+prefs AS (SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating FROM every
+          WHERE user_id IN (SELECT user_id FROM events) GROUP BY user_id, movie_id),
+nb AS ({recommendations._topk_sql(recommendations.LLR_PAIRS_SQL, 'w', 100, True)}),
+scores AS (
+  SELECT p.user_id, nb.similar_movie_id AS movie_id, SUM(nb.weight * p.rating) / SUM(nb.weight) AS score
+  FROM prefs p JOIN nb ON nb.movie_id = p.movie_id GROUP BY 1, 2 HAVING count(*) >= 2),
+ranked AS (
+  SELECT s.*, row_number() OVER (PARTITION BY s.user_id ORDER BY score DESC, s.movie_id) AS rank FROM scores s
+  WHERE NOT EXISTS (SELECT 1 FROM prefs p WHERE p.user_id = s.user_id AND p.movie_id = s.movie_id))
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, score FROM ranked WHERE rank <= 6
+"""

@@ -64,13 +64,25 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     return True
 
 
-def publish(df: DataFrame, path: str, version: str | None = None, ensure: bool = True) -> str:
-    """Write ``df`` as a new complete version of the table at ``path``."""
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """Id of the newest published version; None when there is no such table."""
+    try:
+        return spark.read.schema(f"{VERSION} string").parquet(_published(path)).agg(F.max(VERSION)).first()[0]
+    except AnalysisException:
+        return None
+
+
+def publish(df: DataFrame, path: str, version: str | None = None, ensure: bool = True,
+            by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new complete version of the table at ``path``.
+
+    The version's files are put into folders by the columns ``by``, which readers can filter on.
+    """
     if ensure:
         ensure_table(df.sparkSession, path, df.schema)
     version = version or new_version()
     (df.withColumn(VERSION, F.lit(version))
-     .write.mode("append").partitionBy(VERSION).parquet(path))
+     .write.mode("append").partitionBy(VERSION, *by).parquet(path))
     _mark_published(df.sparkSession, path, version)
     return version
 

@@ -30,10 +30,29 @@ def decode_b64_text(col):
     return utf8_text(F.try_to_binary(col, F.lit("base64")))
 
 
+# Only what the JSON standard allows.
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json(text):
+    """True if a text is exactly one valid JSON value.
+
+    The parser stops at the end of the first value, whatever follows. So the text is
+    read once as the only element of an array and once as the value of a field: what
+    could end one of them early is an error in the other.
+    """
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
+    field = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value string", STRICT)
+    return F.coalesce((F.size(alone) == 1) & (field["value"].isNotNull() | (F.trim(text) == "null")), F.lit(False))
+
+
 def parse_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split documents into (parsed, rejects); rejects are not valid JSON."""
-    parsed = docs.withColumn("_doc", F.from_json("body", DOCUMENT, {"mode": "PERMISSIVE"}))
-    valid = F.col("_doc").isNotNull() & F.col("_doc.Row").isNotNull()
+    """Split documents into (parsed, rejects); rejects are not valid JSON.
+
+    Valid documents without rows, or of another form, are parsed and simply have none.
+    """
+    parsed = docs.withColumn("_doc", F.from_json("body", DOCUMENT, STRICT))
+    valid = is_json(F.col("body"))
     rejects = parsed.filter(~valid).select("doc_id", "table_name", "fetched_at", "body",
                                            F.lit("invalid_json").alias("reason"))
     return parsed.filter(valid), rejects

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flickwise.functions.text import decimal_or_null, split_spaces_keep_leading, trim_ws, utf8_text
+from flickwise.functions.text import decimal_or_null, integer_or_null, split_spaces_keep_leading, trim_ws, utf8_text
 
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
@@ -50,13 +50,20 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 # --- ratings files --------------------------------------------------------
 
-def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+# Epoch seconds up to the end of the year 9999.
+LAST_SECOND = 253402300799
+
+
+def parse_rating_lines(lines: DataFrame, timed: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split exported ratings lines into (ratings, rejects).
 
     A line is cut at every maximal run of ':' or ',' (so '7::::4::9' reads as
     user 7, movie 4, rating 9) and each piece is trimmed. Accepted: at least
     three pieces, non-empty user and movie, and a plain decimal rating; further
     pieces are ignored. Ids stay text exactly as written after trimming.
+
+    With ``timed`` a line also needs a rating from 0.5 to 5.0 and, as its fourth
+    piece, a whole number of epoch seconds from 1970 on, which gives ``rated_at``.
     """
     pieces = F.transform(F.split(F.col("line"), "[:,]+", -1), lambda p: trim_ws(p))
     staged = lines.withColumn("_p", pieces)
@@ -65,9 +72,15 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (F.when(F.size("_p") < 3, F.lit("too_few_fields"))
               .when((F.length(user) == 0) | (F.length(movie) == 0), F.lit("empty_id"))
               .when(rating.isNull(), F.lit("rating_not_a_number")))
+    time = []
+    if timed:
+        epoch = integer_or_null(F.get(F.col("_p"), 3))
+        reason = (reason.when(~rating.between(0.5, 5.0), F.lit("rating_out_of_range"))
+                  .when(~F.coalesce(epoch.between(0, LAST_SECOND), F.lit(False)), F.lit("no_valid_time")))
+        time = [F.timestamp_seconds(epoch).alias("rated_at")]
     staged = staged.withColumn("_reason", reason)
     accepted = staged.filter(F.col("_reason").isNull()).select(
-        "file_name", "line_no", user.alias("user_id"), movie.alias("movie_id"), rating.alias("rating"))
+        "file_name", "line_no", user.alias("user_id"), movie.alias("movie_id"), rating.alias("rating"), *time)
     rejects = staged.filter(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason"))
     return accepted, rejects

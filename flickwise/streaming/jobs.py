@@ -112,12 +112,13 @@ def item_counts_stream(events: DataFrame, out_dir: str, checkpoint: str, availab
 
 def running_counts_stream(events: DataFrame, out_dir: str, checkpoint: str, stored: DataFrame | None = None,
                           available_now: bool = False, horizon: str | None = None) -> StreamingQuery:
-    """All-time counts per movie kept in the checkpointed state store.
+    """All-time counts per movie, as a keyed log of totals.
 
-    Each batch upserts the totals it changed -- as absolute values plus the
-    stored live total of the movie when ``stored`` is given -- into the keyed
-    log ``<out>/totals``, stamped with ``updated_at``. Unreadable bodies go to
-    ``<out>/quarantine``.
+    Each batch adds its events to the totals of their movies and appends the new
+    values, stamped with ``updated_at``, to ``<out>/totals``. They start from the
+    stored live totals when ``stored`` is given. A replayed batch adds to the
+    totals before it, so it gives the same values again. Unreadable bodies go to
+    ``<out>/quarantine``; the streaming state holds event ids alone.
 
     The first start saves the stored totals in ``<out>/stored`` and every later
     one takes them from there, so a restart may be given the table that this job
@@ -126,33 +127,27 @@ def running_counts_stream(events: DataFrame, out_dir: str, checkpoint: str, stor
     spark = events.sparkSession
     logs.create_log(spark, f"{out_dir}/totals", TOTALS)
     logs.create_log(spark, f"{out_dir}/quarantine", REJECTED_EVENTS)
-    base = None
     if stored is not None:
         saved = f"{out_dir}/stored"
         if not serving.table_exists(spark, saved):
             serving.publish(stored.select("movie_id", F.coalesce("rating_count", F.lit(0)).cast("bigint")
                                           .alias("rating_count"), "updated_at"), saved, ensure=False)
-        base = serving.read_current(spark, saved, TOTALS)
-        logs.append_batch(base, f"{out_dir}/totals", -1)
-        base = base.select("movie_id", F.col("rating_count").alias("_stored"))
-    # A rejected event forms a group of its own, so one query serves both outputs.
-    rejected = F.when(F.col("reason").isNotNull(), F.struct("event_id", "received_at", "body", "reason"))
-    running = (ev.parse_events(ev.distinct_events(events, horizon))
-               .select(F.when(F.col("reason").isNull(), F.col("movie_id")).alias("movie_id"), rejected.alias("rejected"))
-               .groupBy("movie_id", "rejected").agg(F.count(F.lit(1)).alias("rating_count")))
+        logs.append_batch(serving.read_current(spark, saved, TOTALS), f"{out_dir}/totals", -1)
+    columns = ["rating_count", "updated_at"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        logs.append_batch(batch.filter(F.col("rejected").isNotNull()).select("rejected.*"),
-                          f"{out_dir}/quarantine", batch_id)
-        totals = batch.filter(F.col("rejected").isNull()).select("movie_id", "rating_count")
-        if base is not None:
-            totals = (totals.join(base, "movie_id", "left")
-                      .select("movie_id", (F.col("rating_count") + F.coalesce("_stored", F.lit(0))).alias("rating_count")))
-        logs.append_batch(totals.withColumn("updated_at", F.current_timestamp()), f"{out_dir}/totals", batch_id)
-        batch.unpersist()
+        logs.compact(spark, f"{out_dir}/totals", TOTALS, batch_id, lambda log: logs.latest_per_key(log, ["movie_id"], columns))
+        parsed = ev.parse_events(batch).persist()
+        logs.append_batch(ev.rejected_events(parsed), f"{out_dir}/quarantine", batch_id)
+        before = logs.read_log(spark, f"{out_dir}/totals", TOTALS).filter(F.col(logs.BATCH_ID) < batch_id)
+        before = logs.latest_per_key(before, ["movie_id"], columns).select("movie_id", F.col("rating_count").alias("_before"))
+        totals = (batch_item_counts(ev.accepted_events(parsed)).join(before, "movie_id", "left")
+                  .select("movie_id", (F.col("rating_count") + F.coalesce("_before", F.lit(0))).alias("rating_count"),
+                          F.current_timestamp().alias("updated_at")))
+        logs.append_batch(totals, f"{out_dir}/totals", batch_id)
+        parsed.unpersist()
 
-    return start(running.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return start(ev.distinct_events(events, horizon).writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def event_count_stream(events: DataFrame, out_dir: str, checkpoint: str,
@@ -276,12 +271,14 @@ def topic_filter_stream(messages: DataFrame, topics: list[str], out_dir: str, ch
 def word_count_stream(messages: DataFrame, topics: list[str], out_dir: str, checkpoint: str,
                       console_rows: int = 0, available_now: bool = False) -> StreamingQuery:
     """All-time word counts of subscribed messages, upserted to a totals log each batch."""
-    logs.create_log(messages.sparkSession, out_dir, WORD_COUNTS)
+    spark = messages.sparkSession
+    logs.create_log(spark, out_dir, WORD_COUNTS)
     words = (subscribed_messages(messages, topics)
              .select(F.explode(split_spaces_keep_leading(F.col("value"))).alias("word"))
              .groupBy("word").agg(F.count(F.lit(1)).alias("word_count")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        logs.compact(spark, out_dir, WORD_COUNTS, batch_id, lambda log: logs.latest_per_key(log, ["word"], ["word_count"]))
         if console_rows:
             batch.orderBy(F.col("word_count").desc(), "word").show(console_rows, truncate=False)
         logs.append_batch(batch, out_dir, batch_id)

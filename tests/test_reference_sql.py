@@ -13,7 +13,7 @@ import os
 import pytest
 
 from frame_checks import assert_frames_match, duck_for
-from flickwise.plans import catalog, feeds, imports, popularity, recommendations, streams
+from flickwise.plans import catalog, evaluation, feeds, imports, popularity, recommendations, streams
 
 CASES = [
     (imports.ratings_dat_clean, imports.RATINGS_DAT_CLEAN_SQL),
@@ -29,6 +29,13 @@ CASES = [
     (imports.item_details, imports.ITEM_DETAILS_SQL),
     (imports.flatten_row_exports, imports.FLATTEN_ROW_EXPORTS_SQL),
     (imports.row_export_user_lists, imports.ROW_EXPORT_USER_LISTS_SQL),
+    (imports.weblog_title_funnel, imports.WEBLOG_TITLE_FUNNEL_SQL),
+    (imports.exports_publish, imports.EXPORTS_PUBLISH_SQL),
+    (evaluation.recommender_evaluation, evaluation.RECOMMENDER_EVALUATION_SQL),
+    (evaluation.recommender_agreement, evaluation.RECOMMENDER_AGREEMENT_SQL),
+    (recommendations.recommendation_reasons, recommendations.RECOMMENDATION_REASONS_SQL),
+    (recommendations.home_recommendations, recommendations.HOME_RECOMMENDATIONS_SQL),
+    (streams.live_recommendations, streams.LIVE_RECOMMENDATIONS_SQL),
     (popularity.item_rating_counts, popularity.ITEM_RATING_COUNTS_SQL),
     (popularity.distinct_item_count, popularity.DISTINCT_ITEM_COUNT_SQL),
     (popularity.top_items, popularity.TOP_ITEMS_SQL),
