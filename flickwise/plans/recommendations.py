@@ -373,12 +373,14 @@ FROM ({USER_RECOMMENDATIONS_SQL}) r GROUP BY user_id
 
 
 def matrix_factorization_recommendations(spark: SparkSession, tables_dir: str, n: int = 6) -> DataFrame:
-    """Top-``n`` movies per user from an ALS latent-factor model of the preferences."""
+    """The ``n`` best unrated movies per user by an ALS latent-factor model of the preferences."""
     from flickwise.operators import factorization
+
     prefs = materialize(rating_preferences(spark, tables_dir))
     model = factorization.train_als(prefs)
     return factorization.factor_recommendations(model, prefs, n)
 
+
 RECOMMENDATION_COVERAGE_SQL = f"""
 WITH recs AS ({USER_RECOMMENDATIONS_SQL}),
 prefs AS ({PREFERENCES_SQL}),
