@@ -49,6 +49,24 @@ def rating_preferences(ratings: DataFrame) -> DataFrame:
                     F.col("_latest.rated_at").alias("rated_at")))
 
 
+def merged_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
+    """One rating per (user, movie) from several feeds: the latest, then the highest, then that of the first feed.
+
+    ``feed`` names where it comes from and ``feed_count`` is the number of feeds that
+    have any valid rating of the user and movie.
+    """
+    names = list(feeds)
+    stacked = None
+    for place, rows in enumerate(feeds.values()):
+        rows = rows.filter(valid_rating()).select("user_id", "movie_id", "rating", "rated_at", F.lit(place).alias("_feed"))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    latest = F.max(F.struct("rated_at", "rating", (-F.col("_feed")).alias("first"))).alias("_latest")
+    held_by = F.bit_count(F.bit_or(F.expr("shiftleft(1, _feed)")))
+    return (stacked.groupBy("user_id", "movie_id").agg(latest, held_by.alias("feed_count"))
+            .select("user_id", "movie_id", "_latest.rating", "_latest.rated_at",
+                    F.get(F.array(*map(F.lit, names)), -F.col("_latest.first")).alias("feed"), "feed_count"))
+
+
 def cap_latest(prefs: DataFrame, cap: int = DEFAULT_USER_CAP) -> DataFrame:
     """Each user's ``cap`` latest preferences (rated_at descending, movie id ascending)."""
     order = Window.partitionBy("user_id").orderBy(F.col("rated_at").desc(), F.col("movie_id").asc())

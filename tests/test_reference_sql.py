@@ -13,7 +13,7 @@ import os
 import pytest
 
 from frame_checks import assert_frames_match, duck_for
-from flickwise.plans import catalog, evaluation, feeds, imports, popularity, recommendations, streams
+from flickwise.plans import catalog, discovery, evaluation, feeds, imports, popularity, recommendations, streams
 
 CASES = [
     (imports.ratings_dat_clean, imports.RATINGS_DAT_CLEAN_SQL),
@@ -36,6 +36,11 @@ CASES = [
     (recommendations.recommendation_reasons, recommendations.RECOMMENDATION_REASONS_SQL),
     (recommendations.home_recommendations, recommendations.HOME_RECOMMENDATIONS_SQL),
     (streams.live_recommendations, streams.LIVE_RECOMMENDATIONS_SQL),
+    (discovery.visitor_recommendations, discovery.VISITOR_RECOMMENDATIONS_SQL),
+    (discovery.new_movie_recommendations, discovery.NEW_MOVIE_RECOMMENDATIONS_SQL),
+    (discovery.search_demand, discovery.SEARCH_DEMAND_SQL),
+    (discovery.recommendation_uptake, discovery.RECOMMENDATION_UPTAKE_SQL),
+    (discovery.ratings_consolidate, discovery.RATINGS_CONSOLIDATE_SQL),
     (popularity.item_rating_counts, popularity.ITEM_RATING_COUNTS_SQL),
     (popularity.distinct_item_count, popularity.DISTINCT_ITEM_COUNT_SQL),
     (popularity.top_items, popularity.TOP_ITEMS_SQL),
