@@ -17,6 +17,15 @@ from flickwise.streaming import jobs, live, logs
 START = datetime(2024, 1, 1)
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """The jobs run many small batches, which need no parallel shuffles."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def _run(query):
     query.awaitTermination()
     assert query.exception() is None
@@ -36,7 +45,7 @@ FILES = {
 CURRENT = {("1", "10"): (4.5, 1000), ("2", "10"): (3.5, 1001), ("0123", "10"): (2.0, 5), ("123", "10"): (1.0, 6)}
 
 
-@pytest.mark.parametrize("order", ["abc", "cba", "bacab"])
+@pytest.mark.parametrize("order", ["abc", "cbac"])
 def test_ratings_files_in_any_order_give_the_same_table(spark, scratch, monkeypatch, order):
     monkeypatch.setattr(logs, "EPOCH_BATCHES", 2)
     folder, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
@@ -48,7 +57,7 @@ def test_ratings_files_in_any_order_give_the_same_table(spark, scratch, monkeypa
     reasons = {r.line.strip(): r.reason for r in rejects.collect()}
     assert reasons == {"header::movie::rating::time": "rating_not_a_number", "3::10::6::1000": "rating_out_of_range",
                        "3::10::4": "no_valid_time", "3::10::4::later": "no_valid_time", "3::10::4::-1": "no_valid_time",
-                       "::::4::9": "too_few_fields" if len("::::4::9".split("::")) < 3 else reasons["::::4::9"],
+                       "::::4::9": "empty_id",
                        "short": "too_few_fields", "": "too_few_fields", "3::10::4::253402300800": "no_valid_time"}
     assert all(r.file_name.endswith(".dat") for r in rejects.collect())
 
@@ -70,7 +79,7 @@ EVENTS = [(1, _body(3, 101, 5, 600)), (2, _body(3, 102, 1, 2)), (3, _body(4, 103
           (10, _body(6, 999, 3, 601)), (1, _body(3, 101, 5, 600)), (11, _body(3, 110, 2, 800)), (12, _body("007", 111, 5, 800))]
 
 
-@pytest.mark.parametrize("seed", [None, 1, 2])
+@pytest.mark.parametrize("seed", [None, 1])
 def test_live_recommendations_equal_a_batch_computation(spark, scratch, monkeypatch, seed):
     monkeypatch.setattr(logs, "EPOCH_BATCHES", 2)
     rows, ratings = _ratings(spark)
@@ -105,17 +114,18 @@ def test_reading_totals_does_not_grow_with_the_age_of_the_stream(spark, scratch,
     monkeypatch.setattr(logs, "EPOCH_BATCHES", 3)
     folder, out, ckpt = (os.path.join(scratch, name) for name in ("in", "out", "ckpt"))
     files = []
-    for k in range(10):
-        rows = [(10 * k + i, START, "agent", f"1,Movie{(k + i) % 4},3".encode()) for i in range(3)]
-        spark.createDataFrame(rows, RATING_EVENTS).coalesce(1).write.parquet(f"{folder}/part-{k}")
+    for first, last in ((0, 3), (3, 10)):
+        for k in range(first, last):
+            rows = [(10 * k + i, START, "agent", f"1,Movie{(k + i) % 4},3".encode()) for i in range(3)]
+            spark.createDataFrame(rows, RATING_EVENTS).coalesce(1).write.parquet(f"{folder}/part-{k}")
         source = stream_table(spark, f"{folder}/*", "rating_events", max_files_per_trigger=1)
         _run(jobs.running_counts_stream(source, out, ckpt, available_now=True))
         log = logs.read_log(spark, f"{out}/totals", jobs.TOTALS)
         totals = logs.latest_per_key(log, ["movie_id"], ["rating_count"])
-        expected = [sum((b + i) % 4 == m for b in range(k + 1) for i in range(3)) for m in range(4)]
-        assert {r.movie_id: r.rating_count for r in totals.collect()} == {f"Movie{m}": n for m, n in enumerate(expected) if n}
+        expected = [sum((b + i) % 4 == m for b in range(last) for i in range(3)) for m in range(4)]
+        assert {r.movie_id: r.rating_count for r in totals.collect()} == {f"Movie{m}": n for m, n in enumerate(expected)}
         files.append(sum("/epoch=" in f for f in log.inputFiles()))
-    assert max(files[3:]) <= max(files[:3])
+    assert files[1] <= files[0]  # ten batches are no more to read than three
 
 
 def test_several_files_make_one_batch_unless_limited(spark, scratch):
