@@ -1,15 +1,16 @@
 """Language-model scores by context-tree weighting over bytes.
 
-A text is scored as its tokens: words in lower case, each closed by a boundary,
-and an empty word at the end. Every byte is predicted bit by bit from the bytes
-before it, back to the last boundary. For each context and each bit, counts give
-a Krichevsky-Trofimov estimate, and context-tree weighting mixes the estimates
-of all depths by how well each predicted the training texts.
-
-As contexts end at word boundaries, a word's probability is the same wherever it
-stands. So statistics are gathered per distinct word, each word is scored once,
-and a text's score is a sum of looked-up values: the most frequent words go to
-every executor, all others are joined.
+A text is read as a run of bytes: its words in lower case, each closed by a
+space, and one more space at its end. Every byte is predicted bit by bit from
+the bytes before it, across words. For each context and each bit, counts of the
+training texts give a Krichevsky-Trofimov estimate, and context-tree weighting
+mixes the estimates of all depths by how well each predicted those texts.
+
+The tree is a table with one row for each context and bit. It is weighted from
+the deepest contexts up, each level grouped by the context that is one byte
+shorter, and mixed on the way down again. No context is left out. Texts are
+gathered in blocks, and only the distinct byte runs of a block are joined to the
+tree, so what is shuffled stays far below one row for each byte.
 """
 
 from __future__ import annotations
@@ -21,21 +22,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from flickwise.llm.batches import by_size
-from flickwise.llm.tables import stored
+from flickwise.llm.tables import few, stored
 from flickwise.session import run_dir
 
-DEPTH = 6
-# A context takes part if it precedes at least this share of all bytes, so each depth has 10,000 contexts at most.
-MIN_SHARE = 1e-4
+# Bytes of context; a run is a context and the byte after it, in one long.
+DEPTH = 5
+# Text that shares one look-up of runs. A longer text makes a block of its own.
+BLOCK_BYTES = 32 << 20
 # Words looked up in memory, none longer than LONGEST bytes; the rest is joined.
 FREQUENT, LONGEST = 200_000, 64
 # Distinct words a task counts before it hands them on.
 HELD_WORDS = 400_000
-SPACE = 0x20
+SPACE = b" "
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -43,7 +46,29 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), b""]
 
 
-def count_words(documents: DataFrame, text: str, held_out: str) -> DataFrame:
+def in_blocks(documents: DataFrame, text: str, keep: list[str]) -> DataFrame:
+    """``keep``, the text as the ``line`` of bytes to predict, a number for each ``row``, and its ``block``."""
+    kept = documents.select(*keep).schema
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = block = uuid.uuid4().int >> 66 << 1
+        held = 0
+        for batch in by_size(batches, text):
+            lines = [SPACE.join(tokens(t)) + SPACE for t in batch.column(text).to_pylist()]
+            size = sum(map(len, lines))
+            if held and held + size > BLOCK_BYTES:
+                block, held = row, 0
+            held += size
+            yield pa.record_batch([*(batch.column(c) for c in keep), pa.array(lines, pa.binary()),
+                                   pa.array(np.arange(row, row + len(lines))), pa.array(np.full(len(lines), block))],
+                                  names=[*keep, "line", "row", "block"])
+            row += len(lines)
+
+    schema = kept.add("line", "binary").add("row", "long").add("block", "long")
+    return documents.select(*keep, text).mapInArrow(rows, schema)
+
+
+def count_words(texts: DataFrame) -> DataFrame:
     """``(word, n)`` for every word of all texts; ``n`` counts those of texts that are not held out."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,156 +77,161 @@ def count_words(documents: DataFrame, text: str, held_out: str) -> DataFrame:
         def batch_of() -> pa.RecordBatch:
             return pa.record_batch({"word": pa.array(list(seen), pa.binary()), "n": pa.array(list(seen.values()), pa.int64())})
 
-        for batch in by_size(batches, text):
-            for t, out in zip(batch.column(text).to_pylist(), batch.column(held_out).to_pylist()):
+        for batch in by_size(batches, "line"):
+            for line, out in zip(batch.column("line").to_pylist(), batch.column("held_out").to_pylist()):
                 if out:
-                    for word in tokens(t):
+                    for word in line[:-1].split(SPACE):
                         seen.setdefault(word, 0)
                 else:
-                    seen.update(tokens(t))
+                    seen.update(line[:-1].split(SPACE))
             if len(seen) > HELD_WORDS:
                 yield batch_of()
                 seen.clear()
         yield batch_of()
 
-    return (documents.select(text, held_out).mapInArrow(rows, "word binary, n long")
+    return (texts.select("line", "held_out").mapInArrow(rows, "word binary, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes to predict: their places in the joined words, how far back the boundary is, and the word's number."""
-    flat = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    starts = np.cumsum(sizes) - sizes
-    at = np.arange(1, len(flat))
-    word = np.repeat(np.arange(len(words)), sizes)
-    return flat, at, at - starts[word], word
+def byte_runs(lines: list[bytes]) -> np.ndarray:
+    """For every byte of the lines, its context (nearest byte highest) and itself as one number.
+
+    What precedes a line is taken for spaces, as after the end of another text.
+    """
+    pad = SPACE * DEPTH
+    flat = np.frombuffer(pad + pad.join(lines), np.uint8)
+    ends = np.cumsum(np.fromiter((len(line) + DEPTH for line in lines), np.int64, len(lines)))
+    runs = np.zeros(len(flat) - DEPTH, np.int64)
+    for back in [*range(1, DEPTH + 1), 0]:
+        runs <<= 8
+        runs |= flat[DEPTH - back:len(flat) - back]
+    inside = np.ones(len(runs), bool)
+    inside[(ends[:-1, None] - DEPTH + np.arange(DEPTH)).ravel()] = False
+    return runs[inside]
+
+
+def add_up(runs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs in order, with the sums of their counts."""
+    every = np.concatenate(runs)
+    order = np.argsort(every, kind="stable")
+    every = every[order]
+    first = np.flatnonzero(np.diff(every, prepend=-1))
+    return every[first], np.add.reduceat(np.concatenate(counts)[order], first)
+
+
+def count_runs(texts: DataFrame) -> DataFrame:
+    """``(block, run, n)`` for the distinct runs of each block; ``n`` counts those of texts that are not held out.
+
+    A block that two tasks read has some runs twice, with a part of the count each.
+    """
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, runs, counts = None, [], []
 
-def _contexts(flat: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
-    """The ``depth`` bytes before each place as one number, the nearest byte lowest."""
-    key = np.zeros(len(at), np.int64)
-    for k in range(depth, 0, -1):
-        key = key << 8 | flat[at - k]
-    return key
+        def batch_of() -> pa.RecordBatch:
+            run, n = add_up(runs, counts)
+            return pa.record_batch({"block": pa.array(np.full(len(run), current)), "run": pa.array(run), "n": pa.array(n)})
+
+        for batch in by_size(batches, "line"):
+            lines = np.array([*batch.column("line").to_pylist(), None], object)[:-1]
+            blocks = batch.column("block").to_numpy()
+            out = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+            for block in dict.fromkeys(blocks.tolist()):
+                if runs and block != current:
+                    yield batch_of()
+                    runs, counts = [], []
+                current = block
+                for held_out in (False, True):
+                    if len(own := lines[(blocks == block) & (out == held_out)].tolist()):
+                        run, n = np.unique(byte_runs(own), return_counts=True)
+                        runs.append(run)
+                        counts.append(n * (not held_out))
+                if len(runs) > 8:
+                    runs, counts = ([part] for part in add_up(runs, counts))
+        if runs:
+            yield batch_of()
+
+    return texts.select("block", "held_out", "line").mapInArrow(rows, "block long, run long, n long")
+
+
+def log_gamma(x: Column) -> Column:
+    """Stirling's series after eight steps of the recurrence; exact to about 1e-12."""
+    steps = math.prod([x + k for k in range(1, 8)], start=x)
+    y = x + 8
+    return (y - 0.5) * F.ln(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.ln(steps)
 
 
-def count_contexts(words: DataFrame) -> DataFrame:
-    """``(depth, context, byte, n)`` over all training words."""
+def kt_log_probability(zeros: Column, ones: Column) -> Column:
+    """Log probability of a bit sequence with these counts under the Krichevsky-Trofimov estimator."""
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - math.log(math.pi)
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "word"):
-            flat, at, back, word = _positions(batch.column("word").to_pylist())
-            weight = batch.column("n").to_numpy()[word]
-            for depth in range(DEPTH + 1):
-                own = back >= depth
-                key = _contexts(flat, at[own], depth) << 8 | flat[at[own]]
-                found, place = np.unique(key, return_inverse=True)
-                n = np.bincount(place, weight[own], len(found)).astype(np.int64)
-                yield pa.record_batch({"depth": pa.array(np.full(len(found), depth, np.int32)),
-                                       "context": pa.array(found >> 8), "byte": pa.array((found & 255).astype(np.int32)),
-                                       "n": pa.array(n)})
-
-    return (words.where("n > 0").select("word", "n").mapInArrow(rows, "depth int, context long, byte int, n long")
-            .groupBy("depth", "context", "byte").agg(F.sum("n").alias("n")))
-
-
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Stirling's series after eight steps of the recurrence; exact to about 1e-12."""
-    shift = np.zeros_like(x)
-    for k in range(8):
-        shift += np.log(x + k)
-    x = x + 8
-    return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x ** 3) - shift
 
+def _bits(runs: DataFrame, *more: str) -> DataFrame:
+    """Eight rows for each run: the ``node`` (the bits of the byte decided so far, after a leading 1) and the next bit."""
+    place = runs.select("run", *more, F.explode(F.array(*map(F.lit, range(8)))).alias("place"))
+    return place.select("run", *more, F.shiftright("run", 8).alias("context"),
+                        F.expr("cast(shiftright(256 | (run & 255), 8 - place) as int)").alias("node"),
+                        F.expr("shiftright(run & 255, 7 - place) & 1 = 1").alias("bit"))
 
-def bit_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at each of the 255 places where a byte's next bit is decided, highest bit first."""
-    zeros, ones = [], []
-    for level in range(8):
-        halves = counts.reshape(len(counts), 2 << level, -1).sum(axis=2)
-        zeros.append(halves[:, ::2])
-        ones.append(halves[:, 1::2])
-    return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
 
+def score_runs(runs: DataFrame, folder: str) -> DataFrame:
+    """``(run, score)``: the log10 probability of each run's last byte after the others, from the counts ``n`` of all runs.
 
-def kt_log_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log probability of a bit sequence with these counts under the Krichevsky-Trofimov estimator."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
-
-
-class ContextTree:
-    """Log10 probabilities of the next byte for every context, mixed over all its depths."""
-
-    def __init__(self, counts: list[dict[int, np.ndarray]]):
-        """``counts[depth][context]`` has the 256 counts of the byte after a context."""
-        self.keys = [np.array(sorted(c), np.int64) for c in counts]
-        tables = [np.array([c[k] for k in keys.tolist()], float).reshape(-1, 256) for c, keys in zip(counts, self.keys)]
-        # The parent of a context lacks its farthest byte.
-        parents = [np.searchsorted(self.keys[d - 1], self.keys[d] & ((1 << 8 * (d - 1)) - 1)) if d else None
-                   for d in range(len(counts))]
-        bits = [bit_counts(t) for t in tables]
-        stop: list[np.ndarray] = [np.zeros(0)] * len(counts)
-        rest: list[np.ndarray] = [np.zeros(0)] * len(counts)
-        below = np.zeros((len(tables[-1]), 255))
-        covered = np.zeros_like(tables[-1])
-        for d in range(len(counts) - 1, -1, -1):
-            own = kt_log_probability(*bits[d])
-            # What follows a context but none of its kept extensions is a leaf of its own.
-            zeros, ones = bit_counts(tables[d] - covered)
-            rest[d] = (ones + 0.5) / (zeros + ones + 1)
-            split = below + kt_log_probability(zeros, ones)
-            both = np.logaddexp(own, split) - math.log(2)
-            stop[d] = np.exp(own - math.log(2) - both)
-            if d:
-                below, covered = np.zeros((len(tables[d - 1]), 255)), np.zeros_like(tables[d - 1])
-                np.add.at(below, parents[d], both)
-                np.add.at(covered, parents[d], tables[d])
-        mixed, left = np.zeros((1, 255)), np.ones((1, 255))
-        self.tables = []
-        for d, (zeros, ones) in enumerate(bits):
-            if d:
-                mixed, left = mixed[parents[d]], left[parents[d]]
-            mixed = mixed + left * stop[d] * (ones + 0.5) / (zeros + ones + 1)
-            left = left * (1 - stop[d])
-            one = mixed + left * rest[d]
-            table, first = np.zeros((len(one), 1)), 0
-            for level in range(8):
-                p = one[:, first:first + (1 << level)]
-                table = np.stack([table + np.log10(1 - p), table + np.log10(p)], axis=2).reshape(len(one), -1)
-                first += 1 << level
-            self.tables.append(table)
-
-    def score_words(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word and the boundary after it."""
-        flat, at, back, word = _positions(words)
-        score = self.tables[0][0][flat[at]]
-        live = np.arange(len(at))
-        for depth in range(1, len(self.keys)):
-            live = live[back[live] >= depth]
-            key = _contexts(flat, at[live], depth)
-            place = np.minimum(np.searchsorted(self.keys[depth], key), max(0, len(self.keys[depth]) - 1))
-            found = self.keys[depth][place] == key if len(self.keys[depth]) else np.zeros(len(live), bool)
-            live, place = live[found], place[found]
-            score[live] = self.tables[depth][place, flat[at[live]]]
-        return np.bincount(word, score, len(words))
-
-
-def fit_tree(words: DataFrame, folder: str, min_share: float = MIN_SHARE) -> ContextTree:
-    """Tree of the contexts that precede at least ``min_share`` of the training bytes.
-
-    At most ``1 / min_share`` contexts of a depth can do so, whatever the size of
-    the corpus, which bounds what the driver gets.
+    Runs with a count of 0 are scored, too. Where a context never met a bit in
+    training, the weight left for it goes to the longest shorter one that did.
     """
-    found = stored(count_contexts(words), folder, "contexts")
-    total = found.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    kept = found.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= min_share * total)
-    counts: list[dict[int, np.ndarray]] = [{} for _ in range(DEPTH + 1)]
-    counts[0][0] = np.zeros(256)
-    rows = found.join(kept, ["depth", "context"]).select("depth", "context", "byte", "n").toArrow()
-    for depth, context, byte, n in zip(*(c.to_pylist() for c in rows.columns)):
-        counts[depth].setdefault(context, np.zeros(256))[byte] = n
-    return ContextTree(counts)
+    count = lambda bit: F.sum(F.when(F.col("bit") == bit, F.col("n")).otherwise(0)).cast("double")
+    level = (_bits(runs, "n").groupBy("context", "node").agg(count(False).alias("zeros"), count(True).alias("ones"))
+             .withColumn("weight", kt_log_probability(F.col("zeros"), F.col("ones"))).withColumn("stop", F.lit(1.0)))
+    levels = [stored(level, folder, f"level-{DEPTH}")]
+    for depth in range(DEPTH - 1, -1, -1):
+        level = (levels[0].groupBy(F.shiftright("context", 8).alias("context"), "node")
+                 .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weight").alias("longer"))
+                 .withColumn("own", kt_log_probability(F.col("zeros"), F.col("ones"))))
+        high, low = F.greatest("own", "longer"), F.least("own", "longer")
+        level = (level.withColumn("weight", high + F.log1p(F.exp(low - high)) - math.log(2))
+                 .withColumn("stop", F.exp(F.col("own") - math.log(2) - F.col("weight"))).drop("own", "longer"))
+        levels.insert(0, stored(level, folder, f"level-{depth}"))
+
+    mixed = None
+    for depth, level in enumerate(levels):
+        if mixed is None:
+            level = level.withColumns({"sum": F.lit(0.0), "left": F.lit(1.0), "before": F.lit(0.5)})
+        else:
+            shorter = mixed.select(F.col("context").alias("shorter"), "node", "sum", "left", F.col("one").alias("before"))
+            level = level.withColumn("shorter", F.shiftright("context", 8)).join(few(shorter), ["shorter", "node"])
+        own = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
+        mixed = stored(level.select(
+            "context", "node",
+            F.when(F.col("zeros") + F.col("ones") > 0, F.col("sum") + F.col("left") * own).otherwise(F.col("before")).alias("one"),
+            (F.col("sum") + F.col("left") * F.col("stop") * own).alias("sum"),
+            (F.col("left") * (1 - F.col("stop"))).alias("left")), folder, f"mixed-{depth}")
+    bits = _bits(runs).join(mixed.select("context", "node", "one"), ["context", "node"])
+    return bits.groupBy("run").agg(F.sum(F.log10(F.when(F.col("bit"), F.col("one")).otherwise(1 - F.col("one")))).alias("score"))
+
+
+def score_lines(texts: DataFrame, folder: str) -> DataFrame:
+    """``(row, n_bytes, score)``: bytes to predict and the log10 probability of all of them."""
+    in_block = stored(count_runs(texts), folder, "runs")
+    runs = stored(in_block.groupBy("run").agg(F.sum("n").alias("n")), folder, "all-runs")
+    scores = stored(score_runs(runs, folder), folder, "run-scores")
+    needed = in_block.select("block", "run").join(few(scores), "run").select("block", "run", "score")
+
+    def rate(texts: pa.Table, needed: pa.Table) -> pa.Table:
+        run, score = needed["run"].to_numpy(), needed["score"].to_numpy()
+        order = np.argsort(run)
+        run, score = run[order], score[order]
+        found = []
+        for batch in by_size(texts.combine_chunks().to_batches(), "line"):
+            lines = batch.column("line").to_pylist()
+            sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+            logs = score[np.searchsorted(run, byte_runs(lines))]
+            found.append(pa.record_batch({"row": batch.column("row"), "n_bytes": pa.array(sizes),
+                                          "score": pa.array(np.add.reduceat(logs, np.cumsum(sizes) - sizes))}))
+        return pa.Table.from_batches(found)
+
+    return (texts.select("block", "row", "line").groupBy("block").cogroup(needed.groupBy("block"))
+            .applyInArrow(rate, "row long, n_bytes long, score double"))
 
 
 def score_texts(documents: DataFrame, held_out: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -210,55 +240,43 @@ def score_texts(documents: DataFrame, held_out: str, key: str = "doc_id", text:
     Returns ``key``, ``held_out``, ``n_tokens``, ``n_known`` (tokens met in
     training), ``train_tokens``, ``base_score`` (single words with one added to
     every count) and ``score`` (context tree), both log10 probabilities of the
-    whole text. A null or empty text is its end token alone; without training
-    texts nothing is known and all bits are even.
+    whole text, and ``bits_per_byte``, the tree's code length. A null or empty
+    text is its end alone; without training texts nothing is known and all bits
+    are even.
     """
     folder = run_dir(documents.sparkSession, "text-scores")
     documents = documents.select(F.col(key), text, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    words = stored(count_words(documents, text, "held_out"), folder, "counts")
+    texts = stored(in_blocks(documents, text, [key, "held_out"]), folder, "texts")
+    scores = stored(score_lines(texts, folder), folder, "scores")
+    words = stored(count_words(texts), folder, "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    tree = fit_tree(words, folder)
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "word"):
-            score = tree.score_words(batch.column("word").to_pylist())
-            yield pa.record_batch([*batch.columns, pa.array(score)], names=[*batch.schema.names, "score"])
-
-    words = stored(words.select("word", "n").mapInArrow(rate, "word binary, n long, score double"), folder, "words")
     top = (words.where((F.col("n") > 0) & (F.octet_length("word") <= LONGEST))
            .orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow())
-    known = {w: k for k, w in enumerate(top["word"].to_pylist())}
-    # A last entry that adds nothing stands for the words that are joined later.
-    logs = np.append(np.log10(top["n"].to_numpy() + 1.0), 0.0)
-    scores = np.append(top["score"].to_numpy(), 0.0)
-    id_type = documents.schema[key].dataType.simpleString()
+    known = dict(zip(top["word"].to_pylist(), np.log10(top["n"].to_numpy() + 1.0).tolist()))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = uuid.uuid4().int >> 66 << 1  # rows may share keys, so each gets a number of its own
-        for batch in by_size(batches, text):
+        for batch in by_size(batches, "line"):
             sums, rest = [], []
-            for t in batch.column(text).to_pylist():
-                own = tokens(t)
-                place = [known.get(w, -1) for w in own]
-                rest.append([w for w, k in zip(own, place) if k < 0] if -1 in place else [])
-                sums.append((len(own), len(own) - len(rest[-1]), logs[place].sum(), scores[place].sum()))
-            n, n_known, base, score = zip(*sums)
-            yield pa.record_batch({
-                "row": pa.array(np.arange(row, row + len(sums))), key: batch.column(key), "held_out": batch.column("held_out"),
-                "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
-                "base": pa.array(base, pa.float64()), "score": pa.array(score, pa.float64()),
-                "rest": pa.array(rest, pa.list_(pa.binary()))})
-            row += len(sums)
-
-    rows = stored(documents.mapInArrow(look_up, f"row long, `{key}` {id_type}, held_out boolean, n_tokens long, "
-                                                "n_known long, base double, score double, rest array<binary>"),
-                  folder, "rows")
+            for line in batch.column("line").to_pylist():
+                own = line[:-1].split(SPACE)
+                logs = [known.get(word) for word in own]
+                rest.append([word for word, log in zip(own, logs) if log is None] if None in logs else [])
+                sums.append((len(own), len(own) - len(rest[-1]), math.fsum(filter(None, logs))))
+            n, n_known, base = zip(*sums)
+            yield pa.record_batch([*(batch.column(c) for c in ("row", key, "held_out")), pa.array(n, pa.int64()),
+                                   pa.array(n_known, pa.int64()), pa.array(base, pa.float64()),
+                                   pa.array(rest, pa.list_(pa.binary()))],
+                                  names=["row", key, "held_out", "n_tokens", "n_known", "base", "rest"])
+
+    schema = (texts.select("row", key, "held_out").schema.add("n_tokens", "long").add("n_known", "long")
+              .add("base", "double").add("rest", ArrayType(BinaryType())))
+    rows = stored(texts.select("row", key, "held_out", "line").mapInArrow(look_up, schema), folder, "rows")
     others = (rows.select("row", F.explode("rest").alias("word")).join(words, "word")
               .groupBy("row").agg(F.count_if(F.col("n") > 0).alias("more_known"),
-                                  F.sum(F.log10(F.col("n") + 1.0)).alias("more_base"), F.sum("score").alias("more_score")))
+                                  F.sum(F.log10(F.col("n") + 1.0)).alias("more_base")))
     zero = lambda column: F.coalesce(column, F.lit(0))
-    return rows.drop("rest").join(others, "row", "left").select(
+    return rows.drop("rest").join(scores, "row").join(others, "row", "left").select(
         key, "held_out", "n_tokens", (F.col("n_known") + zero("more_known")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + zero("more_base") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
-        (F.col("score") + zero("more_score")).alias("score"))
+        "score", (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"))
