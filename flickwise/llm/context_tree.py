@@ -21,6 +21,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ from flickwise.session import run_dir
 DEPTH = 5
 # Text that shares one look-up of runs. A longer text makes a block of its own.
 BLOCK_BYTES = 32 << 20
+# Scores of so many runs (about 60 MB) go to every executor; more are joined by a shuffle.
+BROADCAST_RUNS = 2_000_000
 # Words looked up in memory, none longer than LONGEST bytes; the rest is joined.
 FREQUENT, LONGEST = 200_000, 64
 # Distinct words a task counts before it hands them on.
@@ -166,12 +169,13 @@ def kt_log_probability(zeros: Column, ones: Column) -> Column:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - math.log(math.pi)
 
 
-def _bits(runs: DataFrame, *more: str) -> DataFrame:
+def _bits(runs: DataFrame) -> DataFrame:
     """Eight rows for each run: the ``node`` (the bits of the byte decided so far, after a leading 1) and the next bit."""
-    place = runs.select("run", *more, F.explode(F.array(*map(F.lit, range(8)))).alias("place"))
-    return place.select("run", *more, F.shiftright("run", 8).alias("context"),
-                        F.expr("cast(shiftright(256 | (run & 255), 8 - place) as int)").alias("node"),
-                        F.expr("shiftright(run & 255, 7 - place) & 1 = 1").alias("bit"))
+    places = F.explode(F.array(*map(F.lit, range(8)))).alias("place")
+    return runs.select("*", places).select(
+        *runs.columns,
+        F.expr("cast(shiftright(256 | (run & 255), 8 - place) as int)").alias("node"),
+        F.expr("shiftright(run & 255, 7 - place) & 1 = 1").alias("bit"))
 
 
 def score_runs(runs: DataFrame, folder: str) -> DataFrame:
@@ -181,9 +185,11 @@ def score_runs(runs: DataFrame, folder: str) -> DataFrame:
     training, the weight left for it goes to the longest shorter one that did.
     """
     count = lambda bit: F.sum(F.when(F.col("bit") == bit, F.col("n")).otherwise(0)).cast("double")
-    level = (_bits(runs, "n").groupBy("context", "node").agg(count(False).alias("zeros"), count(True).alias("ones"))
+    runs = runs.withColumn("context", F.shiftright("run", 8))
+    # All bits of a context are counted where it lies, so that runs are shuffled and not their bits.
+    level = (_bits(runs.repartition("context")).groupBy("context", "node").agg(count(False).alias("zeros"), count(True).alias("ones"))
              .withColumn("weight", kt_log_probability(F.col("zeros"), F.col("ones"))).withColumn("stop", F.lit(1.0)))
-    levels = [stored(level, folder, f"level-{DEPTH}")]
+    levels = [stored(level, folder, f"level-{DEPTH}", "zstd")]
     for depth in range(DEPTH - 1, -1, -1):
         level = (levels[0].groupBy(F.shiftright("context", 8).alias("context"), "node")
                  .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weight").alias("longer"))
@@ -191,7 +197,7 @@ def score_runs(runs: DataFrame, folder: str) -> DataFrame:
         high, low = F.greatest("own", "longer"), F.least("own", "longer")
         level = (level.withColumn("weight", high + F.log1p(F.exp(low - high)) - math.log(2))
                  .withColumn("stop", F.exp(F.col("own") - math.log(2) - F.col("weight"))).drop("own", "longer"))
-        levels.insert(0, stored(level, folder, f"level-{depth}"))
+        levels.insert(0, stored(level, folder, f"level-{depth}", "zstd"))
 
     mixed = None
     for depth, level in enumerate(levels):
@@ -205,27 +211,26 @@ def score_runs(runs: DataFrame, folder: str) -> DataFrame:
             "context", "node",
             F.when(F.col("zeros") + F.col("ones") > 0, F.col("sum") + F.col("left") * own).otherwise(F.col("before")).alias("one"),
             (F.col("sum") + F.col("left") * F.col("stop") * own).alias("sum"),
-            (F.col("left") * (1 - F.col("stop"))).alias("left")), folder, f"mixed-{depth}")
-    bits = _bits(runs).join(mixed.select("context", "node", "one"), ["context", "node"])
+            (F.col("left") * (1 - F.col("stop"))).alias("left")), folder, f"mixed-{depth}", "zstd")
+    bits = _bits(runs.drop("n")).join(mixed.select("context", "node", "one"), ["context", "node"])
     return bits.groupBy("run").agg(F.sum(F.log10(F.when(F.col("bit"), F.col("one")).otherwise(1 - F.col("one")))).alias("score"))
 
 
 def score_lines(texts: DataFrame, folder: str) -> DataFrame:
     """``(row, n_bytes, score)``: bytes to predict and the log10 probability of all of them."""
-    in_block = stored(count_runs(texts), folder, "runs")
-    runs = stored(in_block.groupBy("run").agg(F.sum("n").alias("n")), folder, "all-runs")
+    in_block = stored(count_runs(texts), folder, "runs", "zstd")
+    runs = stored(in_block.groupBy("run").agg(F.sum("n").alias("n")), folder, "all-runs", "zstd")
     scores = stored(score_runs(runs, folder), folder, "run-scores")
-    needed = in_block.select("block", "run").join(few(scores), "run").select("block", "run", "score")
+    needed = in_block.select("block", "run").join(few(scores, BROADCAST_RUNS), "run").select("block", "run", "score")
 
     def rate(texts: pa.Table, needed: pa.Table) -> pa.Table:
-        run, score = needed["run"].to_numpy(), needed["score"].to_numpy()
-        order = np.argsort(run)
-        run, score = run[order], score[order]
+        run, first = np.unique(needed["run"].to_numpy(), return_index=True)
+        place, score = pd.Index(run), needed["score"].to_numpy()[first]
         found = []
         for batch in by_size(texts.combine_chunks().to_batches(), "line"):
             lines = batch.column("line").to_pylist()
             sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-            logs = score[np.searchsorted(run, byte_runs(lines))]
+            logs = score[place.get_indexer(byte_runs(lines))]
             found.append(pa.record_batch({"row": batch.column("row"), "n_bytes": pa.array(sizes),
                                           "score": pa.array(np.add.reduceat(logs, np.cumsum(sizes) - sizes))}))
         return pa.Table.from_batches(found)
@@ -246,7 +251,7 @@ def score_texts(documents: DataFrame, held_out: str, key: str = "doc_id", text:
     """
     folder = run_dir(documents.sparkSession, "text-scores")
     documents = documents.select(F.col(key), text, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    texts = stored(in_blocks(documents, text, [key, "held_out"]), folder, "texts")
+    texts = stored(in_blocks(documents, text, [key, "held_out"]), folder, "texts", "zstd")
     scores = stored(score_lines(texts, folder), folder, "scores")
     words = stored(count_words(texts), folder, "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
@@ -270,7 +275,7 @@ def score_texts(documents: DataFrame, held_out: str, key: str = "doc_id", text:
 
     schema = (texts.select("row", key, "held_out").schema.add("n_tokens", "long").add("n_known", "long")
               .add("base", "double").add("rest", ArrayType(BinaryType())))
-    rows = stored(texts.select("row", key, "held_out", "line").mapInArrow(look_up, schema), folder, "rows")
+    rows = stored(texts.select("row", key, "held_out", "line").mapInArrow(look_up, schema), folder, "rows", "zstd")
     others = (rows.select("row", F.explode("rest").alias("word")).join(words, "word")
               .groupBy("row").agg(F.count_if(F.col("n") > 0).alias("more_known"),
                                   F.sum(F.log10(F.col("n") + 1.0)).alias("more_base")))

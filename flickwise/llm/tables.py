@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 BROADCAST_KEYS = 500_000
 
 
-def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+def stored(df: DataFrame, folder: str, name: str, codec: str = "snappy") -> DataFrame:
     """Write a table once and read it back, so that later steps start from files all executors can reach."""
-    df.write.parquet(f"{folder}/{name}")
+    df.write.parquet(f"{folder}/{name}", compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
-def few(keys: DataFrame) -> DataFrame:
+def few(keys: DataFrame, most: int = BROADCAST_KEYS) -> DataFrame:
     """Mark a stored table of keys for broadcast if it is small enough."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    return F.broadcast(keys) if keys.count() <= most else keys
 
 
 def linked_groups(links: DataFrame, folder: str) -> DataFrame:
