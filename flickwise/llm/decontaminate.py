@@ -22,6 +22,8 @@ UNITS = ("km m cm mm mi miles mile ft feet inches inch kg g mg lb lbs pounds oz
          "min minutes minute s seconds days day weeks week months years percent dollars euros cents degrees mph kmh").split()
 # Control characters, spaces, and ASCII, general and CJK punctuation; plain ranges are quicker than letter classes.
 SEPARATORS = r"[\x00-/:-@\[-`{-¿\u2000-\u206F\u3000-\u303F]+"
+# Thai to Burmese, Khmer, kana and Chinese characters: written without spaces, so each one is a word.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3041-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 # Words of a window that must not be slots; with fewer, it says too little.
 MIN_LITERALS = 2
 
@@ -33,6 +35,7 @@ def template_words(text: Column) -> Column:
     numbers = F.regexp_replace(F.regexp_replace(text, r"(\d)[.,](?=\d)", "$1"),
                                rf"(\d+)(?:\x20?({units})(?![\p{{L}}\d]))?", f" {NUMBER}$1 {UNIT}$2 ")
     text = F.when(text.rlike(r"\d"), numbers).otherwise(text)
+    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
     text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\d,;] \p{Lu})\p{Ll}+", f"{NAME}$0")
     words = F.split(F.lower(text), SEPARATORS)
     return F.array_remove(F.array_remove(words, ""), UNIT)  # a number without a unit leaves the bare sign
@@ -42,27 +45,36 @@ def is_slot(word: Column) -> Column:
     return word.between(F.lit(NUMBER), F.lit(NAME + "￿"))
 
 
-def _windows(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per window: ``(key, words, at, hash)``, ``at`` counted from 0; texts without a window give a null hash.
+def _windows(texts: DataFrame, key: str, text: str, sizes: list[int]) -> DataFrame:
+    """One row per window of each size: ``(key, words, at, size, hash)``, ``at`` counted from 0.
 
-    Written so that each step runs once per text: columns used twice are not
-    merged into the step above, and an outer explode gets no filter below it.
-    Windows are hashed after the explode, where the expression is compiled.
+    Where no window of a size begins, the hash is null. Written so that each
+    step runs once per text: columns used twice are not merged into the step
+    above, and an outer explode gets no filter below it. Windows are hashed
+    after the explode, where the expression is compiled.
     """
     words = texts.select(F.col(key), template_words(F.col(text)).alias("words"))
     hashed = words.select(key, "words", F.transform("words", lambda w: F.xxhash64(
         F.when(is_slot(w), F.substring(w, 1, 1)).otherwise(w))).alias("hashes"))
-    last = F.size("hashes") - WINDOW
+    last = F.size("hashes") - min(sizes)
     starts = hashed.select("*", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
-    return starts.select(key, "words", "at", F.when(F.col("at").isNotNull(), F.xxhash64(
-        *[F.get("hashes", F.col("at") + k) for k in range(WINDOW)])).alias("hash"))
+    own = [(F.lit(size).alias("size"),
+            F.when(F.col("at") + size <= F.size("words"),
+                   F.xxhash64(*[F.get("hashes", F.col("at") + k) for k in range(size)])).alias("hash")) for size in sizes]
+    if len(own) == 1:
+        return starts.select(key, "words", "at", *own[0])
+    return starts.select(key, "words", "at", F.inline(F.array(*[F.struct(*window) for window in own])))
 
 
 def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
-    """Windows of the benchmark's items with at least two literal words, and how many each item has."""
-    own = F.slice("words", F.col("at") + 1, WINDOW)
-    windows = (_windows(benchmark.where(F.col(item).isNotNull()), item, text)
-               .select(F.col(item).alias("item_id"), F.col("at").alias("item_at"), "hash", own.alias("item_words"))
+    """Windows of the benchmark's items with at least two literal words, and how many each item has.
+
+    An item shorter than a window has one window of its own length.
+    """
+    own = F.slice("words", F.col("at") + 1, F.col("size"))
+    windows = (_windows(benchmark.where(F.col(item).isNotNull()), item, text, [*range(MIN_LITERALS, WINDOW + 1)])
+               .where(F.col("hash").isNotNull() & (F.col("size") == F.least(F.lit(WINDOW), F.size("words"))))
+               .select(F.col(item).alias("item_id"), F.col("at").alias("item_at"), "size", "hash", own.alias("item_words"))
                .where(F.size(F.filter("item_words", lambda w: ~is_slot(w))) >= MIN_LITERALS))
     sizes = windows.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
     return windows.join(sizes, "item_id")
@@ -74,17 +86,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
     ``share`` is the part of the item's windows that the document holds with
     agreeing slots; pairs from ``min_share`` on are returned, each once. Items
-    of fewer than five words, or without windows of at least two literal words,
-    are too general to search for. Null texts and null keys match nothing, and
+    of fewer than five words are searched as a whole. Those without windows of
+    at least two literal words are too general to search for. Null texts and null keys match nothing, and
     rows with equal keys count as one document.
     """
     index = benchmark_windows(benchmark)
-    small = index.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
-    found = (_windows(documents.where(F.col(key).isNotNull()), key, text)
+    sizes = dict(index.groupBy("size").count().collect())
+    small = sum(sizes.values()) <= BROADCAST_WINDOWS
+    found = (_windows(documents.where(F.col(key).isNotNull()), key, text, sorted(sizes) or [WINDOW]).drop("size")
              .join(F.broadcast(index) if small else index, "hash")
              .select(key, "item_id", "n_windows", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
                      F.filter(F.arrays_zip(F.col("item_words").alias("item"),
-                                           F.slice("words", F.col("at") + 1, WINDOW).alias("own")),
+                                           F.slice("words", F.col("at") + 1, F.col("size")).alias("own")),
                               lambda p: is_slot(p["item"])).alias("slots")))
     aligned = (found.groupBy(key, "item_id", "n_windows", "shift")
                .agg(F.collect_set("item_at").alias("held"),
