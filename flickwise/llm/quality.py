@@ -172,9 +172,9 @@ def train_scorer(features: list[np.ndarray], bad: np.ndarray, rounds: int = 200,
 
 
 def _sample(table: DataFrame, rows: int, *key) -> DataFrame:
-    """About ``rows`` rows at most, chosen by a hash so that a rerun chooses the same."""
+    """About ``rows`` rows at most, chosen by a hash so that a rerun chooses the same. They stay where they lie."""
     share = max(1, -(-table.count() // rows))
-    return table.where(F.pmod(F.xxhash64(*key), F.lit(share)) == 0).limit(2 * rows)
+    return table.where(F.pmod(F.xxhash64(*key), F.lit(share)) == 0)
 
 
 def evidence(hits: np.ndarray, others: np.ndarray, abusive: int, rest: int) -> np.ndarray:
@@ -193,7 +193,8 @@ def learn_word_list(documents: DataFrame, labels: DataFrame, text: str = "text")
     """
     labels = labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
     known = (_sample(labels.where("toxic = 1"), LABELLED_DOCUMENTS, "doc_id")
-             .unionByName(_sample(labels.where("toxic <> 1"), LABELLED_DOCUMENTS, "doc_id")))
+             .unionByName(_sample(labels.where("toxic <> 1"), LABELLED_DOCUMENTS, "doc_id"))
+             .limit(4 * LABELLED_DOCUMENTS))
     examples = documents.select("doc_id", text).join(F.broadcast(known), "doc_id").dropDuplicates([text, "toxic"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +249,7 @@ def fit(documents: DataFrame, labels: DataFrame, text: str = "text") -> Classifi
 
     # With the id in the hash, copies of a text are chosen one by one and keep their share.
     examples = _sample(documents.select("doc_id", text), TRAINING_DOCUMENTS, "doc_id", text)
-    examples = examples.select(text).mapInArrow(labelled, "bad double, features binary").toArrow()
+    examples = examples.select(text).mapInArrow(labelled, "bad double, features binary").limit(2 * TRAINING_DOCUMENTS).toArrow()
     features = [np.frombuffer(f, np.int32) for f in examples["features"].to_pylist()]
     if not features:
         return Classifier(np.zeros(FEATURES, np.float32), 0.0, {}, abusive)
