@@ -56,7 +56,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which secrets does each document hold, and where?"""
     documents = read_table(spark, tables_dir, "documents")
-    found = documents.select("doc_id", secret_scan.secret_spans("text").alias("spans"))
+    ranks = secret_scan.learn_words(documents)
+    found = documents.select("doc_id", secret_scan.secret_spans("text", ranks).alias("spans"))
     return found.select(
         "doc_id",
         *[F.size(secret_scan.of_kinds("spans", kind)).cast("long").alias(f"n_{kind}")
