@@ -14,7 +14,8 @@ Scale notes. Pair counting is quadratic in a user's history, so it runs on
 the capped preferences, which bound every user's pair fan-out no matter how
 active (robot accounts included). Each unordered pair is generated once
 (a < b), counted, scored, and only then mirrored, which halves the largest
-shuffle. Per-group limits use ``row_number() <= k``; Spark plans these with a
+shuffle. Where only the best neighbours are wanted, pairs are counted and chosen
+inside tasks (``pair_search``) and never shuffled. Per-group limits use ``row_number() <= k``; Spark plans these with a
 partial group limit before the shuffle, so even a movie or user holding a
 third of all rows sends at most ``k`` rows per task to its reducer.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flickwise.functions.similarity import MEASURES, SCALE, llr_to_weight, log_likelihood_ratio
+from flickwise.operators import pair_search
 from flickwise.operators.popularity import valid_rating
 
 DEFAULT_USER_CAP = 500
@@ -34,6 +36,8 @@ DEFAULT_TOP_NEIGHBOURS = 5
 DEFAULT_SCORING_NEIGHBOURS = 100
 DEFAULT_MIN_SUPPORT = 2
 DEFAULT_RECOMMENDATIONS = 6
+# Ratings of the movies in one block, whose pairs one task counts, when the best are searched.
+RATINGS_PER_BLOCK = 2_000_000
 
 
 def rating_preferences(ratings: DataFrame) -> DataFrame:
@@ -120,9 +124,14 @@ def item_cooccurrence(capped_prefs: DataFrame) -> DataFrame:
 
 def scored_pairs(capped_prefs: DataFrame,
                  measure: str | Callable[[Column, Column, Column, Column], Column] = "loglikelihood",
-                 ) -> DataFrame:
+                 best: int | None = None) -> DataFrame:
     """Unordered co-rated pairs (a < b) with n_both, both margins, user total and weight.
 
+    With ``best`` and one of the named measures, pairs are directed instead: for each movie ``a`` those
+    that can be among its ``best`` neighbours, for ``top_neighbours(..., directed=True)``. All
+    pairs are counted, but only these leave the tasks that count them, so what is shuffled
+    grows with the ratings and not with the pairs.
+
     The per-movie user counts hold one row per movie; Spark broadcasts them
     when their measured size is under the broadcast threshold and otherwise
     shuffle-joins them. The user total is a scalar subquery, so no row-wise
@@ -136,10 +145,15 @@ def scored_pairs(capped_prefs: DataFrame,
     """
     counts = item_user_counts(capped_prefs)
     n_users = capped_prefs.select(F.count_distinct("user_id")).scalar()
-    ca = counts.select(F.col("movie_id").alias("a"), F.col("n_users").alias("na"))
-    cb = counts.select(F.col("movie_id").alias("b"), F.col("n_users").alias("nb"))
-    pairs = (unordered_pair_counts(capped_prefs).join(ca, "a").join(cb, "b")
-             .withColumn("n", n_users))
+    if best:
+        blocks = max(int(capped_prefs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                     capped_prefs.count() // RATINGS_PER_BLOCK)
+        pairs = pair_search.best_pairs(capped_prefs, counts.withColumn("n", n_users), measure, best, blocks)
+    else:
+        ca = counts.select(F.col("movie_id").alias("a"), F.col("n_users").alias("na"))
+        cb = counts.select(F.col("movie_id").alias("b"), F.col("n_users").alias("nb"))
+        pairs = unordered_pair_counts(capped_prefs).join(ca, "a").join(cb, "b")
+    pairs = pairs.withColumn("n", n_users)
     if measure == "loglikelihood":
         pairs = pairs.withColumn("llr", log_likelihood_ratio(F.col("n_both"), F.col("na"),
                                                              F.col("nb"), F.col("n")))
@@ -156,19 +170,20 @@ def item_similarity(capped_prefs: DataFrame) -> DataFrame:
                            (F.col("weight") / F.lit(float(SCALE))).alias("similarity"))
 
 
-def top_neighbours(scored: DataFrame, k: int, drop_zero: bool = True) -> DataFrame:
+def top_neighbours(scored: DataFrame, k: int, drop_zero: bool = True, directed: bool = False) -> DataFrame:
     """The ``k`` best-weighted neighbours of each movie, ranked by weight then id.
 
-    Input: unordered scored pairs (a, b, weight); output: (movie_id, rank,
-    similar_movie_id, weight). The window's partial group limit keeps at most
+    Input: unordered scored pairs (a, b, weight), or ``directed`` ones that only
+    count for ``a``; output: (movie_id, rank, similar_movie_id, weight). The window's partial group limit keeps at most
     ``k`` rows per movie per task before the shuffle by movie.
     """
-    directed = both_directions(scored, "weight")
+    rows = (scored.select(F.col("a").alias("movie_id"), F.col("b").alias("other_movie_id"), "weight") if directed
+            else both_directions(scored, "weight"))
     if drop_zero:
-        directed = directed.filter(F.col("weight") > 0)
+        rows = rows.filter(F.col("weight") > 0)
     order = Window.partitionBy("movie_id").orderBy(F.col("weight").desc(),
                                                    F.col("other_movie_id").asc())
-    ranked = directed.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    ranked = rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("movie_id", F.col("rank").cast("int").alias("rank"),
                          F.col("other_movie_id").alias("similar_movie_id"), "weight")
 

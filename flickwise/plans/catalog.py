@@ -113,9 +113,9 @@ def serving_tables_publish(spark: SparkSession, tables_dir: str, root: str | Non
 
     movies = read_table(spark, tables_dir, "movies")
     prefs = materialize(recommend.rating_preferences(read_table(spark, tables_dir, "movie_ratings")))
-    scored = materialize(recommend.scored_pairs(recommend.cap_latest(prefs)))
-    top5 = recommend.as_similarity(recommend.top_neighbours(scored, recommend.DEFAULT_TOP_NEIGHBOURS))
-    neighbours = materialize(recommend.top_neighbours(scored, recommend.DEFAULT_SCORING_NEIGHBOURS))
+    scored = materialize(recommend.scored_pairs(materialize(recommend.cap_latest(prefs)), best=recommend.DEFAULT_SCORING_NEIGHBOURS))
+    top5 = recommend.as_similarity(recommend.top_neighbours(scored, recommend.DEFAULT_TOP_NEIGHBOURS, directed=True))
+    neighbours = materialize(recommend.top_neighbours(scored, recommend.DEFAULT_SCORING_NEIGHBOURS, directed=True))
     recs = recommend.top_recommendations(recommend.candidate_scores(prefs, neighbours))
 
     version = serving.new_version()

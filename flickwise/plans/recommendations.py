@@ -41,8 +41,8 @@ def item_llr_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _top(spark: SparkSession, tables_dir: str, k: int, measure: str = "loglikelihood",
          drop_zero: bool = True) -> DataFrame:
-    scored = recommend.scored_pairs(_capped(spark, tables_dir), measure)
-    return recommend.top_neighbours(scored, k, drop_zero=drop_zero)
+    scored = recommend.scored_pairs(_capped(spark, tables_dir), measure, best=k)
+    return recommend.top_neighbours(scored, k, drop_zero=drop_zero, directed=True)
 
 
 def similar_items_topk(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -75,7 +75,8 @@ def candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learned_neighbours(prefs: DataFrame) -> DataFrame:
     """The scoring neighbours that follow from materialized preferences, written once."""
     capped = materialize(recommend.cap_latest(prefs))
-    return materialize(recommend.top_neighbours(recommend.scored_pairs(capped), recommend.DEFAULT_SCORING_NEIGHBOURS))
+    k = recommend.DEFAULT_SCORING_NEIGHBOURS
+    return materialize(recommend.top_neighbours(recommend.scored_pairs(capped, best=k), k, directed=True))
 
 
 def _scores(prefs: DataFrame, users: DataFrame | None = None, reasons: bool = False) -> DataFrame:
@@ -204,9 +205,7 @@ def user_recommendations_job(spark: SparkSession, tables_dir: str, table_path: s
     """
     table_path = table_path or f"{run_dir(spark, 'user_recommendations')}/table"
     prefs = materialize(rating_preferences(spark, tables_dir))
-    capped = materialize(recommend.cap_latest(prefs))
-    neighbours = materialize(recommend.top_neighbours(recommend.scored_pairs(capped),
-                                                      recommend.DEFAULT_SCORING_NEIGHBOURS))
+    neighbours = learned_neighbours(prefs)
     recs = recommend.top_recommendations(recommend.candidate_scores(prefs, neighbours))
     packed = recommend.pack_ranked(recs, "user_id", "recommendations", "movie_id", "score")
     serving.publish(packed, table_path)

@@ -45,6 +45,11 @@ def test_similar_items_plan(spark, tables):
     assert "WindowGroupLimit" in plan
 
 
+def test_similar_items_shuffle_no_pairs(spark, tables):
+    plan = _plan(recommendations.similar_items_topk(spark, tables))
+    assert not re.search(r"hashpartitioning\(a#\d+L?, b#", plan)
+
+
 def test_recommendation_plan_ranks_without_another_shuffle(spark, tables):
     plan = _plan(recommendations.user_recommendations(spark, tables))
     _assert_jvm_only(plan)

@@ -10,12 +10,13 @@ from __future__ import annotations
 import math
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from flickwise.functions.similarity import log_likelihood_ratio
-from flickwise.operators import recommend
-from flickwise.sources.tables import MOVIE_RATINGS
+from flickwise.operators import pair_search, recommend
+from flickwise.sources.tables import MOVIE_RATINGS, read_table
 
 RATINGS = {
     1: {10: 5.0, 20: 3.0, 30: 4.0},
@@ -81,6 +82,23 @@ def test_top_two_neighbours(ratings):
     assert got == {10: [20, 30], 20: [10, 30], 30: [10, 20], 40: [10, 20]}
 
 
+@pytest.mark.parametrize("measure", ["loglikelihood", "jaccard", "cooccurrence"])
+def test_searched_neighbours_are_those_of_all_pairs(spark, data_root, monkeypatch, measure):
+    monkeypatch.setattr(pair_search, "PAIRS_AT_ONCE", 1_000)  # less than the pairs of one movie
+    prefs = recommend.rating_preferences(read_table(spark, f"{data_root}/sf0.001", "movie_ratings")).localCheckpoint()
+    every = recommend.top_neighbours(recommend.scored_pairs(prefs, measure), 5, drop_zero=False)
+    best = recommend.top_neighbours(recommend.scored_pairs(prefs, measure, best=5), 5, drop_zero=False, directed=True)
+    assert sorted(best.collect()) == sorted(every.collect())
+    assert best.count() > 0
+
+
+def test_pairs_pushed_out_only_by_certain_weights():
+    a = np.array([1, 1, 1, 1, 2])
+    weight = np.array([7.5, 9.999, 10.5, 8.5, 0.5])
+    doubt = np.array([0.0, 0.01, 0.0, 0.0, 0.0])  # the second may be 9 or 10
+    assert pair_search.may_be_best(a, weight, doubt, 1).tolist() == [False, True, True, False, True]
+
+
 def test_recommendations(ratings):
     prefs, scored = _scored(ratings)
     neighbours = recommend.top_neighbours(scored, recommend.DEFAULT_SCORING_NEIGHBOURS)
