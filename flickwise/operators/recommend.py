@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flickwise.functions.similarity import MEASURES, SCALE, llr_to_weight, log_likelihood_ratio
-from flickwise.operators import pair_search
+from flickwise.operators import candidate_search, pair_search
 from flickwise.operators.popularity import valid_rating
 
 DEFAULT_USER_CAP = 500
@@ -179,11 +179,11 @@ def top_neighbours(scored: DataFrame, k: int, drop_zero: bool = True, directed:
     """
     rows = (scored.select(F.col("a").alias("movie_id"), F.col("b").alias("other_movie_id"), "weight") if directed
             else both_directions(scored, "weight"))
-    if drop_zero:
-        rows = rows.filter(F.col("weight") > 0)
     order = Window.partitionBy("movie_id").orderBy(F.col("weight").desc(),
                                                    F.col("other_movie_id").asc())
     ranked = rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    if drop_zero:  # they rank last; a filter before the ranking would compute each weight again
+        ranked = ranked.filter(F.col("weight") > 0)
     return ranked.select("movie_id", F.col("rank").cast("int").alias("rank"),
                          F.col("other_movie_id").alias("similar_movie_id"), "weight")
 
@@ -203,7 +203,8 @@ NEIGHBOUR_BYTES = 32
 
 def candidate_scores(prefs: DataFrame, neighbours: DataFrame,
                      min_support: int = DEFAULT_MIN_SUPPORT,
-                     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES, reasons: bool = False) -> DataFrame:
+                     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES, reasons: bool = False,
+                     best: int | None = None) -> DataFrame:
     """Weighted-average predicted rating of each unseen movie for each user.
 
     Every movie ``i`` a user rated contributes ``w(i, j) * rating`` to each
@@ -217,8 +218,10 @@ def candidate_scores(prefs: DataFrame, neighbours: DataFrame,
 
     The lists are bounded by the catalog, not by the ratings. Broadcast, they
     leave one shuffle of the preferences, by user: the join, the aggregation and
-    the per-user ranking that follows all run inside it. A catalog too large
-    for that is joined by movie, and contributions are combined before their shuffle.
+    the per-user ranking that follows all run inside it. With a catalog too large
+    for that, blocks of users meet blocks of neighbours (``candidate_search``), and no
+    contribution is shuffled. ``best`` says how many candidates of each user are wanted
+    at least; others may be left out.
 
     ``neighbours`` should be materialized (its rows are counted first).
 
@@ -226,15 +229,15 @@ def candidate_scores(prefs: DataFrame, neighbours: DataFrame,
     ``because_movie_id`` (the smallest id of equal ones), ``because_rating`` and its
     ``share`` in all contributions. It is found in the same aggregation.
     """
+    n_neighbours = neighbours.count()
+    if n_neighbours * NEIGHBOUR_BYTES > max_broadcast_bytes:
+        return candidate_search.scored_candidates(prefs, neighbours, n_neighbours, min_support, best, reasons)
     markers = neighbours.select(F.col("similar_movie_id").alias("_i"), "similar_movie_id").distinct()
     lists = (neighbours.select(F.col("movie_id").alias("_i"), "similar_movie_id", "weight")
              .unionByName(markers.withColumn("weight", F.lit(None).cast("bigint")))
              .groupBy("_i").agg(F.collect_list(F.struct("similar_movie_id", "weight")).alias("_list")))
-    base = prefs.select("user_id", F.col("movie_id").alias("_i"), "rating")
-    if neighbours.count() * NEIGHBOUR_BYTES <= max_broadcast_bytes:
-        base = spread(base, "user_id")
-        lists = F.broadcast(lists)
-    parts = (base.join(lists, "_i").select("user_id", "_i", "rating", F.inline("_list").alias("movie_id", "_w")))
+    base = spread(prefs.select("user_id", F.col("movie_id").alias("_i"), "rating"), "user_id")
+    parts = (base.join(F.broadcast(lists), "_i").select("user_id", "_i", "rating", F.inline("_list").alias("movie_id", "_w")))
     part = (F.col("_w") * F.col("rating")).alias("part")
     greatest = [F.max(F.struct(part, (-F.col("_i")).alias("movie"), "rating")).alias("_top")] if reasons else []
     named = [(-F.col("_top.movie")).alias("because_movie_id"), F.col("_top.rating").alias("because_rating"),

@@ -116,7 +116,7 @@ def serving_tables_publish(spark: SparkSession, tables_dir: str, root: str | Non
     scored = materialize(recommend.scored_pairs(materialize(recommend.cap_latest(prefs)), best=recommend.DEFAULT_SCORING_NEIGHBOURS))
     top5 = recommend.as_similarity(recommend.top_neighbours(scored, recommend.DEFAULT_TOP_NEIGHBOURS, directed=True))
     neighbours = materialize(recommend.top_neighbours(scored, recommend.DEFAULT_SCORING_NEIGHBOURS, directed=True))
-    recs = recommend.top_recommendations(recommend.candidate_scores(prefs, neighbours))
+    recs = recommend.top_recommendations(recommend.candidate_scores(prefs, neighbours, best=recommend.DEFAULT_RECOMMENDATIONS))
 
     version = serving.new_version()
     tables = {

@@ -20,7 +20,7 @@ def recommender_evaluation(spark: SparkSession, tables_dir: str, n: int = recomm
     """
     training, held = map(materialize, evaluation.hold_out_latest(materialize(rating_preferences(spark, tables_dir))))
     tested = training.join(held.select("user_id"), "user_id", "left_semi")
-    recs = recommend.top_recommendations(recommend.candidate_scores(tested, learned_neighbours(training)), n)
+    recs = recommend.top_recommendations(recommend.candidate_scores(tested, learned_neighbours(training), best=n), n)
     counts = recommend.item_user_counts(training).withColumnRenamed("n_users", "rating_count")
     ranking = materialize(shortlists.places(counts))
     popular = evaluation.ranks_in_shared_ranking(held, tested, ranking, n)
@@ -40,7 +40,7 @@ def recommender_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .select(integer_or_null(F.col("user_id")).alias("user_id"), integer_or_null(F.col("movie_id")).alias("movie_id"))
                 .filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()))
     prefs = materialize(rating_preferences(spark, tables_dir))
-    own = materialize(recommend.top_recommendations(recommend.candidate_scores(prefs, learned_neighbours(prefs))))
+    own = materialize(recommend.top_recommendations(recommend.candidate_scores(prefs, learned_neighbours(prefs), best=recommend.DEFAULT_RECOMMENDATIONS)))
     return evaluation.list_agreement(materialize(exported), own, prefs)
 
 

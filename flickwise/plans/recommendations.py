@@ -79,22 +79,25 @@ def learned_neighbours(prefs: DataFrame) -> DataFrame:
     return materialize(recommend.top_neighbours(recommend.scored_pairs(capped, best=k), k, directed=True))
 
 
-def _scores(prefs: DataFrame, users: DataFrame | None = None, reasons: bool = False) -> DataFrame:
-    """Candidate scores of all users, or of those in ``users`` alone; neighbours come from everyone's ratings."""
+def _scores(prefs: DataFrame, users: DataFrame | None = None, reasons: bool = False, best: int | None = None) -> DataFrame:
+    """Candidate scores of all users, or of those in ``users`` alone; neighbours come from everyone's ratings.
+
+    With ``best``, candidates beyond each user's best ones may be left out.
+    """
     neighbours = learned_neighbours(prefs)
     asked = prefs if users is None else materialize(prefs.join(users.distinct(), "user_id", "left_semi"))
-    return recommend.candidate_scores(asked, neighbours, reasons=reasons)
+    return recommend.candidate_scores(asked, neighbours, reasons=reasons, best=best)
 
 
 def user_recommendations(spark: SparkSession, tables_dir: str,
                          n: int = recommend.DEFAULT_RECOMMENDATIONS) -> DataFrame:
     """The ``n`` best-scored unseen movies per user."""
-    return recommend.top_recommendations(candidate_scores(spark, tables_dir), n)
+    return recommend.top_recommendations(_scores(materialize(rating_preferences(spark, tables_dir)), best=n), n)
 
 
 def recommendation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each recommendation with the rated movie that contributed most to it, to say 'because you rated ...'."""
-    scores = _scores(materialize(rating_preferences(spark, tables_dir)), reasons=True)
+    scores = _scores(materialize(rating_preferences(spark, tables_dir)), reasons=True, best=recommend.DEFAULT_RECOMMENDATIONS)
     recs = recommend.top_recommendations(scores, recommend.DEFAULT_RECOMMENDATIONS, "because_movie_id", "because_rating", "share")
     movies = read_table(spark, tables_dir, "movies")
     title = lambda key, name: movies.select(F.col("movie_id").alias(key), F.col("title").alias(name))
@@ -111,7 +114,7 @@ def home_recommendations(spark: SparkSession, tables_dir: str, table_path: str |
     table_path = table_path or f"{run_dir(spark, 'home_recommendations')}/table"
     ratings = read_table(spark, tables_dir, "movie_ratings")
     prefs = materialize(recommend.rating_preferences(ratings))
-    recs = materialize(recommend.top_recommendations(_scores(prefs), n))
+    recs = materialize(recommend.top_recommendations(_scores(prefs, best=n), n))
     have = recs.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("have"))
     short = materialize(ratings.select("user_id").distinct().join(have, "user_id", "left")
                         .select("user_id", F.coalesce("have", F.lit(0)).alias("have")).filter(F.col("have") < n))
@@ -130,7 +133,7 @@ def home_recommendations(spark: SparkSession, tables_dir: str, table_path: str |
 def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of the catalog recommended to anyone and of users who got a recommendation."""
     prefs = materialize(rating_preferences(spark, tables_dir))
-    recs = recommend.top_recommendations(_scores(prefs), recommend.DEFAULT_RECOMMENDATIONS)
+    recs = recommend.top_recommendations(_scores(prefs, best=recommend.DEFAULT_RECOMMENDATIONS), recommend.DEFAULT_RECOMMENDATIONS)
     return recommend.recommendation_coverage(recs, prefs, read_table(spark, tables_dir, "movies"))
 
 
@@ -150,7 +153,7 @@ def user_recommendations_enriched(spark: SparkSession, tables_dir: str) -> DataF
 def key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommendation rows of the users named in exported recommendation lists."""
     keys = requested_user_ids(read_table(spark, tables_dir, "export_lines"))
-    scores = _scores(materialize(rating_preferences(spark, tables_dir)), keys.select("user_id"))
+    scores = _scores(materialize(rating_preferences(spark, tables_dir)), keys.select("user_id"), best=recommend.DEFAULT_RECOMMENDATIONS)
     return recommend.top_recommendations(scores, recommend.DEFAULT_RECOMMENDATIONS)
 
 
@@ -206,7 +209,7 @@ def user_recommendations_job(spark: SparkSession, tables_dir: str, table_path: s
     table_path = table_path or f"{run_dir(spark, 'user_recommendations')}/table"
     prefs = materialize(rating_preferences(spark, tables_dir))
     neighbours = learned_neighbours(prefs)
-    recs = recommend.top_recommendations(recommend.candidate_scores(prefs, neighbours))
+    recs = recommend.top_recommendations(recommend.candidate_scores(prefs, neighbours, best=recommend.DEFAULT_RECOMMENDATIONS))
     packed = recommend.pack_ranked(recs, "user_id", "recommendations", "movie_id", "score")
     serving.publish(packed, table_path)
     current = serving.read_current(spark, table_path)

@@ -133,7 +133,7 @@ def live_recommendations_stream(events: DataFrame, prefs: DataFrame, neighbours:
             known = (serving.read_current(spark, base, PREFERENCES)
                      .unionByName(logs.read_log(spark, log, PREFERENCES).drop(logs.BATCH_ID))
                      .filter(F.col("user_slice").isin(slices)).join(users, "user_id", "left_semi"))
-            recs = recommend.top_recommendations(recommend.candidate_scores(recommend.rating_preferences(known), neighbours), n)
+            recs = recommend.top_recommendations(recommend.candidate_scores(recommend.rating_preferences(known), neighbours, best=n), n)
             packed = recommend.pack_ranked(recs, "user_id", "recommendations", "movie_id", "score")
             none = F.array().cast(USER_LISTS["recommendations"].dataType)
             logs.append_batch(users.join(packed, "user_id", "left").select("user_id", F.coalesce("recommendations", none)

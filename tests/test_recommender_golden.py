@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flickwise.functions.similarity import log_likelihood_ratio
-from flickwise.operators import pair_search, recommend
+from flickwise.operators import candidate_search, pair_search, recommend
 from flickwise.sources.tables import MOVIE_RATINGS, read_table
 
 RATINGS = {
@@ -136,3 +136,16 @@ def test_shuffle_plan_matches_broadcast_plan(ratings):
     shuffled = recommend.candidate_scores(prefs, neighbours, min_support=1, max_broadcast_bytes=0)
     assert sorted(broadcast.collect()) == sorted(shuffled.collect())
     assert broadcast.count() > 0
+
+
+def test_scores_by_block_match_broadcast_lists(spark, data_root, monkeypatch):
+    monkeypatch.setattr(candidate_search, "ROWS_PER_BLOCK", 5_000)
+    monkeypatch.setattr(candidate_search, "CONTRIBUTIONS_AT_ONCE", 10_000)
+    prefs = recommend.rating_preferences(read_table(spark, f"{data_root}/sf0.001", "movie_ratings")).localCheckpoint()
+    neighbours = recommend.top_neighbours(recommend.scored_pairs(prefs), 20).localCheckpoint()
+    more = ["support", "because_movie_id", "because_rating", "share"]
+    whole = recommend.top_recommendations(recommend.candidate_scores(prefs, neighbours, reasons=True), 6, *more)
+    blocks = recommend.candidate_scores(prefs, neighbours, max_broadcast_bytes=0, reasons=True, best=6)
+    assert "hashpartitioning(user_id" not in blocks._jdf.queryExecution().toString()  # no contribution is shuffled
+    assert sorted(recommend.top_recommendations(blocks, 6, *more).collect()) == sorted(whole.collect())
+    assert whole.count() > 0
