@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flickwise.functions.similarity import log_likelihood_ratio
 from flickwise.operators import candidate_search, pair_search, recommend
-from flickwise.sources.tables import MOVIE_RATINGS, read_table
+from flickwise.sources.tables import MOVIE_RATINGS
 
 RATINGS = {
     1: {10: 5.0, 20: 3.0, 30: 4.0},
@@ -45,6 +45,14 @@ def ratings(spark):
     return spark.createDataFrame(rows, MOVIE_RATINGS)
 
 
+def _many_preferences(spark):
+    """About 2,300 preferences of 90 users for 70 movies, some of them rated by nearly everyone."""
+    movie = F.floor(70 * F.pow(F.pmod(F.xxhash64("id"), F.lit(1000)) / 1000, 2)).cast("bigint")
+    rows = spark.range(4000).select((F.col("id") % 90).alias("user_id"), movie.alias("movie_id"), (F.pmod(F.hash("id"), F.lit(10)) / 2 + 0.5).alias("rating"),
+                                    F.timestamp_seconds("id").alias("rated_at"))
+    return recommend.rating_preferences(rows).localCheckpoint()
+
+
 def _scored(ratings):
     prefs = recommend.rating_preferences(ratings)
     return prefs, recommend.scored_pairs(recommend.cap_latest(prefs))
@@ -83,9 +91,9 @@ def test_top_two_neighbours(ratings):
 
 
 @pytest.mark.parametrize("measure", ["loglikelihood", "jaccard", "cooccurrence"])
-def test_searched_neighbours_are_those_of_all_pairs(spark, data_root, monkeypatch, measure):
+def test_searched_neighbours_are_those_of_all_pairs(spark, monkeypatch, measure):
     monkeypatch.setattr(pair_search, "PAIRS_AT_ONCE", 1_000)  # less than the pairs of one movie
-    prefs = recommend.rating_preferences(read_table(spark, f"{data_root}/sf0.001", "movie_ratings")).localCheckpoint()
+    prefs = _many_preferences(spark)
     every = recommend.top_neighbours(recommend.scored_pairs(prefs, measure), 5, drop_zero=False)
     best = recommend.top_neighbours(recommend.scored_pairs(prefs, measure, best=5), 5, drop_zero=False, directed=True)
     assert sorted(best.collect()) == sorted(every.collect())
@@ -138,10 +146,10 @@ def test_shuffle_plan_matches_broadcast_plan(ratings):
     assert broadcast.count() > 0
 
 
-def test_scores_by_block_match_broadcast_lists(spark, data_root, monkeypatch):
+def test_scores_by_block_match_broadcast_lists(spark, monkeypatch):
     monkeypatch.setattr(candidate_search, "ROWS_PER_BLOCK", 5_000)
     monkeypatch.setattr(candidate_search, "CONTRIBUTIONS_AT_ONCE", 10_000)
-    prefs = recommend.rating_preferences(read_table(spark, f"{data_root}/sf0.001", "movie_ratings")).localCheckpoint()
+    prefs = _many_preferences(spark)
     neighbours = recommend.top_neighbours(recommend.scored_pairs(prefs), 20).localCheckpoint()
     more = ["support", "because_movie_id", "because_rating", "share"]
     whole = recommend.top_recommendations(recommend.candidate_scores(prefs, neighbours, reasons=True), 6, *more)
