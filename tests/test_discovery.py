@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -46,3 +47,24 @@ def test_merged_feeds_prefer_late_then_high_then_first(spark):
     found = {(r.movie_id, r.rating, r.feed, r.feed_count) for r in merged.collect()}
     assert found == {(1, 3.0, "log", 2), (2, 4.0, "file", 2), (3, 1.0, "file", 2), (4, 2.0, "stream", 1)}
     assert merged.filter(F.col("rated_at") < START).count() == 0
+
+
+def test_best_sets_of_genres_are_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(discovery, "CELLS_AT_ONCE", 40)
+    draw = random.Random(3)
+    sets = {tuple(sorted(draw.sample("abcdefg", draw.randint(1, 4)))): [k, k + 100] for k in range(30)}
+    likes = {(u, g): (draw.randint(1, 10) / 2, draw.randint(1, 2), m := draw.randint(1, 5), m + draw.randint(0, 1))
+             for u in range(20) for g in draw.sample("abcdefgh", draw.randint(1, 6))}
+    by_genre = spark.createDataFrame([(*key, *value) for key, value in likes.items()],
+                                     "user_id long, genre string, total double, n long, least long, most long")
+    new = spark.createDataFrame(list(sets.items()), "genres array<string>, movies array<long>")
+    found = {(r.user_id, tuple(r.genres), r.score, tuple(r.movies)) for r in discovery.best_sets(by_genre, new, 3).collect()}
+    expected = set()
+    for user in range(20):
+        scores = []
+        for genres, movies in sets.items():
+            own = [likes[user, g] for g in genres if (user, g) in likes]
+            if own and min(o[2] for o in own) < max(o[3] for o in own):
+                scores.append((-sum(o[0] for o in own) / sum(o[1] for o in own), movies, genres))
+        expected |= {(user, genres, -score, tuple(movies)) for score, movies, genres in sorted(scores)[:3]}
+    assert found == expected
