@@ -146,8 +146,8 @@ def scored_pairs(capped_prefs: DataFrame,
     counts = item_user_counts(capped_prefs)
     n_users = capped_prefs.select(F.count_distinct("user_id")).scalar()
     if best:
-        blocks = max(int(capped_prefs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                     capped_prefs.count() // RATINGS_PER_BLOCK)
+        # A user's list goes to every block that holds one of its movies, so there are no more blocks than tasks need.
+        blocks = max(3 * capped_prefs.sparkSession.sparkContext.defaultParallelism, capped_prefs.count() // RATINGS_PER_BLOCK)
         pairs = pair_search.best_pairs(capped_prefs, counts.withColumn("n", n_users), measure, best, blocks)
     else:
         ca = counts.select(F.col("movie_id").alias("a"), F.col("n_users").alias("na"))

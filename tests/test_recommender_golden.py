@@ -100,6 +100,18 @@ def test_searched_neighbours_are_those_of_all_pairs(spark, monkeypatch, measure)
     assert best.count() > 0
 
 
+def test_lists_go_to_no_more_blocks_than_tasks_need(spark, monkeypatch):
+    dealt, search = [], pair_search.best_pairs
+    monkeypatch.setattr(pair_search, "best_pairs", lambda *args: dealt.append(args[-1]) or search(*args))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5000")
+    try:
+        recommend.scored_pairs(_many_preferences(spark), best=5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert dealt == [3 * spark.sparkContext.defaultParallelism]
+
+
 def test_pairs_pushed_out_only_by_certain_weights():
     a = np.array([1, 1, 1, 1, 2])
     weight = np.array([7.5, 9.999, 10.5, 8.5, 0.5])
