@@ -8,6 +8,7 @@ movies: all contributions to its candidates. It adds them up a few million at a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,12 +90,21 @@ def scored(ratings: list[np.ndarray], neighbours: list[np.ndarray], min_support:
         yield columns
 
 
+def grid(n_ratings: int, n_neighbours: int, tasks: int) -> tuple[int, int]:
+    """Blocks of users and of movies for at least so many tasks.
+
+    Ratings are sent once for each block of movies, and neighbours once for each block of
+    users. Both come to about the same then, unless the rows that a task holds ask for more blocks.
+    """
+    even = min(tasks, round(math.sqrt(tasks * n_neighbours / max(1, n_ratings))))
+    movie_blocks = max(1, -(-n_neighbours // ROWS_PER_BLOCK), even)
+    return max(1, -(-n_ratings // ROWS_PER_BLOCK), -(-tasks // movie_blocks)), movie_blocks
+
+
 def scored_candidates(prefs: DataFrame, neighbours: DataFrame, n_neighbours: int, min_support: int, best: int | None = None,
                       reasons: bool = False) -> DataFrame:
     """The rows of ``recommend.candidate_scores``; with ``best``, at least so many of each user's best ones."""
-    movie_blocks = -(-n_neighbours // ROWS_PER_BLOCK) or 1
-    tasks = 3 * prefs.sparkSession.sparkContext.defaultParallelism
-    user_blocks = max(1, -(-prefs.count() // ROWS_PER_BLOCK), -(-tasks // movie_blocks))
+    user_blocks, movie_blocks = grid(prefs.count(), n_neighbours, 3 * prefs.sparkSession.sparkContext.defaultParallelism)
     schema, limit = SCORES + REASONS * reasons, CONTRIBUTIONS_AT_ONCE
     names = [field.split()[0] for field in schema.split(", ")]
 

@@ -158,6 +158,13 @@ def test_shuffle_plan_matches_broadcast_plan(ratings):
     assert broadcast.count() > 0
 
 
+def test_neighbours_are_sent_once_for_few_users():
+    assert candidate_search.grid(1_000, 60_000_000, 36) == (1, 36)
+    users, movies = candidate_search.grid(24_000_000, 60_000_000, 36)
+    assert users * movies >= 36 and 24 * movies + 60 * users < 24 * 4 + 60 * 9
+    assert candidate_search.grid(160_000_000, 320_000_000, 36) == (10, 20)
+
+
 def test_scores_by_block_match_broadcast_lists(spark, monkeypatch):
     monkeypatch.setattr(candidate_search, "ROWS_PER_BLOCK", 5_000)
     monkeypatch.setattr(candidate_search, "CONTRIBUTIONS_AT_ONCE", 10_000)
