@@ -7,6 +7,8 @@ of that shape, so another measure is a few lines of column arithmetic.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,18 +74,27 @@ MEASURES = {
 }
 
 
-def estimated_llr_weight(k: np.ndarray, na: np.ndarray, nb: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """``llr_weight`` in NumPy before it is cut to a whole number, and how far its logarithms may put it off."""
-    f = lambda x: x * np.log(np.maximum(x, 1.0))
-    k, na, nb, n = (np.asarray(x, np.float64) for x in (k, na, nb, n))
-    llr = 2 * (f(k) + f(na - k) + f(nb - k) + f(n - na - nb + k) + f(n) - f(na) - f(n - na) - f(nb) - f(n - nb))
-    llr = np.where(k * n == na * nb, 0.0, np.maximum(llr, 0.0))
-    return SCALE * llr / (1 + llr) + 0.5, SCALE * 64 * np.spacing(f(n) + 1) / (1 + llr) ** 2
+# Up to this many users, x ln x is looked up: a table of them takes 32 MB at most.
+LOOKED_UP = 4_000_000
+
+
+def estimated_llr_weight(n: int) -> Callable[..., tuple[np.ndarray, np.ndarray]]:
+    """``llr_weight`` of ``n`` users in NumPy before it is cut to a whole number, and how far its logarithms may put it off."""
+    exact = lambda x: x * np.log(np.maximum(x, 1.0))
+    table = exact(np.arange(n + 2.0)) if n <= LOOKED_UP else None
+    f = exact if table is None else lambda x: table.take(x, mode="clip")  # no count is more than one above n
+
+    def weight(k: np.ndarray, na: np.ndarray, nb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        llr = 2 * (f(k) + f(na - k) + f(nb - k) + f(n - na - nb + k) + exact(n) - f(na) - f(n - na) - f(nb) - f(n - nb))
+        llr = np.where(k * float(n) == na * nb.astype(np.float64), 0.0, np.maximum(llr, 0.0))
+        return SCALE * llr / (1 + llr) + 0.5, SCALE * 64 * np.spacing(exact(n) + 1) / (1 + llr) ** 2
+
+    return weight
 
 
 # The measures for choosing pairs inside tasks: the weight before it is cut to a whole number, and its possible error.
 ESTIMATES = {
     "loglikelihood": estimated_llr_weight,
-    "jaccard": lambda k, na, nb, n: (SCALE * k.astype(np.float64) / (na + nb - k) + 0.5, 0.0),
-    "cooccurrence": lambda k, na, nb, n: (k, 0.0),
+    "jaccard": lambda n: lambda k, na, nb: (SCALE * k.astype(np.float64) / (na + nb - k) + 0.5, 0.0),
+    "cooccurrence": lambda n: lambda k, na, nb: (k, 0.0),
 }

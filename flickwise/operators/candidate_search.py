@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flickwise.operators.pair_search import block_of, narrowed, pack, places, unpack
+from flickwise.operators.pair_search import block_of, in_order, pack, places, unpack
 
 # Ratings, and neighbours, that a task holds.
 ROWS_PER_BLOCK = 16_000_000
-CONTRIBUTIONS_AT_ONCE = 4_000_000
+CONTRIBUTIONS_AT_ONCE = 1_000_000
 SCORES = "user_id long, movie_id long, score double, support long"
 REASONS = ", because_movie_id long, because_rating double, share double"
 
@@ -32,7 +32,8 @@ def dealt(rows: DataFrame, by: int, blocks: int) -> DataFrame:
         for batch in batches:
             columns = [column.to_numpy() for column in batch.columns]
             block = block_of(columns[by], blocks)
-            order = np.lexsort((columns[0], block))
+            order = in_order(columns[0])[1]
+            order = order[in_order(block[order])[1]]
             for run in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(order) else []:
                 yield pa.record_batch([pa.array(block[run[:1]], pa.int32()), *(pa.array([pack(c[run].view(np.int64))]) for c in columns)],
                                       names=["block", "first", "second", "third"])
@@ -49,33 +50,37 @@ def greatest_parts(group: np.ndarray, part: np.ndarray, movie: np.ndarray) -> np
 def scored(ratings: list[np.ndarray], neighbours: list[np.ndarray], min_support: int, best: int | None, reasons: bool,
            limit: int) -> Iterator[list[np.ndarray]]:
     """Columns of the result for (user, movie, rating) and (movie, similar movie, weight)."""
-    movies = np.unique(np.concatenate([ratings[1], neighbours[1]])).astype(np.int64)
-    of, similar, weight = neighbours
-    order = np.argsort(of)
-    of, similar, weight = of[order], np.searchsorted(movies, similar[order]).astype(np.int32), weight[order]
-    order = np.lexsort((ratings[1], ratings[0]))
-    user, movie, rating = (column[order] for column in ratings)
+    movies = np.unique(neighbours[1]).astype(np.int64)
+    of, order = in_order(neighbours[0])
+    similar, weight = np.searchsorted(movies, neighbours[1][order]).astype(np.int32), neighbours[2][order]
+    # Movies are looked up in their order, which is much faster, before the ratings are put in order of users.
+    movie, order = in_order(ratings[1])
     start = np.searchsorted(of, movie)
     size = np.searchsorted(of, movie, side="right") - start
     own = np.searchsorted(movies, movie)
+    own[np.append(movies, -1)[own] != movie] = -1  # cannot be recommended here
+    user, by_user = in_order(ratings[0][order])
+    movie, start, size, own, rating = movie[by_user], start[by_user], size[by_user], own[by_user], ratings[2][order[by_user]]
     first = np.flatnonzero(np.append(True, user[1:] != user[:-1]))  # of each user
     before = np.cumsum(size) - size
     cuts = first[1:][np.diff(before[first] // limit) > 0]
     for low, high in zip([0, *cuts], [*cuts, len(user)]):
         number = np.cumsum(np.append(0, user[low + 1:high] != user[low:high - 1])) * len(movies)
-        source = np.repeat(np.arange(low, high), size[low:high])
         at = places(start[low:high], size[low:high])
         if not len(at):
             continue
-        key = number[source - low] + similar[at]
-        order = np.argsort(key)
-        key, source, at = key[order], source[order], at[order]
+        key, order = in_order(np.repeat(number, size[low:high]) + similar[at])
+        source, at = np.repeat(np.arange(low, high), size[low:high])[order], at[order]
         part = weight[at] * rating[source]
         group = np.flatnonzero(np.diff(key, prepend=-1))
         support = np.diff(np.append(group, len(key)))
+        rated = (number + own[low:high])[own[low:high] >= 0]
+        found = np.searchsorted(key, rated)
+        wanted = support >= min_support
+        wanted[np.searchsorted(group, found[np.append(key, -1)[found] == rated])] = False
         total = np.add.reduceat(part, group)
         score = total / np.add.reduceat(weight[at].astype(np.int64), group)
-        keep = np.flatnonzero((support >= min_support) & ~np.isin(key[group], number + own[low:high]))
+        keep = np.flatnonzero(wanted)
         if best:
             whose = key[group[keep]] // len(movies)
             keep = keep[np.lexsort((key[group[keep]], -score[keep], whose))]  # ``whose`` stays in order
@@ -113,7 +118,7 @@ def scored_candidates(prefs: DataFrame, neighbours: DataFrame, n_neighbours: int
         for batch in batches:
             for is_rating, *columns in zip(*(batch.column(c).to_pylist() for c in ("is_rating", "first", "second", "third"))):
                 for k, (column, values) in enumerate(zip(held[is_rating], columns)):
-                    column.append(unpack(values).view(np.float64) if is_rating and k == 2 else narrowed(unpack(values)))
+                    column.append(unpack(values).astype(np.int64, copy=False).view(np.float64) if is_rating and k == 2 else unpack(values))
         if not (held[True][0] and held[False][0]):
             return
         ratings, near = ([np.concatenate(column) for column in held.pop(kind)] for kind in (True, False))

@@ -8,6 +8,7 @@ terms, weighted averages), not by running this code.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -112,6 +113,31 @@ def test_lists_go_to_no_more_blocks_than_tasks_need(spark, monkeypatch):
     assert dealt == [3 * spark.sparkContext.defaultParallelism]
 
 
+def test_pairs_are_counted_for_rare_and_popular_movies():
+    chance = np.random.default_rng(3)
+    lists = [np.unique((3000 * chance.random(40) ** 4).astype(np.int64)) for _ in range(300)]
+    expected = Counter((a, b) for movies in lists for a in movies.tolist() for b in movies.tolist() if a != b and a % 2)
+    found = {}
+    for a, b, n in pair_search.counted_pairs(np.concatenate(lists), np.array([*map(len, lists)]), np.arange(3000) % 2 == 1, 500):
+        assert not {*a.tolist()} & {first for first, _ in found}  # all pairs of a movie come together
+        found |= zip(zip(a.tolist(), b.tolist()), n.tolist())
+    assert found == expected
+
+
+@pytest.mark.parametrize("values, size", [([7, 70_000, 1], 4), ([-1, 5, 0], 8), ([0, 1 << 40, 3], 4), ([], 2), ([0, 0], 2)])
+def test_packed_numbers_take_only_the_parts_they_need(values, size):
+    packed = pair_search.pack(np.array(values, np.int64))
+    assert pair_search.unpack(packed).tolist() == values
+    assert len(packed) == 2 + size * len(values)
+
+
+def test_numbers_in_order_keep_the_places_of_equal_ones():
+    for values in ([5, -2, 5, 0], [1 << 62, -(1 << 62), 1 << 62], []):
+        keys, places = pair_search.in_order(np.array(values, np.int64))
+        assert keys.tolist() == sorted(values)
+        assert places.tolist() == sorted(range(len(values)), key=values.__getitem__)
+
+
 def test_pairs_pushed_out_only_by_certain_weights():
     a = np.array([1, 1, 1, 1, 2])
     weight = np.array([7.5, 9.999, 10.5, 8.5, 0.5])
