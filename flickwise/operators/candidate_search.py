@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flickwise.operators.pair_search import block_of, in_order, pack, places, unpack
+from flickwise.operators.pair_search import block_of, in_order, pack, places, unpack, unpack_narrow
 
 # Ratings, and neighbours, that a task holds.
 ROWS_PER_BLOCK = 16_000_000
@@ -47,21 +47,49 @@ def greatest_parts(group: np.ndarray, part: np.ndarray, movie: np.ndarray) -> np
     return order[np.flatnonzero(np.diff(group[order], prepend=-1))]
 
 
+def starts(groups: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))[:len(groups)]
+
+
+def found(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of ``wanted`` among ``known`` values, which are in order and not empty, and whether they are there."""
+    place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return place, known[place] == wanted
+
+
 def scored(ratings: list[np.ndarray], neighbours: list[np.ndarray], min_support: int, best: int | None, reasons: bool,
            limit: int) -> Iterator[list[np.ndarray]]:
-    """Columns of the result for (user, movie, rating) and (movie, similar movie, weight)."""
-    movies = np.unique(neighbours[1]).astype(np.int64)
+    """Columns of the result for (user, movie, rating) and (movie, similar movie, weight).
+
+    Only the rows themselves are held for all users; everything else for about ``limit`` ratings at a time.
+    """
+    movies = np.unique(neighbours[1])
     of, order = in_order(neighbours[0])
-    similar, weight = np.searchsorted(movies, neighbours[1][order]).astype(np.int32), neighbours[2][order]
+    similar, weight = np.searchsorted(movies, neighbours[1]).astype(np.int32)[order], neighbours[2][order]
+    first = starts(of)
+    lists = of[first], np.append(first, len(of)), similar, weight
+    del of, order, neighbours
+    order = in_order(ratings[0])[1]
+    first = starts(ratings[0][order])
+    cuts = first[1:][np.diff(first // limit) > 0]
+    for low, high in zip([0, *cuts], [*cuts, len(order)]):
+        yield from scored_users(*(column[order[low:high]] for column in ratings), movies.astype(np.int64), lists, min_support, best, reasons, limit)
+
+
+def scored_users(user: np.ndarray, movie: np.ndarray, rating: np.ndarray, movies: np.ndarray, lists: tuple[np.ndarray, ...],
+                 min_support: int, best: int | None, reasons: bool, limit: int) -> Iterator[list[np.ndarray]]:
+    """``scored`` for some users with all their ratings; ``lists`` are movies, the bounds of their neighbours, and these with their weights."""
+    with_list, bounds, similar, weight = lists
     # Movies are looked up in their order, which is much faster, before the ratings are put in order of users.
-    movie, order = in_order(ratings[1])
-    start = np.searchsorted(of, movie)
-    size = np.searchsorted(of, movie, side="right") - start
-    own = np.searchsorted(movies, movie)
-    own[np.append(movies, -1)[own] != movie] = -1  # cannot be recommended here
-    user, by_user = in_order(ratings[0][order])
-    movie, start, size, own, rating = movie[by_user], start[by_user], size[by_user], own[by_user], ratings[2][order[by_user]]
-    first = np.flatnonzero(np.append(True, user[1:] != user[:-1]))  # of each user
+    movie, order = in_order(movie)
+    place, has = found(with_list, movie)
+    start, size = bounds[place], np.where(has, bounds[place + 1] - bounds[place], 0)
+    own, here = found(movies, movie)
+    own[~here] = -1  # cannot be recommended here
+    user, by_user = in_order(user[order])
+    movie, start, size, own, rating = movie[by_user], start[by_user], size[by_user], own[by_user], rating[order[by_user]]
+    first = starts(user)
     before = np.cumsum(size) - size
     cuts = first[1:][np.diff(before[first] // limit) > 0]
     for low, high in zip([0, *cuts], [*cuts, len(user)]):
@@ -75,9 +103,9 @@ def scored(ratings: list[np.ndarray], neighbours: list[np.ndarray], min_support:
         group = np.flatnonzero(np.diff(key, prepend=-1))
         support = np.diff(np.append(group, len(key)))
         rated = (number + own[low:high])[own[low:high] >= 0]
-        found = np.searchsorted(key, rated)
+        place, listed = found(key[group], rated)
         wanted = support >= min_support
-        wanted[np.searchsorted(group, found[np.append(key, -1)[found] == rated])] = False
+        wanted[place[listed]] = False
         total = np.add.reduceat(part, group)
         score = total / np.add.reduceat(weight[at].astype(np.int64), group)
         keep = np.flatnonzero(wanted)
@@ -118,7 +146,7 @@ def scored_candidates(prefs: DataFrame, neighbours: DataFrame, n_neighbours: int
         for batch in batches:
             for is_rating, *columns in zip(*(batch.column(c).to_pylist() for c in ("is_rating", "first", "second", "third"))):
                 for k, (column, values) in enumerate(zip(held[is_rating], columns)):
-                    column.append(unpack(values).astype(np.int64, copy=False).view(np.float64) if is_rating and k == 2 else unpack(values))
+                    column.append(unpack(values).view(np.float64) if is_rating and k == 2 else unpack_narrow(values))
         if not (held[True][0] and held[False][0]):
             return
         ratings, near = ([np.concatenate(column) for column in held.pop(kind)] for kind in (True, False))

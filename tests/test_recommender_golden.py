@@ -127,7 +127,8 @@ def test_pairs_are_counted_for_rare_and_popular_movies():
 @pytest.mark.parametrize("values, size", [([7, 70_000, 1], 4), ([-1, 5, 0], 8), ([0, 1 << 40, 3], 4), ([], 2), ([0, 0], 2)])
 def test_packed_numbers_take_only_the_parts_they_need(values, size):
     packed = pair_search.pack(np.array(values, np.int64))
-    assert pair_search.unpack(packed).tolist() == values
+    assert pair_search.unpack(packed).tolist() == pair_search.unpack_narrow(packed).tolist() == values
+    assert pair_search.unpack(packed).dtype == np.int64
     assert len(packed) == 2 + size * len(values)
 
 
